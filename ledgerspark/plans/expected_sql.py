@@ -306,10 +306,126 @@ SELECT person, false, coalesce(category, 'None'), count(*), NULL, NULL FROM m GR
 """
 
 
+_RULES_CTE = """
+eff AS (
+  SELECT merchant, min(rule_order) AS rule_order, arg_max(category, rule_order) AS rc
+  FROM merchant_rules WHERE merchant IS NOT NULL GROUP BY merchant)
+"""
+
+RULES_EXACT_SQL = f"""
+WITH k AS (SELECT seq, {_merchant_sql('description')} AS merchant FROM ledger),
+""" + _RULES_CTE + """
+SELECT k.seq, k.merchant,
+  CASE WHEN eff.rc IS NULL OR trim(eff.rc) = '' THEN 'Uncategorized' ELSE eff.rc END AS category
+FROM k LEFT JOIN eff USING (merchant)
+"""
+
+RULES_SUBSTRING_SQL = f"""
+WITH k AS (SELECT seq, {_merchant_sql('description')} AS merchant FROM ledger WHERE category = 'Uncategorized'),
+""" + _RULES_CTE + """,
+ne AS (SELECT * FROM eff WHERE merchant <> ''),
+c AS (SELECT * FROM k WHERE merchant <> '' AND merchant NOT IN (SELECT merchant FROM eff)),
+m AS (
+  SELECT c.seq, arg_min(ne.rule_order, ne.rule_order) AS rule_order, arg_min(ne.rc, ne.rule_order) AS rc
+  FROM c JOIN ne ON contains(c.merchant, ne.merchant) OR contains(ne.merchant, c.merchant)
+  GROUP BY c.seq)
+SELECT seq, rule_order, CASE WHEN rc IS NULL OR trim(rc) = '' THEN 'Uncategorized' ELSE rc END AS category FROM m
+"""
+
+_CARDS_CTE = """
+cards AS (
+  SELECT DISTINCT lower(name) AS a FROM declared_accounts WHERE type = 'Credit Card'
+  UNION
+  SELECT DISTINCT lower(account) FROM ledger WHERE account IS NOT NULL AND (
+    contains(lower(account), 'visa') OR contains(lower(account), 'discover') OR contains(lower(account), 'citi')
+    OR contains(lower(account), 'capital one') OR contains(lower(account), 'amex')
+    OR contains(lower(account), 'sapphire') OR contains(lower(account), 'savor')
+    OR contains(lower(account), 'credit') OR contains(lower(account), 'mastercard')))
+"""
+
+INFLOW_CORRECTION_SQL = "WITH " + _CARDS_CTE + """,
+x AS (
+  SELECT l.seq, l.category AS c, coalesce(lower(l.description), 'nan') AS d,
+    coalesce(lower(trim(l.verified)) IN ('true', '1', '1.0', 'yes'), false) AS v,
+    l.amount, cards.a IS NOT NULL AS card
+  FROM ledger l LEFT JOIN cards ON lower(l.account) = cards.a)
+SELECT seq, CASE WHEN NOT v AND amount > 0 AND NOT card THEN
+  CASE WHEN contains(d, 'zelle payment from') OR contains(d, 'zelle from') THEN 'Income'
+       WHEN contains(d, 'payroll') OR contains(d, 'direct deposit') OR contains(d, 'direct dep')
+         OR contains(d, 'wages') OR contains(d, 'salary') OR contains(d, 'amazon.com servi des:payments') THEN 'Income'
+       WHEN contains(d, 'venmo des:cashout') OR contains(d, 'venmo cashout') OR contains(d, 'venmo des:rep') THEN 'Income'
+       WHEN contains(d, 'deposit') THEN
+         CASE WHEN c IN ('Gas', 'Shopping', 'Dining', 'Groceries', 'Subscription', 'Travel') THEN 'Uncategorized' ELSE c END
+       WHEN c IN ('Shopping', 'Gas', 'Dining', 'Groceries', 'Subscription', 'Travel', 'Education') THEN
+         CASE WHEN contains(d, 'refund') OR contains(d, 'reward') THEN 'Income' ELSE 'Uncategorized' END
+       ELSE c END
+  ELSE c END AS category
+FROM x
+"""
+
+_SMART_PAIRS_CTE = """
+sr AS (
+  SELECT *, trim(keyword) AS kw FROM smart_rules
+  WHERE keyword IS NOT NULL AND trim(keyword) <> '' AND category IS NOT NULL AND trim(category) <> ''),
+p AS (
+  SELECT l.seq, l.category AS lc, sr.rule_order, sr.category AS rc
+  FROM ledger l JOIN sr ON l.description IS NOT NULL AND contains(lower(l.description), lower(sr.kw))
+  WHERE (CASE WHEN sr.amount_op = 'positive' THEN l.amount > 0
+              WHEN sr.amount_op = 'negative' THEN l.amount < 0
+              WHEN sr.amount_op = 'gte' THEN abs(l.amount) >= coalesce(sr.amount_value, 0)
+              WHEN sr.amount_op = 'lte' THEN abs(l.amount) <= coalesce(sr.amount_value, 0)
+              ELSE true END)
+    AND (sr.date_start IS NULL AND sr.date_end IS NULL OR (l.txn_date IS NOT NULL
+         AND (sr.date_start IS NULL OR l.txn_date >= sr.date_start)
+         AND (sr.date_end IS NULL OR l.txn_date <= sr.date_end)))
+    AND (sr.person IS NULL OR sr.person = '' OR sr.person = 'All Users' OR l.person = sr.person))
+"""
+
+SMART_RULES_APPLY_SQL = "WITH " + _SMART_PAIRS_CTE + """,
+w AS (SELECT seq, arg_max(rc, rule_order) AS rc FROM p GROUP BY seq)
+SELECT l.seq, coalesce(w.rc, l.category) AS category FROM ledger l LEFT JOIN w USING (seq)
+"""
+
+SMART_RULE_COUNTS_SQL = "WITH " + _SMART_PAIRS_CTE + """,
+wk AS (
+  SELECT *, CASE WHEN row_number() OVER (PARTITION BY seq ORDER BY rule_order) = 1 THEN lc
+                 ELSE lag(rc) OVER (PARTITION BY seq ORDER BY rule_order) END AS before
+  FROM p),
+c AS (SELECT rule_order, count(*) AS matches, count(*) FILTER (WHERE rc IS DISTINCT FROM before) AS changes
+      FROM wk GROUP BY rule_order)
+SELECT s.rule_order, s.rule_id, coalesce(c.matches, 0) AS matches, coalesce(c.changes, 0) AS changes
+FROM smart_rules s LEFT JOIN c USING (rule_order)
+"""
+
+HISTORY_BACKFILL_SQL = f"""
+WITH h AS (
+  SELECT {_merchant_sql('details')} AS merchant, arg_max(category, seq) AS hc
+  FROM history WHERE details IS NOT NULL AND category IS NOT NULL GROUP BY 1),
+k AS (SELECT seq, category, {_merchant_sql('description')} AS merchant FROM ledger)
+SELECT seq, CASE WHEN category = 'Uncategorized' AND hc IS NOT NULL THEN hc ELSE category END AS category,
+  coalesce(category = 'Uncategorized' AND hc IS NOT NULL, false) AS filled
+FROM k LEFT JOIN h USING (merchant)
+"""
+
+ASSIGN_MERCHANTS_SQL = f"""
+WITH a AS (
+  SELECT merchant, arg_max(category, rule_order) AS ac FROM merchant_rules
+  WHERE merchant IS NOT NULL AND category IS NOT NULL AND trim(category) <> '' AND category <> 'Uncategorized'
+  GROUP BY merchant),
+k AS (SELECT seq, category, {_merchant_sql('description')} AS merchant FROM ledger)
+SELECT seq, coalesce(ac, category) AS category FROM k LEFT JOIN a USING (merchant)
+"""
+
+UNCATEGORIZED_GROUPS_SQL = f"""
+SELECT {_merchant_sql('description')} AS merchant, CAST(sum(amount) AS DECIMAL(28,2)) AS total, count(*) AS rows
+FROM ledger WHERE category = 'Uncategorized' GROUP BY 1
+"""
+
+
 def load_all() -> dict[str, str]:
     """Job name -> DuckDB SQL, for every job that has one."""
     out = {}
     for name, value in globals().items():
-        if name.endswith("_SQL") and isinstance(value, str) and name != "FLOWS_CTE":
+        if name.endswith("_SQL") and isinstance(value, str) and not name.startswith("_"):
             out[name[: -len("_SQL")].lower()] = value
     return out
