@@ -422,6 +422,113 @@ FROM ledger WHERE category = 'Uncategorized' GROUP BY 1
 """
 
 
+_VERIFIED = "coalesce(lower(trim(verified)) IN ('true', '1', '1.0', 'yes'), false)"
+
+_KEYED_CTE = f"""
+k AS (SELECT seq, txn_id, txn_date, category, person, {_VERIFIED} AS v,
+             {_merchant_sql('description')} AS merchant FROM ledger)
+"""
+
+CONFIRM_PROPAGATE_SQL = "WITH " + _KEYED_CTE + """,
+ce AS (SELECT seq AS es, txn_id, trim(category) AS c FROM edits
+       WHERE action = 'confirm' AND category IS NOT NULL AND trim(category) <> ''
+         AND trim(category) <> 'Uncategorized'),
+pairs AS (SELECT k.seq, k.merchant, k.person, ce.es, ce.c FROM ce JOIN k USING (txn_id)),
+named AS (SELECT seq, arg_max(c, es) AS nc FROM pairs GROUP BY seq),
+grp AS (SELECT merchant, person, arg_min(c, es) AS gc FROM pairs GROUP BY merchant, person),
+sw AS (
+  SELECT k.seq, grp.gc FROM k JOIN grp ON k.merchant = grp.merchant AND k.person = grp.person
+  WHERE k.category = 'Uncategorized' AND k.seq NOT IN (SELECT seq FROM named))
+SELECT k.seq, coalesce(named.nc, sw.gc, k.category) AS category,
+  named.nc IS NOT NULL OR sw.gc IS NOT NULL OR k.v AS verified
+FROM k LEFT JOIN named USING (seq) LEFT JOIN sw USING (seq)
+"""
+
+RECATEGORIZE_SCOPE_SQL = "WITH " + _KEYED_CTE + """,
+re AS (SELECT seq AS es, txn_id, trim(category) AS c, scope FROM edits
+       WHERE action = 'recategorize' AND category IS NOT NULL AND trim(category) <> ''),
+an AS (SELECT re.*, k.seq AS aseq, k.merchant, k.person, year(k.txn_date) AS y FROM re JOIN k USING (txn_id)),
+cov AS (
+  SELECT aseq AS seq, es, c FROM an WHERE scope IS NULL OR scope NOT IN ('year', 'all')
+  UNION ALL
+  SELECT k.seq, an.es, an.c FROM an JOIN k ON k.merchant = an.merchant AND k.person = an.person
+  WHERE an.scope = 'all'
+  UNION ALL
+  SELECT k.seq, an.es, an.c FROM an JOIN k ON k.merchant = an.merchant AND k.person = an.person
+    AND year(k.txn_date) = an.y WHERE an.scope = 'year'),
+w AS (SELECT seq, arg_max(c, es) AS c FROM cov GROUP BY seq)
+SELECT k.seq, coalesce(w.c, k.category) AS category, w.c IS NOT NULL OR k.v AS verified
+FROM k LEFT JOIN w USING (seq)
+"""
+
+LEARN_RULES_SQL = "WITH " + _KEYED_CTE + """,
+ce AS (SELECT seq AS es, txn_id, trim(category) AS c FROM edits
+       WHERE action = 'confirm' AND category IS NOT NULL AND trim(category) <> ''
+         AND trim(category) <> 'Uncategorized'),
+le AS (SELECT k.merchant, arg_max(ce.c, ce.es) AS lc, min(ce.es) AS fs FROM ce JOIN k USING (txn_id) GROUP BY 1),
+ex AS (SELECT merchant, min(rule_order) AS ro, arg_max(category, rule_order) AS rc
+       FROM merchant_rules WHERE merchant IS NOT NULL GROUP BY merchant),
+mx AS (SELECT coalesce(max(ro), 0) AS m FROM ex)
+SELECT ex.merchant, ex.ro AS rule_order, coalesce(le.lc, ex.rc) AS category FROM ex LEFT JOIN le USING (merchant)
+UNION ALL
+SELECT le.merchant, (SELECT m FROM mx) + row_number() OVER (ORDER BY le.fs, le.merchant), le.lc
+FROM le WHERE le.merchant NOT IN (SELECT merchant FROM ex)
+"""
+
+_CATEGORIZED_CTE = f"""
+cz AS (SELECT seq, txn_id, category, {_merchant_sql('description')} AS merchant FROM ledger
+       WHERE category IS NOT NULL AND category <> 'Uncategorized'),
+cnt AS (SELECT merchant, category, count(*) AS rows FROM cz GROUP BY ALL),
+bad AS (SELECT merchant FROM cnt GROUP BY merchant HAVING count(*) >= 2
+        AND merchant NOT IN (SELECT upper(trim(merchant)) FROM multi_category_merchants))
+"""
+
+CATEGORY_CONFLICTS_SQL = "WITH " + _CATEGORIZED_CTE + """
+SELECT merchant, category, rows FROM cnt WHERE merchant IN (SELECT merchant FROM bad)
+"""
+
+CONFLICT_SAMPLES_SQL = "WITH " + _CATEGORIZED_CTE + """,
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY merchant ORDER BY seq) AS INTEGER) AS rank
+      FROM cz WHERE merchant IN (SELECT merchant FROM bad))
+SELECT merchant, rank, seq, txn_id, category FROM r WHERE rank <= 8
+"""
+
+CONFLICT_RESOLVE_SQL = "WITH " + _CATEGORIZED_CTE + f""",
+t AS (SELECT merchant, arg_min(category, (-rows, category)) AS target FROM cnt
+      WHERE merchant IN (SELECT merchant FROM bad) GROUP BY merchant),
+k AS (SELECT seq, category, {_merchant_sql('description')} AS merchant FROM ledger)
+SELECT seq, CASE WHEN t.target IS NOT NULL AND category IS DISTINCT FROM 'Uncategorized' THEN t.target
+                 ELSE category END AS category
+FROM k LEFT JOIN t USING (merchant)
+"""
+
+_DUP_CTE = """
+d AS (SELECT * FROM ledger WHERE person IS NOT NULL AND txn_date IS NOT NULL AND description IS NOT NULL
+      AND amount <> 0),
+g AS (SELECT person, txn_date, amount, description, count(*) AS group_size,
+             arg_min(seq, (category IS NULL OR category = 'Uncategorized', seq)) AS keep_seq
+      FROM d GROUP BY ALL HAVING count(DISTINCT txn_id) >= 2),
+dc AS (SELECT d.seq, d.txn_id, d.person, d.txn_date, d.amount, d.description, d.seq = g.keep_seq AS keep,
+              g.group_size FROM d JOIN g USING (person, txn_date, amount, description))
+"""
+
+DUPLICATE_CANDIDATES_SQL = "WITH " + _DUP_CTE + "SELECT * FROM dc"
+
+DUPLICATE_REMOVE_SQL = "WITH " + _DUP_CTE + """
+SELECT seq, txn_id FROM ledger WHERE txn_id NOT IN (SELECT trim(txn_id) FROM dc WHERE NOT keep)
+"""
+
+LEDGER_UPSERT_SQL = """
+SELECT txn_id, seq, txn_date, amount, category, person, account FROM ledger
+QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY seq DESC) = 1
+"""
+
+LEDGER_APPEND_NEW_SQL = """
+SELECT txn_id, person, seq, count(*) OVER (PARTITION BY txn_id, person) AS rows_in_group FROM ledger
+QUALIFY row_number() OVER (PARTITION BY txn_id, person ORDER BY seq) = 1
+"""
+
+
 def load_all() -> dict[str, str]:
     """Job name -> DuckDB SQL, for every job that has one."""
     out = {}
