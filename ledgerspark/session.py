@@ -36,6 +36,9 @@ JOB_DEFAULTS = {
     "limit": "80",
     # Feed rows dated before this day are ignored ("none" applies all).
     "cutover": "2024-01-01",
+    # Only this profile's bank connections are synced by the feed stream
+    # (empty: all profiles).
+    "feed_person": "",
     # When true every statement upload is refused (feed-only mode).
     "feed_mode": "false",
     # Taxonomy edit applied by the migration job: rename old -> new.
