@@ -529,6 +529,193 @@ QUALIFY row_number() OVER (PARTITION BY txn_id, person ORDER BY seq) = 1
 """
 
 
+_CUR_CTE = """
+, cur AS (SELECT r.* FROM r JOIN cm ON r.person = cm.person AND r.month = cm.month AND cm.rank = 1)
+"""
+
+ALERT_CASH_CUSHION_SQL = FLOWS_CTE + """
+, t AS (
+  SELECT person,
+    coalesce(sum(abs(amount)) FILTER (WHERE flow = 'Income'), 0) AS inc,
+    coalesce(sum(abs(amount)) FILTER (WHERE flow = 'Expense'), 0) AS exp,
+    coalesce(sum(abs(amount)) FILTER (WHERE flow = 'Savings'), 0) AS sav
+  FROM r GROUP BY person),
+m AS (SELECT person, abs(sum(amount)) AS spent FROM r WHERE flow = 'Expense' GROUP BY person, month),
+a AS (SELECT person, avg(CAST(spent AS DOUBLE)) AS avg_expense FROM m GROUP BY person)
+SELECT t.person, CAST(greatest(1000, inc - exp - sav) AS DECIMAL(28,2)) AS cash, a.avg_expense, 'high' AS severity
+FROM t JOIN a USING (person)
+WHERE a.avg_expense > 0 AND greatest(1000, inc - exp - sav) < 1.5 * a.avg_expense
+"""
+
+ALERT_SAVINGS_TARGET_SQL = FLOWS_CTE + _CUR_CTE + """
+, t AS (
+  SELECT person, month,
+    coalesce(sum(abs(amount)) FILTER (WHERE flow = 'Income'), 0) AS inc,
+    coalesce(sum(abs(amount)) FILTER (WHERE flow = 'Savings'), 0) AS sav
+  FROM cur GROUP BY person, month)
+SELECT person, month, CAST(sav AS DOUBLE) / CAST(inc AS DOUBLE) * 100 AS rate,
+  CASE WHEN sav * 100 >= inc * 20 THEN 'low' ELSE 'medium' END AS severity,
+  CASE WHEN sav * 100 >= inc * 20 THEN NULL ELSE (0.2 * CAST(inc AS DOUBLE) - CAST(sav AS DOUBLE)) / 4.33 END
+    AS weekly_top_up
+FROM t WHERE inc > 0
+"""
+
+ALERT_BUDGET_SQL = FLOWS_CTE + _CUR_CTE + """
+, s AS (SELECT person, category, abs(sum(amount)) AS spent FROM cur WHERE flow = 'Expense' GROUP BY ALL),
+b AS (SELECT category, cap FROM caps WHERE kind = 'budget' AND cap > 0)
+SELECT person, category, CAST(spent AS DECIMAL(28,2)) AS spent, CAST(cap AS DECIMAL(18,2)) AS cap,
+  CAST(floor(CAST(spent AS DECIMAL(38,10)) * 100 / cap) AS INTEGER) AS percent,
+  CASE WHEN spent >= cap THEN 'high' ELSE 'medium' END AS severity
+FROM s JOIN b USING (category) WHERE spent * 100 >= cap * 85
+"""
+
+ALERT_SAVINGS_ROUTING_SQL = FLOWS_CTE + _CUR_CTE + """
+, t AS (SELECT person, sum(abs(amount)) AS total FROM cur
+        WHERE flow = 'Income' AND contains(lower(description), 'zelle') GROUP BY person)
+SELECT person, CAST(total AS DECIMAL(28,2)) AS total, CAST(round_even(total / 2, 2) AS DECIMAL(28,2)) AS suggested,
+  'medium' AS severity FROM t
+"""
+
+ALERT_SPENDING_SPIKE_SQL = FLOWS_CTE + """
+, m AS (
+  SELECT r.person, r.category, cm.rank, abs(sum(r.amount)) AS spent
+  FROM r JOIN cm ON r.person = cm.person AND r.month = cm.month AND cm.rank <= 4
+  WHERE r.flow = 'Expense' AND r.category IS NOT NULL GROUP BY ALL),
+a AS (
+  SELECT person, category, max(spent) FILTER (WHERE rank = 1) AS cur,
+    avg(CAST(spent AS DOUBLE)) FILTER (WHERE rank > 1) AS baseline
+  FROM m GROUP BY person, category)
+SELECT person, category, CAST(cur AS DOUBLE) AS spent, baseline, CAST(cur AS DOUBLE) - baseline AS excess,
+  CASE WHEN CAST(cur AS DOUBLE) - baseline > 100 THEN 'high' ELSE 'medium' END AS severity
+FROM a WHERE cur IS NOT NULL AND baseline > 40 AND CAST(cur AS DOUBLE) > 1.15 * baseline
+"""
+
+ALERT_CATEGORY_THRESHOLDS_SQL = FLOWS_CTE + _CUR_CTE + """
+, t AS (
+  SELECT person,
+    coalesce(sum(abs(amount)) FILTER (WHERE flow = 'Expense' AND category = 'Dining'), 0) AS dining,
+    coalesce(sum(abs(amount)) FILTER (WHERE category = 'Uncategorized'), 0) AS leak
+  FROM cur GROUP BY person)
+SELECT person, 'dining' AS kind, CAST(dining AS DECIMAL(28,2)) AS total, 'medium' AS severity FROM t WHERE dining > 250
+UNION ALL
+SELECT person, 'leak', CAST(leak AS DECIMAL(28,2)), 'medium' FROM t WHERE leak > 100
+"""
+
+_STATUS = "CASE WHEN {s} >= 75 THEN 'good' WHEN {s} >= 45 THEN 'warn' ELSE 'bad' END"
+
+HEALTH_SAVINGS_RATE_SQL = FLOWS_CTE + """
+, p AS (SELECT DISTINCT person FROM r),
+t AS (
+  SELECT r.person,
+    coalesce(sum(abs(r.amount)) FILTER (WHERE r.flow = 'Income'), 0) AS inc,
+    coalesce(sum(abs(r.amount)) FILTER (WHERE r.flow = 'Savings'), 0) AS sav
+  FROM r JOIN cm ON r.person = cm.person AND r.month = cm.month AND cm.rank <= 3 GROUP BY r.person),
+x AS (
+  SELECT p.person, CASE WHEN coalesce(inc, 0) > 0 THEN CAST(sav AS DOUBLE) / CAST(inc AS DOUBLE) * 100 ELSE 0.0 END AS rate,
+    CASE WHEN coalesce(inc, 0) > 0 THEN least(greatest(CAST(sav AS DOUBLE) / CAST(inc AS DOUBLE) * 100 / 20 * 100, 0), 100)
+         ELSE 40.0 END AS score
+  FROM p LEFT JOIN t USING (person))
+SELECT person, rate, score, """ + _STATUS.format(s="score") + """ AS status FROM x
+"""
+
+HEALTH_SPENDING_STABILITY_SQL = FLOWS_CTE + """
+, p AS (SELECT DISTINCT person FROM r),
+m AS (
+  SELECT r.person, r.month, CAST(sum(abs(r.amount)) AS DOUBLE) AS spent
+  FROM r JOIN cm ON r.person = cm.person AND r.month = cm.month AND cm.rank <= 6
+  WHERE r.flow = 'Expense' GROUP BY ALL),
+s AS (SELECT person, count(*) AS n, avg(spent) AS mean, stddev_pop(spent) AS sd FROM m GROUP BY person),
+x AS (
+  SELECT p.person,
+    CASE WHEN coalesce(n, 0) >= 2 AND mean > 0 THEN sd / mean ELSE 0.0 END AS cv,
+    CASE WHEN coalesce(n, 0) >= 2 AND mean > 0 THEN least(greatest(100 * (1 - (sd / mean - 0.15) / 0.60), 0), 100)
+         ELSE 70.0 END AS score
+  FROM p LEFT JOIN s USING (person))
+SELECT person, cv, score, """ + _STATUS.format(s="score") + """ AS status FROM x
+"""
+
+HEALTH_BUDGET_ADHERENCE_SQL = FLOWS_CTE + """
+, p AS (SELECT DISTINCT person FROM r),
+b AS (SELECT category, cap FROM caps WHERE kind = 'budget' AND cap > 0),
+s AS (
+  SELECT r.person, r.category, sum(abs(r.amount)) AS spent
+  FROM r JOIN cm ON r.person = cm.person AND r.month = cm.month AND cm.rank = 1
+  WHERE r.flow = 'Expense' GROUP BY ALL),
+g AS (
+  SELECT p.person, CAST(coalesce(s.spent, 0) AS DOUBLE) / CAST(b.cap AS DOUBLE) AS ratio
+  FROM p CROSS JOIN b LEFT JOIN s ON s.person = p.person AND s.category = b.category),
+a AS (SELECT person, avg(least(greatest(100 - 100 * greatest(0, ratio - 1), 0), 100)) AS score,
+             count(*) FILTER (WHERE ratio > 1) AS breached FROM g GROUP BY person),
+x AS (SELECT p.person, coalesce(a.score, 70.0) AS score, CAST(coalesce(a.breached, 0) AS INTEGER) AS breached
+      FROM p LEFT JOIN a USING (person))
+SELECT person, score, breached, """ + _STATUS.format(s="score") + """ AS status FROM x
+"""
+
+HEALTH_CASH_CUSHION_SQL = FLOWS_CTE + """
+, p AS (SELECT DISTINCT person FROM r),
+t AS (
+  SELECT person,
+    coalesce(sum(abs(amount)) FILTER (WHERE flow = 'Income'), 0)
+    - coalesce(sum(abs(amount)) FILTER (WHERE flow = 'Expense'), 0)
+    - coalesce(sum(abs(amount)) FILTER (WHERE flow = 'Savings'), 0) AS net
+  FROM r GROUP BY person),
+m AS (
+  SELECT r.person, r.month, CAST(sum(abs(r.amount)) AS DOUBLE) AS spent
+  FROM r JOIN cm ON r.person = cm.person AND r.month = cm.month AND cm.rank <= 6
+  WHERE r.flow = 'Expense' GROUP BY ALL),
+a AS (SELECT person, avg(spent) AS av FROM m GROUP BY person),
+x AS (SELECT p.person, greatest(0.0, CAST(t.net AS DOUBLE)) AS cash, coalesce(a.av, 0.0) AS av
+      FROM p JOIN t USING (person) LEFT JOIN a USING (person))
+SELECT person,
+  CASE WHEN av > 0 THEN cash / av ELSE 0.0 END AS runway,
+  CASE WHEN av > 0 THEN least(greatest(cash / av / 6 * 100, 0), 100) ELSE 60.0 END AS score,
+  CASE WHEN av > 0 THEN round_even(av * 6, 2) ELSE 0.0 END AS target,
+  CASE WHEN av > 0 THEN greatest(0.0, round_even(av * 6, 2) - cash) ELSE 0.0 END AS gap,
+  """ + _STATUS.format(s="CASE WHEN av > 0 THEN least(greatest(cash / av / 6 * 100, 0), 100) ELSE 60.0 END") + """ AS status
+FROM x
+"""
+
+MONTH_OVER_MONTH_SQL = FLOWS_CTE + """
+, el AS (SELECT person FROM cm GROUP BY person HAVING max(rank) >= 2),
+ms AS (
+  SELECT cm.person, cm.month, cm.rank,
+    coalesce(sum(abs(r.amount)) FILTER (WHERE r.flow = 'Expense'), 0) AS e,
+    coalesce(sum(abs(r.amount)) FILTER (WHERE r.flow = 'Income'), 0) AS i,
+    coalesce(sum(abs(r.amount)) FILTER (WHERE r.flow = 'Savings'), 0) AS s
+  FROM cm JOIN el USING (person) LEFT JOIN r ON r.person = cm.person AND r.month = cm.month
+  WHERE cm.rank <= 5 GROUP BY cm.person, cm.month, cm.rank),
+p AS (
+  SELECT person, max(month) FILTER (WHERE rank = 1) AS cur_month,
+    max(e) FILTER (WHERE rank = 1) AS ce, max(e) FILTER (WHERE rank = 2) AS pe,
+    max(i) FILTER (WHERE rank = 1) AS ci, max(i) FILTER (WHERE rank = 2) AS pi,
+    max(s) FILTER (WHERE rank = 1) AS cs, max(s) FILTER (WHERE rank = 2) AS ps,
+    count(*) FILTER (WHERE rank BETWEEN 3 AND 5) AS nb,
+    sum(e) FILTER (WHERE rank BETWEEN 3 AND 5) AS be, sum(i) FILTER (WHERE rank BETWEEN 3 AND 5) AS bi
+  FROM ms GROUP BY person),
+q AS (
+  SELECT *, ci - ce AS cn, pi - pe AS pn,
+    CASE WHEN ci > 0 THEN round_even(CAST(cs AS DECIMAL(38,10)) * 100 / ci, 1) ELSE 0 END AS csr,
+    CASE WHEN pi > 0 THEN round_even(CAST(ps AS DECIMAL(38,10)) * 100 / pi, 1) ELSE 0 END AS psr
+  FROM p)
+SELECT person, 'expenses' AS metric, cur_month, CAST(ce AS DOUBLE) AS current, CAST(pe AS DOUBLE) AS previous,
+  CAST(CASE WHEN pe <> 0 THEN round_even(CAST(ce - pe AS DECIMAL(38,10)) * 100 / pe, 1) END AS DOUBLE) AS change,
+  CAST(CASE WHEN nb > 0 AND be <> 0 THEN round_even(CAST(ce * nb - be AS DECIMAL(38,10)) * 100 / be, 1) END AS DOUBLE) AS vs_avg,
+  CASE WHEN ce < pe THEN 'good' WHEN ce > pe THEN 'bad' ELSE 'neutral' END AS tone FROM q
+UNION ALL
+SELECT person, 'income', cur_month, CAST(ci AS DOUBLE), CAST(pi AS DOUBLE),
+  CAST(CASE WHEN pi <> 0 THEN round_even(CAST(ci - pi AS DECIMAL(38,10)) * 100 / pi, 1) END AS DOUBLE),
+  CAST(CASE WHEN nb > 0 AND bi <> 0 THEN round_even(CAST(ci * nb - bi AS DECIMAL(38,10)) * 100 / bi, 1) END AS DOUBLE),
+  CASE WHEN ci > pi THEN 'good' WHEN ci < pi THEN 'bad' ELSE 'neutral' END FROM q
+UNION ALL
+SELECT person, 'net', cur_month, CAST(cn AS DOUBLE), CAST(pn AS DOUBLE),
+  CAST(CASE WHEN pn <> 0 THEN round_even(CAST(cn - pn AS DECIMAL(38,10)) * 100 / pn, 1) END AS DOUBLE), NULL,
+  CASE WHEN cn > pn THEN 'good' WHEN cn < pn THEN 'bad' ELSE 'neutral' END FROM q
+UNION ALL
+SELECT person, 'savings_rate', cur_month, CAST(csr AS DOUBLE), CAST(psr AS DOUBLE), CAST(round_even(csr - psr, 1) AS DOUBLE),
+  NULL, CASE WHEN csr > psr THEN 'good' WHEN csr < psr THEN 'bad' ELSE 'neutral' END FROM q
+"""
+
+
 def load_all() -> dict[str, str]:
     """Job name -> DuckDB SQL, for every job that has one."""
     out = {}

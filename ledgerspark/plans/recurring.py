@@ -53,6 +53,12 @@ def recurring_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return rec.recurring_history(rows, cad)
 
 
+def recurring_charges_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Charges of every recurring item as flat rows, newest first."""
+    _, _, rows, _, _, _, cad = _stages(spark, base_dir)
+    return rec.recurring_charges(rows, cad)
+
+
 def recurring_items(spark: SparkSession, base_dir: str, with_history: bool = True) -> DataFrame:
     """All recurring items, detected over the whole ledger (not yet written)."""
     return rec.detect_recurring(common.ledger(spark, base_dir), common.taxonomy(spark, base_dir),
