@@ -308,7 +308,7 @@ SELECT person, false, coalesce(category, 'None'), count(*), NULL, NULL FROM m GR
 
 _RULES_CTE = """
 eff AS (
-  SELECT merchant, min(rule_order) AS rule_order, arg_max(category, rule_order) AS rc
+  SELECT merchant, min(rule_order) AS rule_order, arg_max({'v': category}, rule_order).v AS rc
   FROM merchant_rules WHERE merchant IS NOT NULL GROUP BY merchant)
 """
 
@@ -466,7 +466,7 @@ ce AS (SELECT seq AS es, txn_id, trim(category) AS c FROM edits
        WHERE action = 'confirm' AND category IS NOT NULL AND trim(category) <> ''
          AND trim(category) <> 'Uncategorized'),
 le AS (SELECT k.merchant, arg_max(ce.c, ce.es) AS lc, min(ce.es) AS fs FROM ce JOIN k USING (txn_id) GROUP BY 1),
-ex AS (SELECT merchant, min(rule_order) AS ro, arg_max(category, rule_order) AS rc
+ex AS (SELECT merchant, min(rule_order) AS ro, arg_max({'v': category}, rule_order).v AS rc
        FROM merchant_rules WHERE merchant IS NOT NULL GROUP BY merchant),
 mx AS (SELECT coalesce(max(ro), 0) AS m FROM ex)
 SELECT ex.merchant, ex.ro AS rule_order, coalesce(le.lc, ex.rc) AS category FROM ex LEFT JOIN le USING (merchant)
@@ -716,6 +716,97 @@ SELECT person, 'savings_rate', cur_month, CAST(csr AS DOUBLE), CAST(psr AS DOUBL
 """
 
 
+def _any(col: str, words) -> str:
+    return "(" + " OR ".join(f"contains({col}, {_q(w)})" for w in words) + ")"
+
+
+def _recurring_cte() -> str:
+    from ledgerspark.operators import recurring as rc
+    d = "coalesce(lower(fr.d), 'nan')"
+    return FLOWS_CTE + f"""
+, base AS (
+  SELECT seq, txn_id, txn_date, description, amount, category, person, account, merchant, amount < 0 AS is_outflow
+  FROM fl WHERE txn_date IS NOT NULL AND person IS NOT NULL),
+ser AS (
+  SELECT merchant, person, is_outflow, count(*) AS rows, avg(amount) AS mean_amount, min(txn_date) AS first_date,
+    max(txn_date) AS last_date, count(DISTINCT txn_date) AS nd,
+    arg_min(struct_pack(c := category, d := description), (txn_date, seq)) AS first_row
+  FROM base GROUP BY ALL HAVING count(*) >= 2),
+ser2 AS (SELECT *, first_row.c AS c, first_row.d AS d,
+         CASE WHEN nd > 1 THEN (last_date - first_date) / (nd - 1) ELSE 0.0 END AS mean_gap FROM ser),
+fr AS (
+  SELECT ser2.*, coalesce(cf.i, false) AS ci, coalesce(cf.s, false) AS cs, coalesce(cf.t, false) AS ct
+  FROM ser2 LEFT JOIN cf ON cf.category = ser2.c),
+ft AS (
+  SELECT fr.*, CASE
+    WHEN NOT is_outflow THEN CASE WHEN ci OR {_any(d, rc.INCOME_WORDS)} THEN 'Income Inflow' ELSE 'Other Inflow' END
+    WHEN cs OR {_any(d, rc.SAVINGS_WORDS)} THEN 'Savings Transfer'
+    WHEN ct OR {_any(d, rc.REPAYMENT_WORDS)} THEN 'Debt / CC Repayment'
+    WHEN coalesce(c IN ({", ".join(_q(x) for x in rc.DEBT_CATEGORIES)}), false) OR {_any(d, rc.DEBT_WORDS)}
+      THEN 'Debt / CC Repayment'
+    ELSE 'Expense (Subscription)' END AS flow_type
+  FROM fr),
+amt AS (
+  SELECT b.merchant, b.person, b.is_outflow, abs(b.amount) AS a, count(*) AS cnt,
+    min((b.txn_date, b.seq)) AS first_seen
+  FROM base b JOIN ft USING (merchant, person, is_outflow)
+  WHERE ft.flow_type = 'Expense (Subscription)' GROUP BY ALL),
+md AS (
+  SELECT merchant, person, is_outflow, arg_max(a, (cnt, -epoch(first_seen[1]), -first_seen[2])) AS mode_amount,
+    max(cnt) AS mode_count FROM amt GROUP BY ALL),
+sf AS (
+  SELECT ft.merchant, ft.person, ft.is_outflow, md.mode_amount, md.mode_count,
+    CASE WHEN coalesce(ft.c IN ({", ".join(_q(x) for x in rc.DISCRETIONARY_CATEGORIES)}), false)
+              AND NOT ({_any("coalesce(lower(ft.d), 'nan')", rc.SUBSCRIPTION_WORDS)}
+                       OR {_any("lower(ft.merchant)", rc.SUBSCRIPTION_WORDS)}) THEN false
+         ELSE (md.mode_count >= 3 AND md.mode_count / ft.rows >= 0.5) OR (md.mode_count >= 2 AND md.mode_count / ft.rows >= 0.75)
+              OR ft.merchant IN ({", ".join(_q(x) for x in rc.KNOWN_SERVICES)}) END AS is_subscription
+  FROM ft JOIN md USING (merchant, person, is_outflow)),
+kept AS (
+  SELECT ft.*, sf.mode_amount,
+    CASE WHEN ft.flow_type = 'Expense (Subscription)' THEN CAST(sf.mode_amount AS DOUBLE)
+         ELSE abs(CAST(ft.mean_amount AS DOUBLE)) END AS amt0
+  FROM ft LEFT JOIN sf USING (merchant, person, is_outflow)
+  WHERE ft.flow_type <> 'Expense (Subscription)' OR sf.is_subscription),
+cad AS (
+  SELECT kept.*, CASE
+    WHEN mean_gap BETWEEN 5 AND 10 THEN 'Weekly' WHEN mean_gap BETWEEN 11 AND 18 THEN 'Bi-weekly'
+    WHEN mean_gap BETWEEN 25 AND 35 THEN 'Monthly' WHEN mean_gap BETWEEN 80 AND 100 THEN 'Quarterly'
+    WHEN mean_gap BETWEEN 340 AND 385 THEN 'Annually' WHEN rows >= 3 THEN 'Recurring' END AS frequency
+  FROM kept),
+cad2 AS (
+  SELECT *, round_even(amt0, 2) AS amount, round_even(CASE frequency WHEN 'Weekly' THEN amt0 * 4.33
+    WHEN 'Bi-weekly' THEN amt0 * 2.16 WHEN 'Quarterly' THEN amt0 / 3.0 WHEN 'Annually' THEN amt0 / 12.0
+    ELSE amt0 END, 2) AS monthly_burden
+  FROM cad WHERE frequency IS NOT NULL),
+lt AS (SELECT max(txn_date) AS latest FROM ledger)
+"""
+
+
+RECURRING_SERIES_SQL = _recurring_cte() + """
+SELECT merchant, person, is_outflow, rows, CAST(mean_amount AS DOUBLE) AS mean_amount, first_date, last_date,
+  CAST(mean_gap AS DOUBLE) AS mean_gap FROM ser2
+"""
+
+RECURRING_FLOW_TYPES_SQL = _recurring_cte() + "SELECT merchant, person, is_outflow, flow_type FROM ft"
+
+SUBSCRIPTION_FILTER_SQL = _recurring_cte() + """
+SELECT merchant, person, CAST(mode_amount AS DECIMAL(18,2)) AS mode_amount, mode_count, is_subscription FROM sf
+"""
+
+RECURRING_CADENCE_SQL = _recurring_cte() + """
+SELECT merchant, person, is_outflow, frequency, amount, monthly_burden FROM cad2
+"""
+
+RECURRING_STATUS_SQL = _recurring_cte() + """
+SELECT merchant, person, is_outflow,
+  (lt.latest - last_date) <= greatest(45.0, 1.5 * mean_gap) AS is_active,
+  CASE WHEN mean_gap > 0 THEN last_date + CAST(round_even(mean_gap, 0) AS INTEGER) END AS next_due,
+  round_even(CAST(mean_gap AS DOUBLE), 1) AS interval_days
+FROM cad2, lt
+"""
+
+
 def load_all() -> dict[str, str]:
     """Job name -> DuckDB SQL, for every job that has one."""
     out = {}
