@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.numeric import MONEY_SUM, flow_sum, money_sum
 from ledgerspark.operators.recurring import FLOW_SUBSCRIPTION
 from ledgerspark.operators.reports import budget_caps
+from ledgerspark.session import broadcast_if_small
 
 # Thresholds of the alerts.
 CUSHION_MONTHS = 1.5          # cash below this many months of spending
@@ -74,7 +75,7 @@ def alert_savings_target(rows: DataFrame, months: DataFrame) -> DataFrame:
 def alert_budget(rows: DataFrame, months: DataFrame, caps: DataFrame) -> DataFrame:
     """Budget categories at 85% or more of a positive cap this month."""
     spent = month_expense_net(this_month_rows(rows, months), ["person", "category"])
-    j = spent.join(F.broadcast(budget_caps(caps, positive_only=True)), "category")
+    j = spent.join(broadcast_if_small(budget_caps(caps, positive_only=True)), "category")
     return j.where(F.col("spent") * 100 >= F.col("cap") * int(BUDGET_WARN_RATIO * 100)).select(
         "person", "category", "spent", "cap",
         F.floor(F.col("spent").cast("decimal(38,10)") * 100 / F.col("cap")).cast("int").alias("percent"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.session import checkpoint_dir
+from ledgerspark.session import checkpoint_dir, literal_table
 
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "row_number",
@@ -30,6 +30,6 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
     for pid, cnt in counts:
         offsets.append((pid, total))
         total += cnt
-    off = spark.createDataFrame(offsets or [(0, 0)], "_pid int, _offset long")
+    off = literal_table(spark, offsets or [(0, 0)], "_pid int, _offset long")
     return (local.join(F.broadcast(off), "_pid")
             .withColumn(name, F.col("_local") + F.col("_offset")).drop("_pid", "_local", "_offset"))

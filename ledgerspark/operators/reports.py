@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import as_date
+from ledgerspark.session import broadcast_if_small, literal_table
 from ledgerspark.functions.numeric import (
     MONEY, MONEY_SUM, flow_sum, half_up_pct, money_sum, ratio_pct)
 
@@ -117,7 +118,7 @@ def budget_tracking(rows: DataFrame, caps: DataFrame) -> DataFrame:
              .join(latest, ["person", "month"], "left_semi")
              .groupBy("person", "category").agg(money_sum(_abs_amount()).alias("actual")))
     budgets = budget_caps(caps)
-    planned = latest.select("person").crossJoin(F.broadcast(budgets))
+    planned = latest.select("person").crossJoin(broadcast_if_small(budgets))
     both = planned.join(spent, ["person", "category"], "full_outer").join(latest, "person")
     actual = F.coalesce(F.col("actual"), F.lit(0)).cast(MONEY_SUM)
     cap = F.coalesce(F.col("cap"), F.lit(0)).cast(MONEY)
@@ -248,10 +249,9 @@ def contribution_progress(ledger: DataFrame, caps: DataFrame, as_of: str | _dt.d
     next year, per person (the report month range does not apply)."""
     year = as_date(as_of).year
     spark = ledger.sparkSession
-    grid = spark.createDataFrame(
-        [(c, y, float(cap)) for c, cap in CONTRIBUTION_DEFAULT_CAPS.items()
-         for y in (year - 1, year, year + 1)],
-        "category string, year int, default_cap double")
+    grid = literal_table(spark, [(c, y, float(cap)) for c, cap in CONTRIBUTION_DEFAULT_CAPS.items()
+                                 for y in (year - 1, year, year + 1)],
+                         "category string, year int, default_cap double")
     configured = caps.where(F.col("kind") == "contribution").select(
         "category", F.col("cap").alias("set_cap"))
     cats = list(CONTRIBUTION_DEFAULT_CAPS)
@@ -262,7 +262,7 @@ def contribution_progress(ledger: DataFrame, caps: DataFrame, as_of: str | _dt.d
             .agg(money_sum(F.abs("amount")).alias("contributed")))
     persons = ledger.where(F.col("person").isNotNull()).select("person").distinct()
     cells = (persons.crossJoin(F.broadcast(grid))
-             .join(F.broadcast(configured), "category", "left")
+             .join(broadcast_if_small(configured), "category", "left")
              .join(sums, ["person", "category", "year"], "left"))
     cap = (F.when(F.col("set_cap").isNull() | (F.col("set_cap") == 0), F.col("default_cap"))
            .otherwise(F.col("set_cap"))).cast(MONEY)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import month_of
 from ledgerspark.functions.text import merchant_key
+from ledgerspark.session import broadcast_if_small, literal_table
 
 UNCATEGORIZED = "Uncategorized"
 
@@ -29,7 +30,7 @@ DEFAULT_TAXONOMY = {
 def default_taxonomy(spark: SparkSession) -> DataFrame:
     """The built-in (category, type) rows as a small DataFrame."""
     rows = [(c, t) for t, cats in DEFAULT_TAXONOMY.items() for c in cats]
-    return spark.createDataFrame(rows, "category string, type string")
+    return literal_table(spark, rows, "category string, type string")
 
 
 def taxonomy_merge(saved: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def with_flow(ledger: DataFrame, taxonomy: DataFrame) -> DataFrame:
     Precedence follows the taxonomy types; an Uncategorized inflow counts
     as Income; null, unknown or differently spelled categories are Expense.
     """
-    flows = category_flows(taxonomy)
+    flows = broadcast_if_small(category_flows(taxonomy))
     joined = ledger.join(flows, on="category", how="left")
     flow = (
         F.when(F.col("is_transfer"), "Transfer")
@@ -117,5 +118,5 @@ def taxonomy_migrate(ledger: DataFrame, saved: DataFrame, new_names: DataFrame)
         F.when((F.col("n_removed") == 1) & (F.col("n_added") == 1), F.col("added_one"))
         .otherwise(F.lit(UNCATEGORIZED)).alias("new_category"),
     )
-    out = ledger.join(F.broadcast(mapping), ledger["category"] == mapping["old_category"], "left")
+    out = ledger.join(broadcast_if_small(mapping), ledger["category"] == mapping["old_category"], "left")
     return out.select("seq", F.coalesce("new_category", "category").alias("category"))

@@ -107,6 +107,30 @@ def is_small(df, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+# Lookup tables (caps, taxonomy changes) up to this many rows are
+# broadcast; larger ones are left to the optimizer's own size-based choice.
+LOOKUP_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(df, max_rows: int = LOOKUP_BROADCAST_ROWS):
+    """``df`` marked for broadcast when a bounded count proves it small,
+    else unchanged (Spark then picks a shuffle join by its statistics)."""
+    from pyspark.sql import functions as F
+    return F.broadcast(df) if is_small(df, max_rows) else df
+
+
+def literal_table(spark: SparkSession, rows: list[tuple], schema: str):
+    """A small constant table as a local relation, so the optimizer knows
+    its exact (tiny) size and can plan broadcast joins against it."""
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import _parse_datatype_string
+    st = _parse_datatype_string(schema)
+    if not rows:
+        return spark.createDataFrame([], st)
+    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(r, st.fields)]) for r in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme for local filesystem checks."""
     return path[5:] if path.startswith("file:") else path
@@ -114,5 +138,5 @@ def local_path(path: str) -> str:
 
 __all__ = [
     "JOB_DEFAULTS", "RECOMMENDED_CONF", "build_session", "checkpoint_dir",
-    "is_small", "local_path", "output_dir", "setting",
+    "is_small", "broadcast_if_small", "local_path", "output_dir", "setting",
 ]

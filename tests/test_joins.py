@@ -72,3 +72,14 @@ def test_chain_positions_and_new_pages(spark):
     assert fresh == [13, 14, 21]
     only_p2 = sorted(r["page_id"] for r in new_pages(pages, conns, "p2").collect())
     assert only_p2 == [21]
+
+
+def test_smart_rules_paths_agree(spark, sf001, monkeypatch):
+    from ledgerspark.operators import rules
+    ledger = spark.read.parquet(f"{sf001}/ledger.parquet")
+    smart = spark.read.parquet(f"{sf001}/smart_rules.parquet")
+    inline_apply = _pairs(rules.smart_rules_apply(ledger, smart), "seq", "category")
+    inline_counts = sorted(tuple(r) for r in rules.smart_rule_counts(ledger, smart).collect())
+    monkeypatch.setattr(rules, "SMART_RULES_INLINE_MAX", 0)
+    assert _pairs(rules.smart_rules_apply(ledger, smart), "seq", "category") == inline_apply
+    assert sorted(tuple(r) for r in rules.smart_rule_counts(ledger, smart).collect()) == inline_counts
