@@ -807,6 +807,57 @@ FROM cad2, lt
 """
 
 
+_FEED_CTE = """
+pg AS (SELECT * FROM feed_pages QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY fetched_at) = 1),
+acc AS (
+  SELECT item_id, a.account_id AS account_id,
+    arg_min(coalesce(nullif(a.official_name, ''), nullif(a.name, ''), 'Account')
+            || CASE WHEN nullif(a.mask, '') IS NOT NULL THEN ' ••' || a.mask ELSE '' END, pos) AS label
+  FROM (SELECT item_id, unnest(accounts) AS a, generate_subscripts(accounts, 1) AS pos FROM feed_connections)
+  GROUP BY ALL),
+ent AS (
+  SELECT page_id, item_id, fetched_at, 'added' AS kind, CAST(generate_subscripts(added, 1) - 1 AS INTEGER) AS pos,
+         unnest(added) AS t FROM pg
+  UNION ALL
+  SELECT page_id, item_id, fetched_at, 'modified', CAST(generate_subscripts(modified, 1) - 1 AS INTEGER),
+         unnest(modified) FROM pg),
+f2l AS (
+  SELECT e.page_id, e.kind, e.pos, e.t.transaction_id AS txn_id, coalesce(e.t.authorized_date, e.t.date) AS txn_date,
+    coalesce(nullif(e.t.merchant_name, ''), nullif(e.t.name, ''), 'Transaction') AS description,
+    CAST(round_even(-e.t.amount, 2) AS DECIMAL(18,2)) AS amount, c.person,
+    coalesce(acc.label, nullif(c.institution_name, ''), 'Bank') AS account, 'Uncategorized' AS category,
+    e.fetched_at
+  FROM ent e JOIN feed_connections c USING (item_id)
+  LEFT JOIN acc ON acc.item_id = e.item_id AND acc.account_id = e.t.account_id)
+"""
+
+FEED_TO_LEDGER_SQL = "WITH " + _FEED_CTE + """
+SELECT page_id, kind, pos, txn_id, txn_date, description, amount, person, account, category FROM f2l
+"""
+
+FEED_SYNC_SUMMARY_SQL = "WITH " + _FEED_CTE + """
+, cnt AS (SELECT item_id, sum(len(added)) AS a, sum(len(modified)) AS m, sum(len(removed)) AS r FROM pg GROUP BY item_id)
+SELECT c.item_id, c.institution_name AS institution, c.person,
+  CAST(coalesce(a, 0) AS BIGINT) AS added, CAST(coalesce(m, 0) AS BIGINT) AS modified,
+  CAST(coalesce(r, 0) AS BIGINT) AS removed
+FROM feed_connections c LEFT JOIN cnt USING (item_id)
+"""
+
+FEED_APPLY_CHANGES_SQL = "WITH " + _FEED_CTE + """
+, ch AS (
+  SELECT txn_id, txn_date, description, amount, category, person, account,
+    (1, epoch_us(fetched_at), page_id, CASE WHEN kind = 'added' THEN 0 ELSE 1 END, pos) AS o
+  FROM f2l WHERE txn_date >= DATE '2024-01-01'
+  UNION ALL
+  SELECT txn_id, txn_date, description, amount, category, person, account, (0, seq, 0, 0, 0) FROM ledger),
+w AS (SELECT txn_id, arg_max(struct_pack(txn_date, description, amount, category, person, account), o) AS r
+      FROM ch GROUP BY txn_id),
+rm AS (SELECT DISTINCT unnest(removed) AS txn_id FROM pg)
+SELECT txn_id, r.txn_date, r.description, r.amount, r.category, r.person, r.account FROM w
+WHERE txn_id NOT IN (SELECT txn_id FROM rm)
+"""
+
+
 def load_all() -> dict[str, str]:
     """Job name -> DuckDB SQL, for every job that has one."""
     out = {}
