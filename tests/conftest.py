@@ -29,10 +29,14 @@ def sf001():
     return data_dir("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck_sf001(sf001):
+def duck_views(folder):
     con = duckdb.connect()
-    for f in os.listdir(sf001):
+    for f in os.listdir(folder):
         if f.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{sf001}/{f}')")
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{folder}/{f}')")
     return con
+
+
+@pytest.fixture(scope="session")
+def duck_sf001(sf001):
+    return duck_views(sf001)

@@ -8,6 +8,7 @@ import pytest
 import ledgerspark.plans
 from ledgerspark.plans.expected_sql import load_all
 from tests.compare import diff
+from tests.conftest import data_dir, duck_views
 
 SQL = load_all()
 
@@ -21,11 +22,22 @@ def job_for(name):
     raise LookupError(name)
 
 
+_DUCK = {}
+
+
+def _duck(folder):
+    if folder not in _DUCK:
+        _DUCK[folder] = duck_views(folder)
+    return _DUCK[folder]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_job_matches_sql(spark, sf001, duck_sf001, name):
-    df = job_for(name)(spark, sf001)
+def test_job_matches_sql(spark, name, folder):
+    base = data_dir(folder)
+    df = job_for(name)(spark, base)
     got = df.collect()
     cols = df.columns
-    want = duck_sf001.execute(f"SELECT {', '.join(cols)} FROM ({SQL[name]})").fetchall()
+    want = _duck(base).execute(f"SELECT {', '.join(cols)} FROM ({SQL[name]})").fetchall()
     d = diff(got, want)
     assert d is None, d
