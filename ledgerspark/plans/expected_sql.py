@@ -858,6 +858,109 @@ WHERE txn_id NOT IN (SELECT txn_id FROM rm)
 """
 
 
+_ITEMS_CTE = """
+, items AS (
+  SELECT merchant, person, flow_type, monthly_burden,
+    (lt.latest - last_date) <= greatest(45.0, 1.5 * mean_gap) AS is_active
+  FROM cad2, lt)
+"""
+
+RECURRING_TOTALS_SQL = _recurring_cte() + _ITEMS_CTE + """
+, t AS (
+  SELECT person, count(*) FILTER (WHERE is_active) AS active_count,
+    coalesce(sum(round_even(monthly_burden, 2)) FILTER (WHERE is_active AND flow_type = 'Income Inflow'), 0) AS inc,
+    coalesce(sum(round_even(monthly_burden, 2)) FILTER (WHERE is_active AND flow_type = 'Expense (Subscription)'), 0) AS sub,
+    coalesce(sum(round_even(monthly_burden, 2)) FILTER (WHERE is_active AND flow_type = 'Savings Transfer'), 0) AS sav,
+    coalesce(sum(round_even(monthly_burden, 2)) FILTER (WHERE is_active AND flow_type = 'Debt / CC Repayment'), 0) AS debt,
+    coalesce(sum(round_even(monthly_burden, 2)) FILTER (WHERE is_active AND flow_type = 'Other Inflow'), 0) AS oth
+  FROM items GROUP BY person)
+SELECT person, active_count, round_even(inc, 2) AS income, round_even(sub, 2) AS subscriptions,
+  round_even(sav, 2) AS savings, round_even(debt, 2) AS debt, round_even(oth, 2) AS other,
+  round_even(inc, 2) AS monthly_in, round_even(sub + sav, 2) AS monthly_out
+FROM t
+"""
+
+ALERT_SUBSCRIPTIONS_SQL = _recurring_cte() + _ITEMS_CTE + """
+, s AS (SELECT * FROM items WHERE is_active AND flow_type = 'Expense (Subscription)'),
+a AS (SELECT person, sum(monthly_burden) AS burden, count(*) AS count,
+             list(merchant ORDER BY monthly_burden DESC, merchant)[1:2] AS top FROM s GROUP BY person)
+SELECT person, burden, count, burden * 12 AS yearly, top,
+  CASE WHEN burden > 150 THEN 'high' ELSE 'medium' END AS severity
+FROM a WHERE burden > 75
+"""
+
+_SUB_LOAD_CTE = """
+, p AS (SELECT DISTINCT person FROM r),
+ri AS (
+  SELECT r.person, coalesce(sum(abs(r.amount)) FILTER (WHERE r.flow = 'Income'), 0) AS inc
+  FROM r JOIN cm ON r.person = cm.person AND r.month = cm.month AND cm.rank <= 3 GROUP BY r.person),
+nr AS (SELECT person, count(*) AS n FROM cm WHERE rank <= 3 GROUP BY person),
+b AS (SELECT person, sum(monthly_burden) AS burden FROM items
+      WHERE is_active AND flow_type = 'Expense (Subscription)' GROUP BY person),
+sl AS (
+  SELECT p.person, coalesce(b.burden, 0.0) AS burden,
+    CASE WHEN coalesce(ri.inc, 0) > 0 THEN coalesce(b.burden, 0.0) / (CAST(ri.inc AS DOUBLE) / greatest(nr.n, 1)) END
+      AS ratio
+  FROM p LEFT JOIN ri USING (person) LEFT JOIN nr USING (person) LEFT JOIN b USING (person)),
+sl2 AS (SELECT *, CASE WHEN ratio IS NOT NULL THEN least(greatest(100 * (1 - (ratio - 0.05) / 0.20), 0), 100)
+                       ELSE 70.0 END AS score FROM sl)
+"""
+
+HEALTH_SUBSCRIPTION_LOAD_SQL = _recurring_cte() + _ITEMS_CTE + _SUB_LOAD_CTE + """
+SELECT person, burden, ratio, score, """ + _STATUS.format(s="score") + """ AS status FROM sl2
+"""
+
+
+HEALTH_SCORE_SQL = f"""
+WITH s AS (
+  SELECT a.person, round_even(a.score, 0) AS sr, round_even(b.score, 0) AS cc, round_even(c.score, 0) AS ba,
+    round_even(d.score, 0) AS sl, round_even(e.score, 0) AS ss
+  FROM ({HEALTH_SAVINGS_RATE_SQL}) a JOIN ({HEALTH_CASH_CUSHION_SQL}) b USING (person)
+  JOIN ({HEALTH_BUDGET_ADHERENCE_SQL}) c USING (person) JOIN ({HEALTH_SUBSCRIPTION_LOAD_SQL}) d USING (person)
+  JOIN ({HEALTH_SPENDING_STABILITY_SQL}) e USING (person)),
+t AS (SELECT *, CAST(round_even((30 * sr + 20 * cc + 20 * ba + 15 * sl + 15 * ss) / 100, 0) AS INTEGER) AS score,
+             least(sr, cc, ba, sl, ss) AS lo FROM s)
+SELECT person, score,
+  CASE WHEN score >= 90 THEN 'A' WHEN score >= 80 THEN 'B' WHEN score >= 70 THEN 'C' WHEN score >= 60 THEN 'D'
+       ELSE 'F' END AS grade,
+  CASE WHEN score >= 90 THEN 'Excellent' WHEN score >= 80 THEN 'Strong' WHEN score >= 70 THEN 'Fair'
+       WHEN score >= 60 THEN 'Needs Work' ELSE 'At Risk' END AS label,
+  CASE WHEN sr = lo THEN 'savings_rate' WHEN cc = lo THEN 'cash_cushion' WHEN ba = lo THEN 'budget_adherence'
+       WHEN sl = lo THEN 'subscription_load' ELSE 'spending_stability' END AS weakest
+FROM t
+"""
+
+SAVINGS_ADVICE_SQL = f"""
+WITH persons AS (SELECT DISTINCT person FROM ledger WHERE txn_date IS NOT NULL AND person IS NOT NULL),
+u AS (
+  SELECT person, 1 AS o, CAST(NULL AS VARCHAR) AS subject, 'cushion' AS type, severity
+  FROM ({ALERT_CASH_CUSHION_SQL})
+  UNION ALL SELECT person, 2, NULL, 'target_savings', severity FROM ({ALERT_SAVINGS_TARGET_SQL})
+  UNION ALL SELECT person, 3, category, 'budget_breach', severity FROM ({ALERT_BUDGET_SQL})
+  UNION ALL SELECT person, 4, NULL, 'savings_routing', severity FROM ({ALERT_SAVINGS_ROUTING_SQL})
+  UNION ALL SELECT person, 5, category, 'spike', severity FROM ({ALERT_SPENDING_SPIKE_SQL})
+  UNION ALL SELECT person, 6, NULL, 'subscription', severity FROM ({ALERT_SUBSCRIPTIONS_SQL})
+  UNION ALL SELECT person, CASE WHEN kind = 'dining' THEN 7 ELSE 8 END, NULL, kind, severity
+  FROM ({ALERT_CATEGORY_THRESHOLDS_SQL})),
+uf AS (SELECT * FROM u WHERE person IN (SELECT person FROM persons))
+SELECT person, CAST(row_number() OVER (PARTITION BY person ORDER BY o, subject NULLS FIRST) AS INTEGER) AS position,
+  type, severity, subject FROM uf
+UNION ALL
+SELECT person, 1, 'info', 'low', NULL FROM persons WHERE person NOT IN (SELECT person FROM uf)
+"""
+
+TAXONOMY_MIGRATE_SQL = """
+WITH old AS (SELECT DISTINCT trim(category) AS c FROM taxonomy
+             WHERE category IS NOT NULL AND trim(category) <> '' AND trim(category) <> 'Uncategorized'),
+new AS (SELECT DISTINCT CASE WHEN c = 'Dining' THEN 'Eating Out' ELSE c END AS c FROM old),
+rem AS (SELECT c FROM old EXCEPT SELECT c FROM new),
+addn AS (SELECT c FROM new EXCEPT SELECT c FROM old),
+m AS (SELECT rem.c AS old_c, CASE WHEN (SELECT count(*) FROM rem) = 1 AND (SELECT count(*) FROM addn) = 1
+                                  THEN (SELECT min(c) FROM addn) ELSE 'Uncategorized' END AS new_c FROM rem)
+SELECT l.seq, coalesce(m.new_c, l.category) AS category FROM ledger l LEFT JOIN m ON l.category = m.old_c
+"""
+
+
 def load_all() -> dict[str, str]:
     """Job name -> DuckDB SQL, for every job that has one."""
     out = {}
