@@ -14,11 +14,12 @@ def _stages(spark: SparkSession, base_dir: str):
     ledger = common.ledger(spark, base_dir)
     tax = common.taxonomy(spark, base_dir)
     rows = rec.series_rows(ledger)
-    series = rec.recurring_series(rows)
+    daily = rec.daily_series(rows)
+    series = rec.recurring_series(daily)
     flows = rec.recurring_flow_types(series, tax)
-    subs = rec.subscription_filter(rows, flows)
+    subs = rec.subscription_filter(daily, flows)
     cad = rec.recurring_cadence(flows, subs)
-    return ledger, tax, rows, series, flows, subs, cad
+    return ledger, tax, rows, series, flows, subs, cad, daily
 
 
 def recurring_series_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -43,19 +44,19 @@ def recurring_cadence_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def recurring_status_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    ledger, *_, cad = _stages(spark, base_dir)
+    ledger, *_, cad, _ = _stages(spark, base_dir)
     st = rec.recurring_status(cad.crossJoin(rec.latest_date(ledger)), F.col("latest"))
     return st.select("merchant", "person", "is_outflow", "is_active", "next_due", "interval_days")
 
 
 def recurring_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, _, rows, _, _, _, cad = _stages(spark, base_dir)
-    return rec.recurring_history(rows, cad)
+    _, _, rows, _, _, _, cad, daily = _stages(spark, base_dir)
+    return rec.recurring_history(rows, daily, cad)
 
 
 def recurring_charges_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Charges of every recurring item as flat rows, newest first."""
-    _, _, rows, _, _, _, cad = _stages(spark, base_dir)
+    _, _, rows, _, _, _, cad, _ = _stages(spark, base_dir)
     return rec.recurring_charges(rows, cad)
 
 

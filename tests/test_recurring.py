@@ -96,9 +96,9 @@ def _subscription(spark, amounts):
     rows = [dict(txn_id=f"m{i}", txn_date=d0 + dt.timedelta(days=30 * i), description="CITY WATER BILL",
                  amount=a, category="Bills") for i, a in enumerate(amounts)]
     from ledgerspark.sources.ledger import ledger_scan
-    rows_df = rec.series_rows(ledger_scan(ledger_df(spark, rows)))
-    flows = rec.recurring_flow_types(rec.recurring_series(rows_df), taxonomy_merge(taxonomy_df(spark)))
-    return rec.subscription_filter(rows_df, flows).collect()[0]
+    daily = rec.daily_series(rec.series_rows(ledger_scan(ledger_df(spark, rows))))
+    flows = rec.recurring_flow_types(rec.recurring_series(daily), taxonomy_merge(taxonomy_df(spark)))
+    return rec.subscription_filter(daily, flows).collect()[0]
 
 
 def test_modal_amount_ties_to_earliest(spark):
