@@ -30,6 +30,24 @@ DINING_LIMIT = 250
 UNCATEGORIZED_LIMIT = 100
 
 
+def advice_rows(rows: DataFrame) -> DataFrame:
+    """Enriched rows pre-summed per (person, month, flow, category, Zelle
+    mention, sign).
+
+    Alerts and health pillars only need sums of amounts and sums of absolute
+    amounts; inside one group every amount has the same sign, so the
+    absolute value of the group sum equals the sum of absolute values and
+    the result can stand in for the rows. ``description`` keeps only the
+    Zelle mention the routing alert looks for.
+    """
+    zelle = F.coalesce(F.lower(F.col("description")).contains("zelle"), F.lit(False))
+    return (rows.groupBy("person", "month", "flow", "category", zelle.alias("_zelle"),
+                         (F.col("amount") > 0).alias("_positive"))
+            .agg(F.sum("amount").alias("amount"))
+            .withColumn("description", F.when(F.col("_zelle"), F.lit("zelle")))
+            .drop("_zelle", "_positive"))
+
+
 def month_expense_net(rows: DataFrame, by: list[str]) -> DataFrame:
     """abs(signed sum) of Expense rows per ``by`` (refunds net off)."""
     return (rows.where(F.col("flow") == "Expense").groupBy(*by)

@@ -10,11 +10,11 @@ from ledgerspark.plans.recurring import recurring_items
 
 
 def _inputs(spark: SparkSession, base_dir: str):
-    return common.rows(spark, base_dir), common.months(spark, base_dir)
+    return alerts.advice_rows(common.rows(spark, base_dir)), common.months(spark, base_dir)
 
 
 def alert_cash_cushion_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return alerts.alert_cash_cushion(common.rows(spark, base_dir))
+    return alerts.alert_cash_cushion(alerts.advice_rows(common.rows(spark, base_dir)))
 
 
 def alert_savings_target_job(spark: SparkSession, base_dir: str) -> DataFrame:
