@@ -961,6 +961,35 @@ SELECT l.seq, coalesce(m.new_c, l.category) AS category FROM ledger l LEFT JOIN
 """
 
 
+_HISTORY_CTE = """
+, hb AS (SELECT b.* FROM base b JOIN cad2 USING (merchant, person, is_outflow)),
+ch AS (
+  SELECT merchant, person, is_outflow,
+    list(struct_pack(id := txn_id, date := txn_date, amount := amount, category := category)
+         ORDER BY txn_date DESC, seq DESC) AS charges,
+    arg_max(struct_pack(a := account), (txn_date, seq)).a AS card
+  FROM hb GROUP BY ALL),
+dm AS (SELECT merchant, person, is_outflow, dayofmonth(txn_date) AS dom, count(*) AS n, max((txn_date, seq)) AS seen
+       FROM hb GROUP BY ALL),
+dd AS (SELECT merchant, person, is_outflow, CAST(arg_max(dom, (n, seen)) AS INTEGER) AS day_of_month FROM dm GROUP BY ALL)
+"""
+
+RECURRING_HISTORY_SQL = _recurring_cte() + _HISTORY_CTE + """
+SELECT merchant, person, is_outflow, charges, day_of_month, card FROM ch JOIN dd USING (merchant, person, is_outflow)
+"""
+
+RECURRING_ITEMS_SQL = _recurring_cte() + _HISTORY_CTE + f"""
+, st AS (
+  SELECT cad2.*, (lt.latest - last_date) <= greatest(45.0, 1.5 * mean_gap) AS is_active,
+    CASE WHEN mean_gap > 0 THEN last_date + CAST(round_even(mean_gap, 0) AS INTEGER) END AS next_due
+  FROM cad2, lt)
+SELECT merchant, person, flow_type, rows AS count, frequency, amount AS avg_amount, monthly_burden, last_date,
+  next_due, round_even(CAST(mean_gap AS DOUBLE), 1) AS interval_days, is_active,
+  coalesce(is_active AND next_due < DATE '{AS_OF}', false) AS is_overdue, card, day_of_month, charges
+FROM st JOIN ch USING (merchant, person, is_outflow) JOIN dd USING (merchant, person, is_outflow)
+"""
+
+
 def load_all() -> dict[str, str]:
     """Job name -> DuckDB SQL, for every job that has one."""
     out = {}
