@@ -131,12 +131,7 @@ def literal_table(spark: SparkSession, rows: list[tuple], schema: str):
     return spark.range(1).select(F.inline(F.array(*structs)))
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for local filesystem checks."""
-    return path[5:] if path.startswith("file:") else path
-
-
 __all__ = [
     "JOB_DEFAULTS", "RECOMMENDED_CONF", "build_session", "checkpoint_dir",
-    "is_small", "broadcast_if_small", "local_path", "output_dir", "setting",
+    "is_small", "broadcast_if_small", "literal_table", "output_dir", "setting",
 ]

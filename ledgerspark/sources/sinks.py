@@ -6,7 +6,7 @@ job never rewrites the data it reads and a re-run of a stage is explicit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import month_of
@@ -27,7 +27,3 @@ def write_ledger(ledger: DataFrame, path: str) -> DataFrame:
     partition), so month-bounded reports prune whole folders."""
     out = ledger.withColumn("month", F.coalesce(month_of(F.col("txn_date")), F.lit("undated")))
     return write_table(out, path, ["month"]).drop("month")
-
-
-def read_written(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
