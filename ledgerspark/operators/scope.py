@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import (
     as_date, month_first_day, month_of, month_text, next_month_first_day)
+from ledgerspark.session import broadcast_if_small, checkpoint_dir
 
 # Account-name fragments (lower case) that mark a credit card account.
 CARD_NAME_KEYWORDS = [
@@ -35,7 +36,15 @@ def scoped_ledger(ledger: DataFrame, start_month: str | None = None,
 
 
 def observed_months(ledger: DataFrame) -> DataFrame:
-    """Distinct (person, month) pairs of dated rows of known persons."""
+    """Distinct (person, month) pairs of dated rows of known persons.
+
+    Accepts the raw ledger or rows that already carry ``month`` (enriched
+    or pre-aggregated rows), so a job can derive months from the rows it
+    already reads instead of scanning the ledger again.
+    """
+    if "month" in ledger.columns:
+        return ledger.where(F.col("month").isNotNull() & F.col("person").isNotNull()).select(
+            "person", "month").distinct()
     return (ledger.where(F.col("txn_date").isNotNull() & F.col("person").isNotNull())
             .select("person", month_of(F.col("txn_date")).alias("month")).distinct())
 
@@ -76,8 +85,14 @@ def card_accounts(ledger: DataFrame, declared_accounts: DataFrame) -> DataFrame:
 
 
 def with_card_flag(ledger: DataFrame, cards: DataFrame) -> DataFrame:
-    """Add ``is_card``: the row's lower-cased account is a card account."""
-    flagged = cards.select(F.col("account_lower").alias("_card"), F.lit(True).alias("_is_card"))
+    """Add ``is_card``: the row's lower-cased account is a card account.
+
+    The card list (one row per account name) is materialised and broadcast
+    when small, so flagging never shuffles the ledger by account.
+    """
+    checkpoint_dir(ledger.sparkSession)
+    flagged = broadcast_if_small(
+        cards.select(F.col("account_lower").alias("_card"), F.lit(True).alias("_is_card")).checkpoint())
     out = ledger.join(flagged, F.lower(ledger["account"]) == flagged["_card"], "left")
     return out.withColumn("is_card", F.coalesce("_is_card", F.lit(False))).drop("_card", "_is_card")
 

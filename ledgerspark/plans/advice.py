@@ -10,7 +10,8 @@ from ledgerspark.plans.recurring import recurring_items
 
 
 def _inputs(spark: SparkSession, base_dir: str):
-    return alerts.advice_rows(common.rows(spark, base_dir)), common.months(spark, base_dir)
+    rows = alerts.advice_rows(common.rows(spark, base_dir))
+    return rows, common.months(spark, base_dir, rows)
 
 
 def alert_cash_cushion_job(spark: SparkSession, base_dir: str) -> DataFrame:

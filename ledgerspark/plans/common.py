@@ -24,9 +24,11 @@ def rows(spark: SparkSession, base_dir: str, with_merchant: bool = False) -> Dat
     return enrich(ledger(spark, base_dir), taxonomy(spark, base_dir), with_merchant)
 
 
-def months(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ranked complete months per person at the configured as-of day."""
-    return complete_months(ledger(spark, base_dir), setting(spark, "as_of"))
+def months(spark: SparkSession, base_dir: str, rows_df: DataFrame | None = None) -> DataFrame:
+    """Ranked complete months per person at the configured as-of day,
+    derived from ``rows_df`` (enriched rows) when given."""
+    source = rows_df if rows_df is not None else ledger(spark, base_dir)
+    return complete_months(source, setting(spark, "as_of"))
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

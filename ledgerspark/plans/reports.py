@@ -99,15 +99,18 @@ def net_worth_trajectory_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def month_over_month_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.month_over_month(common.rows(spark, base_dir), common.months(spark, base_dir))
+    rows = common.rows(spark, base_dir)
+    return reports.month_over_month(rows, common.months(spark, base_dir, rows))
 
 
 def category_movers_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.category_movers(common.rows(spark, base_dir), common.months(spark, base_dir))
+    rows = common.rows(spark, base_dir)
+    return reports.category_movers(rows, common.months(spark, base_dir, rows))
 
 
 def trailing_series_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.trailing_series(common.rows(spark, base_dir), common.months(spark, base_dir))
+    rows = common.rows(spark, base_dir)
+    return reports.trailing_series(rows, common.months(spark, base_dir, rows))
 
 
 def contribution_progress_job(spark: SparkSession, base_dir: str) -> DataFrame:
