@@ -990,6 +990,33 @@ FROM st JOIN ch USING (merchant, person, is_outflow) JOIN dd USING (merchant, pe
 """
 
 
+_DISMISSED_LIST = """
+coalesce(list_filter(p, lambda x, i: list_position(p, x) = i), [])
+"""
+
+LEDGER_SCAN_SQL = """
+WITH d AS (
+  SELECT *, list_filter(list_transform(string_split(dismissed, ','), lambda x: trim(x)),
+                        lambda x: x <> '' AND x <> 'nan') AS p
+  FROM ledger)
+SELECT seq, txn_id, txn_date, description, amount, category, person, account,
+  """ + _DISMISSED_LIST + """ AS dismissed,
+  coalesce(lower(trim(verified)) IN ('true', '1', '1.0', 'yes'), false) AS verified, confidence
+FROM d
+"""
+
+DISMISS_SUGGESTION_SQL = """
+WITH d AS (
+  SELECT seq, txn_id, list_filter(list_transform(string_split(dismissed, ','), lambda x: trim(x)),
+                                  lambda x: x <> '' AND x <> 'nan') AS p0
+  FROM ledger),
+e AS (SELECT txn_id, list(trim(category) ORDER BY seq) AS added FROM edits
+      WHERE action = 'dismiss' AND category IS NOT NULL AND trim(category) <> '' GROUP BY txn_id),
+j AS (SELECT d.seq, list_concat(coalesce(p0, []), coalesce(e.added, [])) AS p FROM d LEFT JOIN e USING (txn_id))
+SELECT seq, """ + _DISMISSED_LIST + """ AS dismissed FROM j
+"""
+
+
 def load_all() -> dict[str, str]:
     """Job name -> DuckDB SQL, for every job that has one."""
     out = {}
