@@ -9,8 +9,10 @@ connection from its saved cursor: pages are linked by ``cursor`` ->
 ``next_cursor``, and a page is new when it is reachable from the page whose
 cursor is the saved one (every page when the saved cursor is empty). The
 chain positions come from pointer jumping (``chain_positions``), a
-logarithmic number of joins. After each batch the ledger and the cursor
-each connection has reached are written under the batch's folder.
+logarithmic number of joins. Each batch merges only pages that became
+reachable and were not applied before into the previous state snapshot
+(rows keep their merge-order key, so arrival order does not matter);
+removed ids are kept as a set and win over any add.
 """
 
 from __future__ import annotations
@@ -22,8 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerspark.operators.merge import MERGED_COLUMNS, order_key
 from ledgerspark.session import checkpoint_dir
-from ledgerspark.sources.feed import distinct_pages, feed_apply_changes
+from ledgerspark.sources.feed import distinct_pages, feed_to_ledger
 
 
 # 2**64 hops is beyond any chain; the bound only stops a corrupt, cyclic
@@ -90,20 +93,84 @@ def feed_page_stream(spark: SparkSession, pages_dir: str, table_glob: str = "fee
     return reader.parquet(pages_dir)
 
 
+STATE_COLUMNS = [c for c in MERGED_COLUMNS if c != "txn_id"]
+
+
+def _keep_last(rows: DataFrame) -> DataFrame:
+    """One row per txn_id: the one with the greatest ``_ord``, order key kept."""
+    last = rows.groupBy("txn_id").agg(F.max_by(F.struct(*STATE_COLUMNS, "_ord"), "_ord").alias("_r"))
+    return last.select("txn_id", *[F.col(f"_r.{c}").alias(c) for c in STATE_COLUMNS], F.col("_r._ord").alias("_ord"))
+
+
+def initial_state(ledger: DataFrame) -> DataFrame:
+    """The decoded ledger as sync state: last row per id with its order key."""
+    return _keep_last(ledger.select("txn_id", *STATE_COLUMNS, order_key(0, [F.col("seq")]).alias("_ord")))
+
+
+def apply_pages(state: DataFrame, pages: DataFrame, connections: DataFrame,
+                cutover: str | _dt.date | None) -> DataFrame:
+    """Merge the changes of ``pages`` into ``state``; the greatest order key
+    per id wins, so pages can arrive in any batch order."""
+    changes = feed_to_ledger(pages, connections)
+    if cutover:
+        day = _dt.date.fromisoformat(cutover) if isinstance(cutover, str) else cutover
+        changes = changes.where(F.col("txn_date") >= F.lit(day))
+    kind_order = F.when(F.col("kind") == "added", 0).otherwise(1)
+    changes = changes.select(
+        "txn_id", "txn_date", "description", "amount", "category", "person", "account",
+        F.array().cast("array<string>").alias("dismissed"), F.lit(False).alias("verified"),
+        F.lit(None).cast("double").alias("confidence"),
+        order_key(1, [F.unix_micros(F.col("fetched_at").cast("timestamp")), F.col("page_id"),
+                      kind_order * (1 << 40) + F.col("pos")]).alias("_ord"))
+    return _keep_last(state.unionByName(changes))
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
+
+def _latest_state(spark: SparkSession, base: str) -> DataFrame | None:
+    commits = _read_or_none(spark, f"{base}/commits")
+    if commits is None:
+        return None
+    # Batches run one after another; the newest commit names the newest state.
+    tag = commits.orderBy(F.col("batch").desc(), F.col("tag").desc()).select("tag").first()[0]
+    return spark.read.parquet(f"{base}/state/{tag}")
+
+
 def synced_ledger(spark: SparkSession, ledger: DataFrame, state_dir: str, connections: DataFrame,
                   cutover: str | _dt.date | None, person: str | None = None) -> DataFrame:
-    """The ledger after applying every logged page that is new for its
-    connection."""
-    log = spark.read.parquet(f"{state_dir.rstrip('/')}/pages").drop("batch_id")
-    return feed_apply_changes(ledger, new_pages(log, connections, person), connections, cutover)
+    """The ledger after every applied page: the newest state snapshot minus
+    every id any applied page removed (removal wins)."""
+    base = state_dir.rstrip("/")
+    state = _latest_state(spark, base)
+    if state is None:
+        state = initial_state(ledger)
+    removed = _read_or_none(spark, f"{base}/removed")
+    out = state.drop("_ord")
+    if removed is not None:
+        out = out.join(removed.select("txn_id").distinct(), "txn_id", "left_anti")
+    return out
 
 
 def start_feed_sync(spark: SparkSession, pages_dir: str, state_dir: str, ledger: DataFrame,
                     connections: DataFrame, cutover: str | _dt.date | None, person: str | None = None,
                     max_files_per_trigger: int | None = None, available_now: bool = True,
                     table_glob: str = "feed_pages.parquet") -> StreamingQuery:
-    """Start the sync stream: log pages, then write the synced ledger and
-    the cursor each connection reached under ``state_dir``."""
+    """Start the sync stream.
+
+    Per micro-batch: log the batch's pages; find the pages that are now
+    reachable from each connection's saved cursor and not applied yet;
+    merge only their changes into the previous state snapshot; record their
+    removed ids, their page ids and the cursor each connection reached; and
+    commit. A replayed batch merges the same pages into the same snapshot,
+    which changes nothing.
+    """
     base = state_dir.rstrip("/")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
@@ -112,10 +179,23 @@ def start_feed_sync(spark: SparkSession, pages_dir: str, state_dir: str, ledger:
         tag = f"batch_id={batch_id}_{uuid.uuid4().hex[:8]}"
         distinct_pages(batch).write.mode("errorifexists").parquet(f"{base}/pages/{tag}")
         log = spark.read.parquet(f"{base}/pages").drop("batch_id")
-        applied = new_pages(log, connections, person)
-        feed_apply_changes(ledger, applied, connections, cutover).write.mode("errorifexists").parquet(
-            f"{base}/ledger/{tag}")
-        reached_cursors(applied, connections).write.mode("errorifexists").parquet(f"{base}/cursors/{tag}")
+        reachable = new_pages(log, connections, person)
+        applied = _read_or_none(spark, f"{base}/applied")
+        todo = reachable if applied is None else reachable.join(applied.select("page_id"), "page_id", "left_anti")
+        todo = todo.checkpoint()
+        if todo.isEmpty():
+            return
+        state = _latest_state(spark, base)
+        if state is None:
+            state = initial_state(ledger)
+        apply_pages(state, todo, connections, cutover).write.mode("errorifexists").parquet(
+            f"{base}/state/{tag}")
+        todo.select(F.explode("removed").alias("txn_id")).write.mode("errorifexists").parquet(
+            f"{base}/removed/{tag}")
+        todo.select("page_id").write.mode("errorifexists").parquet(f"{base}/applied/{tag}")
+        reached_cursors(reachable, connections).write.mode("errorifexists").parquet(f"{base}/cursors/{tag}")
+        spark.range(1).select(F.lit(batch_id).alias("batch"), F.lit(tag).alias("tag")).write.mode(
+            "errorifexists").parquet(f"{base}/commits/{tag}")
 
     writer = feed_page_stream(spark, pages_dir, table_glob, max_files_per_trigger).writeStream.foreachBatch(
         apply_batch).option("checkpointLocation", f"{base}/checkpoint")
