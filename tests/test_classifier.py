@@ -23,7 +23,7 @@ def _terms(text):
     return toks + [f"{a} {b}" for a, b in zip(toks, toks[1:])]
 
 
-def _reference_model():
+def _python_model():
     train = [(i + 1, d, c) for i, (d, c) in enumerate(ROWS) if d is not None and c not in (None, "Uncategorized")]
     n = len(train)
     tf = {seq: Counter(_terms(d)) for seq, d, _ in train}
@@ -64,7 +64,7 @@ def ledger(spark):
 
 
 def test_features_match(spark, ledger):
-    weights, _, _, train = _reference_model()
+    weights, _, _, train = _python_model()
     got = {(r["seq"], r["term"]): r["weight"] for r in nb.tfidf_features(ledger)[0].collect()}
     want = {(seq, t): v for seq, d, _ in train for t, v in weights(d).items()}
     assert got.keys() == want.keys()
@@ -72,7 +72,7 @@ def test_features_match(spark, ledger):
 
 
 def test_predictions_match(spark, ledger):
-    _, probs, classes, _ = _reference_model()
+    _, probs, classes, _ = _python_model()
     model = nb.classifier_train(ledger)
     got = {r["seq"]: (r["category"], r["confidence"]) for r in nb.classifier_predict(ledger, model).collect()}
     for i, (d, _) in enumerate(ROWS, start=1):
@@ -83,7 +83,7 @@ def test_predictions_match(spark, ledger):
 
 
 def test_next_best_skips_dismissed(spark, ledger):
-    _, probs, classes, _ = _reference_model()
+    _, probs, classes, _ = _python_model()
     model = nb.classifier_train(ledger)
     got = {r["seq"]: (r["suggestion"], r["confidence"]) for r in nb.next_best_category(ledger, model).collect()}
     assert set(got) == {11, 12, 13, 15}
