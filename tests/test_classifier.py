@@ -9,6 +9,7 @@ import pytest
 from ledgerspark.operators import classifier as nb
 from tests.helpers import ledger_df
 
+# Made-up statement descriptions and labels for the test.
 ROWS = [
     ("GREEN VALLEY MARKET 12", "Groceries"), ("green valley market", "Groceries"), ("VALLEY MARKET", "Groceries"),
     ("CITY CINEMA", "Entertainment"), ("CITY CINEMA TICKETS", "Entertainment"), ("ACME PAYROLL", "Salary"),
