@@ -20,24 +20,29 @@ def trained_model(spark: SparkSession, ledger: DataFrame) -> nb.NaiveBayesModel:
 
 
 def tfidf_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """TF-IDF weights of the labelled training descriptions."""
     return nb.tfidf_features(common.table(spark, base_dir, "ledger"))[0]
 
 
 def classifier_train_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Naive Bayes model trained on the ledger, as one (category, term) table."""
     return nb.model_table(nb.classifier_train(common.table(spark, base_dir, "ledger")))
 
 
 def classifier_predict_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Most probable category and its probability for every ledger row."""
     ledger = common.table(spark, base_dir, "ledger")
     return nb.classifier_predict(ledger, trained_model(spark, ledger))
 
 
 def next_best_category_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Best non-dismissed suggestion for every Uncategorized row."""
     ledger = common.table(spark, base_dir, "ledger")
     return nb.next_best_category(ledger, trained_model(spark, ledger)).select("seq", "suggestion", "confidence")
 
 
 def review_queue_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each person's 50 most confident suggestions for review."""
     ledger = common.table(spark, base_dir, "ledger")
     return nb.review_queue(nb.next_best_category(ledger, trained_model(spark, ledger)))
 

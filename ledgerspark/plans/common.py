@@ -12,10 +12,12 @@ from ledgerspark.sources.tables import read_table
 
 
 def ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored ledger, decoded."""
     return read_ledger(spark, base_dir)
 
 
 def taxonomy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The effective taxonomy (saved rows and defaults)."""
     return taxonomy_merge(read_table(spark, base_dir, "taxonomy"))
 
 
@@ -32,4 +34,5 @@ def months(spark: SparkSession, base_dir: str, rows_df: DataFrame | None = None)
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Table ``name`` under ``base_dir``."""
     return read_table(spark, base_dir, name)

@@ -15,11 +15,13 @@ LEDGER_OUT = ["txn_id", "txn_date", "description", "amount", "category", "person
 
 
 def cutover_setting(spark: SparkSession) -> str | None:
+    """The configured feed cutover day, or None for no cutover."""
     value = setting(spark, "cutover")
     return None if value.lower() in ("", "none") else value
 
 
 def feed_to_ledger_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ledger-shaped rows for every added or modified feed transaction."""
     out = feed.feed_to_ledger(common.table(spark, base_dir, "feed_pages"),
                               common.table(spark, base_dir, "feed_connections"))
     return out.select("page_id", "kind", "pos", "txn_id", "txn_date", "description", "amount", "person", "account",
@@ -27,11 +29,13 @@ def feed_to_ledger_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feed_sync_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Added, modified and removed counts per bank connection."""
     return feed.feed_sync_summary(common.table(spark, base_dir, "feed_pages"),
                                   common.table(spark, base_dir, "feed_connections"))
 
 
 def feed_apply_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ledger after applying all feed pages (cutover, upsert, removals)."""
     out = feed.feed_apply_changes(common.ledger(spark, base_dir), common.table(spark, base_dir, "feed_pages"),
                                   common.table(spark, base_dir, "feed_connections"), cutover_setting(spark))
     return out.select(*LEDGER_OUT)

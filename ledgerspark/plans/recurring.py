@@ -30,26 +30,31 @@ def recurring_series_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def recurring_flow_types_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flow type of every candidate recurring series."""
     return _stages(spark, base_dir)[4].select("merchant", "person", "is_outflow", "flow_type")
 
 
 def subscription_filter_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Modal amount and subscription decision of subscription-expense series."""
     return _stages(spark, base_dir)[5].select("merchant", "person", "mode_amount", "mode_count",
                                               "is_subscription")
 
 
 def recurring_cadence_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Frequency, representative amount and monthly burden of kept series."""
     return _stages(spark, base_dir)[6].select("merchant", "person", "is_outflow", "frequency", "amount",
                                               "monthly_burden")
 
 
 def recurring_status_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active flag, next due date and interval of every recurring item."""
     ledger, *_, cad, _ = _stages(spark, base_dir)
     st = rec.recurring_status(cad.crossJoin(rec.latest_date(ledger)), F.col("latest"))
     return st.select("merchant", "person", "is_outflow", "is_active", "next_due", "interval_days")
 
 
 def recurring_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Charges, usual billing day and latest account of every recurring item."""
     _, _, rows, _, _, _, cad, daily = _stages(spark, base_dir)
     return rec.recurring_history(rows, daily, cad)
 
@@ -75,4 +80,5 @@ def recurring_items_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def recurring_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active recurring burden per person by flow, with monthly in and out."""
     return rec.recurring_totals(recurring_items(spark, base_dir, with_history=False))

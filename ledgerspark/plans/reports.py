@@ -75,67 +75,82 @@ def cashflow_kpis_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def category_breakdown_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Totals per category within income, expense and savings, with shares."""
     return reports.category_breakdown(common.rows(spark, base_dir))
 
 
 def account_breakdown_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expense totals per account with whole-percent shares."""
     return reports.account_breakdown(common.rows(spark, base_dir))
 
 
 def top_merchants_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top five spending merchants and income sources per person."""
     return reports.top_merchants(common.rows(spark, base_dir, with_merchant=True))
 
 
 def top_merchants_by_category_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top five merchants per person, flow and category."""
     return reports.top_merchants_by_category(common.rows(spark, base_dir, with_merchant=True))
 
 
 def budget_tracking_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest month's spending per category against budget caps."""
     return reports.budget_tracking(common.rows(spark, base_dir), read_table(spark, base_dir, "caps"))
 
 
 def net_worth_trajectory_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running sum of monthly income minus expenses per person."""
     return reports.net_worth_trajectory(reports.monthly_cashflow(common.rows(spark, base_dir)))
 
 
 def month_over_month_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Last two complete months compared on spending, income, net and savings rate."""
     rows = common.rows(spark, base_dir)
     return reports.month_over_month(rows, common.months(spark, base_dir, rows))
 
 
 def category_movers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five expense categories that changed most between the last two complete months."""
     rows = common.rows(spark, base_dir)
     return reports.category_movers(rows, common.months(spark, base_dir, rows))
 
 
 def trailing_series_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expense and income totals of the last six complete months."""
     rows = common.rows(spark, base_dir)
     return reports.trailing_series(rows, common.months(spark, base_dir, rows))
 
 
 def contribution_progress_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Roth IRA and HSA contributions against yearly caps."""
     return reports.contribution_progress(common.ledger(spark, base_dir), read_table(spark, base_dir, "caps"),
                                          setting(spark, "as_of"))
 
 
 def opportunity_cost_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What discretionary spending would be worth at ten percent a year."""
     return reports.opportunity_cost(common.ledger(spark, base_dir), setting(spark, "as_of"))
 
 
 def account_coverage_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row counts and date coverage per person and account, with totals."""
     return reports.account_coverage(read_table(spark, base_dir, "ledger"))
 
 
 def categorized_search_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Newest categorised rows matching the configured search text."""
     return search.categorized_search(read_table(spark, base_dir, "ledger"), setting(spark, "search"))
 
 
 def keyword_search_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Newest rows whose description holds the configured keyword."""
     return search.keyword_search(read_table(spark, base_dir, "ledger"), setting(spark, "keyword"),
                                  int(setting(spark, "limit")))
 
 
 def keyword_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keyword matches split by sign and by category, per person."""
     return search.keyword_summary(read_table(spark, base_dir, "ledger"), setting(spark, "keyword"))
 
 

@@ -11,11 +11,13 @@ from ledgerspark.sources.sinks import write_ledger
 
 
 def rules_exact_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Category from exact merchant-key rules for every row."""
     return rules.rules_exact(common.table(spark, base_dir, "ledger"),
                              rules.rules_or_seeds(common.table(spark, base_dir, "merchant_rules")))
 
 
 def rules_substring_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First substring merchant rule of Uncategorized rows without an exact rule."""
     return rules.rules_substring(common.table(spark, base_dir, "ledger"),
                                  rules.rules_or_seeds(common.table(spark, base_dir, "merchant_rules")))
 
@@ -27,6 +29,7 @@ def rules_keyword_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def inflow_correction_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Categories after correcting unverified non-card inflows."""
     return rules.inflow_correction(common.ledger(spark, base_dir),
                                    common.table(spark, base_dir, "declared_accounts"))
 
@@ -42,26 +45,31 @@ def auto_categorize_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def smart_rules_apply_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Categories after the conditional keyword rules."""
     out = rules.smart_rules_apply(common.table(spark, base_dir, "ledger"),
                                   common.table(spark, base_dir, "smart_rules"))
     return out.select("seq", "category")
 
 
 def smart_rule_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows matched and category changes caused per conditional rule."""
     return rules.smart_rule_counts(common.table(spark, base_dir, "ledger"),
                                    common.table(spark, base_dir, "smart_rules"))
 
 
 def history_backfill_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Uncategorized rows filled from labelled history by merchant."""
     return rules.history_backfill(common.table(spark, base_dir, "ledger"), common.table(spark, base_dir, "history"))
 
 
 def assign_merchants_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Categories after applying merchant assignments to all rows."""
     return rules.assign_merchants(common.table(spark, base_dir, "ledger"),
                                   common.table(spark, base_dir, "merchant_rules"))
 
 
 def uncategorized_groups_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Signed total and count of Uncategorized rows per merchant key."""
     return rules.uncategorized_groups(common.table(spark, base_dir, "ledger"))
 
 

@@ -86,6 +86,7 @@ def reached_cursors(applied: DataFrame, connections: DataFrame) -> DataFrame:
 
 def feed_page_stream(spark: SparkSession, pages_dir: str, table_glob: str = "feed_pages.parquet",
                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming DataFrame of feed-page rows landing under ``pages_dir``."""
     schema = spark.read.parquet(f"{pages_dir.rstrip('/')}/{table_glob}").schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", table_glob)
     if max_files_per_trigger:
