@@ -1017,6 +1017,30 @@ SELECT seq, """ + _DISMISSED_LIST + """ AS dismissed FROM j
 """
 
 
+_SCAN_CTE = r"""
+sc AS (
+  SELECT file_id, path, regexp_extract(path, '^users/([^/]+)/raw/([^/]+)/([^/]+)$', 1) AS person,
+    regexp_extract(path, '^users/([^/]+)/raw/([^/]+)/([^/]+)$', 2) AS folder,
+    regexp_extract(path, '^users/([^/]+)/raw/([^/]+)/([^/]+)$', 3) AS name
+  FROM statement_files WHERE regexp_matches(path, '^users/([^/]+)/raw/([^/]+)/([^/]+)$')),
+el AS (
+  SELECT *, regexp_replace(regexp_replace(name, '\.[^.]*$', ''), '[_-]', ' ', 'g') AS stem FROM sc
+  WHERE folder IN ('banking', 'bank', 'credit_cards', 'credit_card') AND lower(name) LIKE '%.csv')
+"""
+
+STATEMENT_SCAN_SQL = "WITH " + _SCAN_CTE + r"""
+SELECT file_id, person, folder,
+  array_to_string(list_transform(regexp_extract_all(stem, '(\p{L}+|[^\p{L}]+)'),
+    lambda r: CASE WHEN regexp_matches(r, '^\p{L}') THEN upper(r[1]) || lower(r[2:]) ELSE r END), '') AS account,
+  folder IN ('credit_cards', 'credit_card') AS is_card
+FROM el
+"""
+
+INGEST_GUARD_SQL = "WITH " + _SCAN_CTE + """
+SELECT file_id, person FROM el WHERE person IN (SELECT person FROM feed_connections)
+"""
+
+
 def load_all() -> dict[str, str]:
     """Job name -> DuckDB SQL, for every job that has one."""
     out = {}
