@@ -1041,6 +1041,58 @@ SELECT file_id, person FROM el WHERE person IN (SELECT person FROM feed_connecti
 """
 
 
+def _hits(col: str) -> str:
+    return " + ".join(f"CAST(contains(lower({col}), '{w}') AS INTEGER)"
+                      for w in ["date", "amount", "description", "debit", "credit", "note"])
+
+
+STATEMENT_LAYOUTS_SQL = "WITH " + _SCAN_CTE + f""",
+ln AS (
+  SELECT f.file_id, string_split(regexp_replace(f.content, '^' || chr(65279), ''), chr(10)) AS lines
+  FROM statement_files f JOIN el USING (file_id)),
+hd AS (
+  SELECT file_id, lines,
+    coalesce(list_position(list_transform(lines[1:30], lambda l: ({_hits('l')}) >= 2), true) - 1, 0) AS header_line
+  FROM ln),
+hx AS (
+  SELECT file_id, header_line,
+    regexp_replace(regexp_replace(lines[header_line + 1], chr(13) || '$', ''), '[\\s,]+$', '') AS h
+  FROM hd),
+fx AS (
+  SELECT file_id, header_line,
+    list_transform(regexp_extract_all(h, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+      lambda f: lower(trim(CASE WHEN length(f) >= 2 AND f[1] = '"' AND f[-1] = '"'
+                                THEN replace(f[2:-2], '""', '"') ELSE f END))) AS found
+  FROM hx),
+p1 AS (
+  SELECT *, list_position(found, 'date') - 1 AS d1, list_position(found, 'description') - 1 AS s1,
+    list_position(found, 'amount') - 1 AS a1, list_position(found, 'debit') - 1 AS debit_col,
+    list_position(found, 'credit') - 1 AS credit_col
+  FROM fx),
+p2 AS (
+  SELECT *, coalesce(d1, list_filter(range(len(found)), lambda i: found[i + 1] IN
+      ('trans date', 'transaction date', 'posting date', 'datetime', 'trans. date')
+      AND NOT list_contains(list_filter([d1, s1, a1, debit_col, credit_col], lambda x: x IS NOT NULL), i))[1])
+    AS date_col
+  FROM p1),
+p3 AS (
+  SELECT *, coalesce(s1, list_filter(range(len(found)), lambda i: found[i + 1] IN
+      ('payee', 'note', 'name', 'merchant', 'details')
+      AND NOT list_contains(list_filter([date_col, s1, a1, debit_col, credit_col], lambda x: x IS NOT NULL), i))[1])
+    AS description_col
+  FROM p2),
+p4 AS (
+  SELECT *, coalesce(a1, list_filter(range(len(found)), lambda i: found[i + 1] IN ('amount (total)')
+      AND NOT list_contains(list_filter([date_col, description_col, a1, debit_col, credit_col],
+                                        lambda x: x IS NOT NULL), i))[1]) AS amount_col
+  FROM p3)
+SELECT file_id, CAST(header_line AS INTEGER) AS header_line, CAST(date_col AS INTEGER) AS date_col,
+  CAST(description_col AS INTEGER) AS description_col, CAST(amount_col AS INTEGER) AS amount_col,
+  CAST(debit_col AS INTEGER) AS debit_col, CAST(credit_col AS INTEGER) AS credit_col
+FROM p4
+"""
+
+
 def load_all() -> dict[str, str]:
     """Job name -> DuckDB SQL, for every job that has one."""
     out = {}
