@@ -1093,6 +1093,13 @@ FROM p4
 """
 
 
+STATEMENT_REJECTS_SQL = STATEMENT_LAYOUTS_SQL[:STATEMENT_LAYOUTS_SQL.rindex("SELECT file_id, CAST(header_line")] + """
+SELECT p4.file_id, el.path, p4.found FROM p4 JOIN el USING (file_id)
+WHERE date_col IS NULL OR description_col IS NULL
+   OR (amount_col IS NULL AND (debit_col IS NULL OR credit_col IS NULL))
+"""
+
+
 def load_all() -> dict[str, str]:
     """Job name -> DuckDB SQL, for every job that has one."""
     out = {}
