@@ -1100,6 +1100,61 @@ WHERE date_col IS NULL OR description_col IS NULL
 """
 
 
+def _money(expr: str) -> str:
+    t = f"trim(replace(replace({expr}, '$', ''), ',', ''))"
+    return (f"CASE WHEN regexp_full_match({t}, '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?') "
+            f"THEN CAST({t} AS DECIMAL(38,10)) END")
+
+
+def _statement_date(expr: str) -> str:
+    t = f"trim({expr})"
+    return f"""coalesce(
+      CASE WHEN regexp_matches({t}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}')
+           THEN CAST(try_strptime(substr({t}, 1, 10), '%Y-%m-%d') AS DATE) END,
+      CASE WHEN regexp_matches({t}, '^\\d{{1,2}}/\\d{{1,2}}/\\d{{4}}(\\D|$)')
+           THEN CAST(try_strptime(regexp_extract({t}, '^(\\d{{1,2}}/\\d{{1,2}}/\\d{{4}})', 1), '%m/%d/%Y') AS DATE) END,
+      CASE WHEN regexp_matches({t}, '^\\d{{1,2}}/\\d{{1,2}}/\\d{{2}}(\\D|$)')
+           THEN CAST(try_strptime(regexp_extract({t}, '^(\\d{{1,2}}/\\d{{1,2}}/\\d{{2}})', 1), '%m/%d/%y') AS DATE) END)"""
+
+
+STATEMENT_ROWS_SQL = STATEMENT_LAYOUTS_SQL[:STATEMENT_LAYOUTS_SQL.rindex("SELECT file_id, CAST(header_line")] + f""",
+ok AS (
+  SELECT p4.*, el.path, el.person,
+    array_to_string(list_transform(regexp_extract_all(el.stem, '(\\p{{L}}+|[^\\p{{L}}]+)'),
+      lambda r: CASE WHEN regexp_matches(r, '^\\p{{L}}') THEN upper(r[1]) || lower(r[2:]) ELSE r END), '') AS account
+  FROM p4 JOIN el USING (file_id)
+  WHERE date_col IS NOT NULL AND description_col IS NOT NULL
+    AND (amount_col IS NOT NULL OR (debit_col IS NOT NULL AND credit_col IS NOT NULL))),
+lines AS (
+  SELECT ok.*, unnest(ln.lines) AS raw, generate_subscripts(ln.lines, 1) - 1 AS line
+  FROM ok JOIN ln USING (file_id)),
+cl AS (
+  SELECT *, regexp_replace(regexp_replace(raw, chr(13) || '$', ''), '[\\s,]+$', '') AS text FROM lines
+  WHERE line > header_line),
+fl AS (
+  SELECT *, list_transform(regexp_extract_all(text, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+      lambda f: CASE WHEN length(f) >= 2 AND f[1] = '"' AND f[-1] = '"' THEN replace(f[2:-2], '""', '"')
+                     ELSE f END) AS f
+  FROM cl WHERE text <> ''),
+vals AS (
+  SELECT *, f[date_col + 1] AS dtext, nullif(f[description_col + 1], '') AS description,
+    CASE WHEN amount_col IS NOT NULL THEN {_money('f[amount_col + 1]')}
+         ELSE coalesce({_money('f[credit_col + 1]')}, 0) - coalesce({_money('f[debit_col + 1]')}, 0) END AS a0,
+    contains(lower(path), 'credit_cards') AS neg
+  FROM fl),
+sg AS (
+  SELECT *, CASE WHEN neg THEN -a0 ELSE a0 END AS amt, {_statement_date('dtext')} AS txn_date
+  FROM vals WHERE dtext IS NOT NULL AND trim(dtext) <> '' AND a0 IS NOT NULL),
+hs AS (
+  SELECT *, md5(coalesce(strftime(txn_date, '%Y-%m-%d'), 'NaN') || '_' || coalesce(description, 'nan') || '_' ||
+                CASE WHEN neg AND amt = 0 THEN '-0.0' ELSE CAST(CAST(amt AS DOUBLE) AS VARCHAR) END) AS txn_id
+  FROM sg)
+SELECT file_id, CAST(line AS INTEGER) AS line, txn_id, txn_date, description, CAST(amt AS DECIMAL(18,2)) AS amount,
+  person, account
+FROM hs QUALIFY row_number() OVER (PARTITION BY file_id, txn_id ORDER BY line) = 1
+"""
+
+
 def load_all() -> dict[str, str]:
     """Job name -> DuckDB SQL, for every job that has one."""
     out = {}
