@@ -1155,6 +1155,52 @@ FROM hs QUALIFY row_number() OVER (PARTITION BY file_id, txn_id ORDER BY line) =
 """
 
 
+_ROWS_BODY = STATEMENT_ROWS_SQL[:STATEMENT_ROWS_SQL.rindex("SELECT file_id, CAST(line AS INTEGER)")]
+
+STATEMENT_UPLOAD_INGEST_SQL = _ROWS_BODY + f""",
+new0 AS (
+  SELECT * FROM hs QUALIFY row_number() OVER (PARTITION BY file_id, txn_id ORDER BY line) = 1),
+eff AS (
+  SELECT merchant, arg_max({{'v': category}}, rule_order).v AS rc
+  FROM merchant_rules WHERE merchant IS NOT NULL GROUP BY merchant),
+new1 AS (
+  SELECT n.txn_id, n.txn_date, n.description,
+    CAST(CASE WHEN regexp_extract(n.path, '^users/([^/]+)/raw/([^/]+)/', 2) IN ('credit_cards', 'credit_card')
+              THEN -abs(n.amt) ELSE n.amt END AS DECIMAL(18,2)) AS amount,
+    CASE WHEN eff.rc IS NULL OR trim(eff.rc) = '' THEN 'Uncategorized' ELSE eff.rc END AS category,
+    n.person, n.account, false AS verified, (1, n.file_id, n.line) AS o
+  FROM new0 n LEFT JOIN eff ON eff.merchant = {_merchant_sql('n.description')}
+  WHERE n.person NOT IN (SELECT person FROM feed_connections)),
+allr AS (
+  SELECT txn_id, txn_date, description, amount, category, person, account,
+    {_VERIFIED} AS verified, (0, seq, 0) AS o FROM ledger
+  UNION ALL SELECT * FROM new1),
+m AS (
+  SELECT txn_id, arg_max(struct_pack(txn_date, description, amount, category, person, account, verified), o) AS r
+  FROM allr GROUP BY txn_id),
+mm AS (SELECT txn_id, r.* FROM m),
+sr AS (
+  SELECT *, trim(keyword) AS kw FROM smart_rules
+  WHERE keyword IS NOT NULL AND trim(keyword) <> '' AND category IS NOT NULL AND trim(category) <> ''),
+p AS (
+  SELECT mm.txn_id, sr.rule_order, sr.category AS rc
+  FROM mm JOIN sr ON mm.description IS NOT NULL AND contains(lower(mm.description), lower(sr.kw))
+  WHERE (CASE WHEN sr.amount_op = 'positive' THEN mm.amount > 0
+              WHEN sr.amount_op = 'negative' THEN mm.amount < 0
+              WHEN sr.amount_op = 'gte' THEN abs(mm.amount) >= coalesce(sr.amount_value, 0)
+              WHEN sr.amount_op = 'lte' THEN abs(mm.amount) <= coalesce(sr.amount_value, 0)
+              ELSE true END)
+    AND (sr.date_start IS NULL AND sr.date_end IS NULL OR (mm.txn_date IS NOT NULL
+         AND (sr.date_start IS NULL OR mm.txn_date >= sr.date_start)
+         AND (sr.date_end IS NULL OR mm.txn_date <= sr.date_end)))
+    AND (sr.person IS NULL OR sr.person = '' OR sr.person = 'All Users' OR mm.person = sr.person)),
+w AS (SELECT txn_id, arg_max(rc, rule_order) AS rc FROM p GROUP BY txn_id)
+SELECT mm.txn_id, mm.txn_date, mm.description, mm.amount, coalesce(w.rc, mm.category) AS category, mm.person,
+  mm.account, mm.verified
+FROM mm LEFT JOIN w USING (txn_id)
+"""
+
+
 def load_all() -> dict[str, str]:
     """Job name -> DuckDB SQL, for every job that has one."""
     out = {}
