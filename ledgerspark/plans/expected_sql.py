@@ -1201,6 +1201,14 @@ FROM mm LEFT JOIN w USING (txn_id)
 """
 
 
+STATEMENT_STREAM_INGEST_SQL = (
+    STATEMENT_UPLOAD_INGEST_SQL
+    .replace("new0 AS (\n  SELECT * FROM hs QUALIFY",
+             "new0 AS (\n  SELECT hs.*, sf.received_at FROM hs JOIN statement_files sf USING (file_id) QUALIFY")
+    .replace("(1, n.file_id, n.line) AS o", "(1, epoch_us(n.received_at), n.file_id, n.line) AS o")
+    .replace("(0, seq, 0) AS o FROM ledger", "(0, seq, 0, 0) AS o FROM ledger"))
+
+
 def load_all() -> dict[str, str]:
     """Job name -> DuckDB SQL, for every job that has one."""
     out = {}
