@@ -1209,6 +1209,23 @@ STATEMENT_STREAM_INGEST_SQL = (
     .replace("(0, seq, 0) AS o FROM ledger", "(0, seq, 0, 0) AS o FROM ledger"))
 
 
+_PG_DEF = "pg AS (SELECT * FROM feed_pages QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY fetched_at) = 1),"
+
+FEED_STREAM_SYNC_SQL = FEED_APPLY_CHANGES_SQL.replace("WITH ", "WITH RECURSIVE ", 1).replace(_PG_DEF, """
+pg0 AS (SELECT * FROM feed_pages QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY fetched_at) = 1),
+conn AS (SELECT item_id, cursor AS saved FROM feed_connections),
+walk(page_id, item_id, next_cursor) AS (
+  SELECT p.page_id, p.item_id, p.next_cursor FROM pg0 p JOIN conn c ON p.item_id = c.item_id
+  WHERE c.saved <> '' AND p.cursor = c.saved
+  UNION
+  SELECT p.page_id, p.item_id, p.next_cursor FROM walk w JOIN pg0 p ON p.item_id = w.item_id
+  AND p.cursor = w.next_cursor),
+newp AS (
+  SELECT page_id FROM walk
+  UNION SELECT p.page_id FROM pg0 p JOIN conn c ON p.item_id = c.item_id WHERE c.saved = ''),
+pg AS (SELECT * FROM pg0 WHERE page_id IN (SELECT page_id FROM newp)),""")
+
+
 def load_all() -> dict[str, str]:
     """Job name -> DuckDB SQL, for every job that has one."""
     out = {}
