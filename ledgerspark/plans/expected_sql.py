@@ -1226,6 +1226,21 @@ newp AS (
 pg AS (SELECT * FROM pg0 WHERE page_id IN (SELECT page_id FROM newp)),""")
 
 
+LEDGER_EXPORT_SQL = """
+WITH d AS (
+  SELECT *, list_filter(list_transform(string_split(dismissed, ','), lambda x: trim(x)),
+                        lambda x: x <> '' AND x <> 'nan') AS p
+  FROM ledger)
+SELECT CAST(seq AS VARCHAR) AS seq, coalesce(txn_id, '') AS txn_id, coalesce(strftime(txn_date, '%Y-%m-%d'), '') AS date,
+  coalesce(description, '') AS description, coalesce(CAST(amount AS VARCHAR), '') AS amount,
+  coalesce(category, '') AS category, coalesce(person, '') AS person, coalesce(account, '') AS account,
+  array_to_string(""" + _DISMISSED_LIST + """, ',') AS dismissed,
+  CASE WHEN coalesce(lower(trim(verified)) IN ('true', '1', '1.0', 'yes'), false) THEN 'true' ELSE 'false' END
+    AS verified
+FROM d
+"""
+
+
 def load_all() -> dict[str, str]:
     """Job name -> DuckDB SQL, for every job that has one."""
     out = {}
