@@ -31,8 +31,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     doc_id (null last), then text, then position."""
     lines = materialise(occurrences(docs), "line-digests")
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "line_no")
-    first = (lines.groupBy("digest_1", "digest_2")
-             .agg(F.min(rank).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    # Written apart from the lines, so that the join can split a line that very many documents share.
+    first = materialise(lines.groupBy("digest_1", "digest_2").agg(F.min(rank).alias("first"), F.count("*").alias("n"))
+                        .where("n > 1").drop("n"), "line-first")
     later = lines.join(first, ["digest_1", "digest_2"]).where(~rank.eqNullSafe(F.col("first")))
     return later.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("line_no")).alias("lines"))
 
