@@ -47,14 +47,17 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     documents, with the largest share of a stretch that matches in place."""
     items = materialise(benchmark.select("item_id", tokens("text").alias("words")).where(F.size("words") >= SPAN)
                         .dropDuplicates(["words"]), "benchmark-words")
+    # A seed that repeats inside an item or a document counts where it first
+    # occurs, so that runs of one word do not multiply the hits.
     seeds = (items.select("item_id", F.explode(_seed_hashes(1)).alias("s"))
-             .select("item_id", F.col("s.at").alias("item_at"), "s.seed"))
+             .groupBy("item_id", "s.seed").agg(F.min("s.at").alias("item_at")))
     probes = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), tokens("text").alias("words"))
               .select("doc_id", "text_hash", F.explode(_seed_hashes(STRIDE)).alias("s"))
               .select("doc_id", "text_hash", "s.at", "s.seed"))
     hits = materialise(probes.join(broadcast_if_small(seeds, BROADCAST_SEEDS), "seed")
-                       .select(F.col("doc_id").alias("of_doc"), F.col("text_hash").alias("of_text"), "item_id",
-                               (F.col("at") - F.col("item_at")).alias("shift")).distinct(), "benchmark-hits")
+                       .groupBy(F.col("doc_id").alias("of_doc"), F.col("text_hash").alias("of_text"), "item_id", "seed")
+                       .agg(F.min(F.col("at") - F.col("item_at")).alias("shift")).drop("seed").distinct(),
+                       "benchmark-hits")
 
     # same[i] tells whether item word i stands at its place in the document.
     same = F.transform("item_words", lambda w, i: F.when(

@@ -117,7 +117,8 @@ def document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
                     total[:-1] += ngram_counts(text) > 0
                     total[-1] += 1
         found = np.flatnonzero(total)
-        yield pd.DataFrame({"feature": found.astype("int32"), "n": total[found]})
+        if len(found):
+            yield pd.DataFrame({"feature": found.astype("int32"), "n": total[found]})
 
     rows = docs.select("text").mapInPandas(count, "feature int, n long").groupBy("feature").agg(F.sum("n").alias("n"))
     total = np.zeros(FEATURES + 1, dtype=np.int64)
@@ -160,7 +161,7 @@ def train(docs: DataFrame, epochs: int = 4, seed: int = 7, per_language: int = S
         for i in order.permutation(len(fitted)):
             model.learn(*fitted[i])
     weights = model.weights()
-    scores = np.array([v @ weights[a] for a, v, _ in held]).reshape(len(held), -1)
+    scores = np.array([v @ weights[a] for a, v, _ in held]).reshape(len(held), model.classes)
     return LanguageModel(languages, idf, weights, best_temperature(scores, [y for *_, y in held]))
 
 

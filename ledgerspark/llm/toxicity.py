@@ -143,7 +143,8 @@ def document_counts(sample: DataFrame) -> DataFrame:
         for batch in batches:
             for text in batch["text"]:
                 total.update({s for w in set(_WORD.findall((text or "").lower())) for s in stems(w)})
-        yield pd.DataFrame({"stem": list(total), "n": list(total.values())})
+        if total:
+            yield pd.DataFrame({"stem": list(total), "n": list(total.values())})
 
     return sample.select("text").mapInPandas(count, "stem string, n long").groupBy("stem").agg(F.sum("n").alias("n"))
 
