@@ -72,7 +72,7 @@ def alert_cash_cushion(rows: DataFrame) -> DataFrame:
     cash = F.greatest(F.lit(1000), F.col("income") - F.col("expenses") - F.col("savings")).cast(MONEY_SUM)
     return (j.withColumn("cash", cash)
             .where((F.col("s") > 0) & (F.col("cash") * F.col("n") * 2 < F.col("s") * 3))
-            .select("person", "cash", (F.col("s") / F.col("n")).cast("double").alias("avg_expense"),
+            .select("person", "cash", (F.col("s").cast("double") / F.col("n")).alias("avg_expense"),
                     F.lit("high").alias("severity")))
 
 

@@ -84,7 +84,7 @@ def top_merchants(rows: DataFrame, k: int = 5) -> DataFrame:
               .groupBy("person", "kind", "merchant").agg(money_sum(_abs_amount()).alias("total")))
     top = _ranked_top(totals, ["person", "kind"], k)
     leader = F.max("total").over(Window.partitionBy("person", "kind"))
-    pct = (F.when(F.col("rank") == 1, F.lit(100))
+    pct = (F.when((F.col("rank") == 1) & (leader > 0), F.lit(100))
            .otherwise(F.coalesce(half_up_pct(F.col("total"), leader), F.lit(0))))
     return top.select("person", "kind", "rank", "merchant", "total", pct.cast("int").alias("percent"))
 
@@ -211,6 +211,39 @@ def month_over_month(rows: DataFrame, months: DataFrame) -> DataFrame:
                     "m.vs_avg", "m.tone"))
 
 
+def month_over_month_all(rows: DataFrame, months: DataFrame) -> DataFrame:
+    """Every complete month compared with the person's month before it on
+    spending, income, net and savings rate; spending and income also with the
+    mean of up to three months before."""
+    older = Window.partitionBy("person").orderBy("rank")
+    before = older.rowsBetween(1, 3)
+    per = (months.select("person", "month", "rank")
+           .join(rows.groupBy("person", "month").agg(*[flow_sum(F.col("flow"), flow, F.col("amount")).alias(name)
+                                                       for flow, name in (("Expense", "expenses"), ("Income", "income"),
+                                                                          ("Savings", "savings"))]),
+                 ["person", "month"], "left").na.fill(0, ["expenses", "income", "savings"])
+           .withColumn("net", F.col("income") - F.col("expenses"))
+           .withColumn("savings_rate", F.coalesce(ratio_pct(F.col("savings"), F.col("income"), 1), F.lit(0.0))))
+
+    def metric(name: str, lower_is_better: bool = False, average: bool = False) -> Column:
+        now, then = F.col(name), F.lead(name).over(older)
+        change = F.bround(now - then, 1) if name == "savings_rate" else ratio_pct(now - then, then, 1)
+        # (now - mean) / mean with mean = total / n, kept exact.
+        total, n = F.sum(name).over(before), F.count(name).over(before)
+        better = now < then if lower_is_better else now > then
+        return F.struct(F.lit(name).alias("metric"), now.cast("double").alias("current"),
+                        then.cast("double").alias("previous"), change.cast("double").alias("change"),
+                        (ratio_pct(now * n - total, total, 1) if average else F.lit(None).cast("double")).alias("vs_avg"),
+                        F.when(now == then, "neutral").when(better, "good").when(then.isNotNull(), "bad").alias("tone"))
+
+    metrics = F.array(metric("expenses", lower_is_better=True, average=True), metric("income", average=True),
+                      metric("net"), metric("savings_rate"))
+    return (per.select("person", "month", F.lead("month").over(older).alias("prev_month"), metrics.alias("metrics"))
+            .select("person", "month", "prev_month", F.explode("metrics").alias("m"))
+            .select("person", "month", "m.metric", "prev_month", "m.current", "m.previous", "m.change", "m.vs_avg",
+                    "m.tone"))
+
+
 def category_movers(rows: DataFrame, months: DataFrame, k: int = 5) -> DataFrame:
     """Top ``k`` expense categories by absolute change between the last two
     complete months; categories under 25 in both months are skipped."""

@@ -57,10 +57,16 @@ def review_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def review_decisions_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Confirm edits for every person's review queue accepted as suggested
-    (no overrides or exclusions recorded)."""
+    """Confirm edits from every person's review queue and the categories and
+    exclusions that were chosen while reviewing it."""
     ledger = common.table(spark, base_dir, "ledger")
     queue = nb.review_queue(nb.next_best_category(ledger, trained_model(spark, ledger)))
     group = (queue.join(ledger.select("seq", "description"), "seq")
              .select("seq", "txn_id", merchant_key(F.col("description")).alias("merchant"), "suggestion"))
-    return review_decisions(group)
+    stored = common.table(spark, base_dir, "review_overrides")
+    chosen = F.trim("category")
+    decisions = (stored.groupBy("seq").agg(F.max_by(F.struct("category", "excluded"), "decided_at").alias("d"),
+                                           F.max("decided_at").alias("decided_at"))
+                 .select("seq", "decided_at", "d.*")
+                 .select("seq", "decided_at", "excluded", F.when(chosen != "", chosen).alias("override")))
+    return review_decisions(group, decisions, key="seq")

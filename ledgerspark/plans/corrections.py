@@ -41,7 +41,7 @@ def apply_edit_batch_job(spark: SparkSession, base_dir: str) -> DataFrame:
     ledger = common.ledger(spark, base_dir)
     batch = common.table(spark, base_dir, "edits")
     rules = common.table(spark, base_dir, "merchant_rules")
-    write_table(edits.learn_rules(ledger, batch, rules), output_dir(spark, "merchant_rules"))
+    write_table(edits.learn_rules(ledger, batch, rules, all_time=True), output_dir(spark, "merchant_rules"))
     return write_ledger(edits.apply_edit_batch(ledger, batch), output_dir(spark, "ledger_edited"))
 
 

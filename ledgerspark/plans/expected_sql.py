@@ -445,7 +445,7 @@ FROM k LEFT JOIN named USING (seq) LEFT JOIN sw USING (seq)
 """
 
 RECATEGORIZE_SCOPE_SQL = "WITH " + _KEYED_CTE + """,
-re AS (SELECT seq AS es, txn_id, trim(category) AS c, scope FROM edits
+re AS (SELECT seq AS es, txn_id, trim(category) AS c, lower(scope) AS scope FROM edits
        WHERE action = 'recategorize' AND category IS NOT NULL AND trim(category) <> ''),
 an AS (SELECT re.*, k.seq AS aseq, k.merchant, k.person, year(k.txn_date) AS y FROM re JOIN k USING (txn_id)),
 cov AS (

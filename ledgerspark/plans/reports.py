@@ -110,6 +110,12 @@ def month_over_month_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.month_over_month(rows, common.months(spark, base_dir, rows))
 
 
+def month_over_month_all_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every complete month compared with the one before it, for every person."""
+    rows = common.rows(spark, base_dir)
+    return reports.month_over_month_all(rows, common.months(spark, base_dir, rows))
+
+
 def category_movers_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five expense categories that changed most between the last two complete months."""
     rows = common.rows(spark, base_dir)

@@ -1,9 +1,10 @@
 """Streaming jobs run to completion over the data available now.
 
 Each job starts its stream with an ``availableNow`` trigger, waits for it
-to drain the input, and returns the resulting ledger. Stream progress and
-batch outputs live under a fresh folder of the session's output location;
-running the stream again on the same folder resumes where it stopped.
+to drain the input, and returns the resulting ledger. Stream progress lives
+under the folder in the setting ``ledgerspark.stream_dir``; a later run with
+the same folder resumes where the last one stopped. Without the setting every
+run starts afresh.
 """
 
 from __future__ import annotations
@@ -17,10 +18,15 @@ from ledgerspark.streaming import feed as feed_stream
 from ledgerspark.streaming import statements as statement_stream
 
 
+def _state_dir(spark: SparkSession, name: str) -> str:
+    base = setting(spark, "stream_dir")
+    return f"{base.rstrip('/')}/{name}" if base else output_dir(spark, name)
+
+
 def statement_stream_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Import the statement files table as a stream (in received_at order
     for ties between files), then return the merged ledger."""
-    state = output_dir(spark, "statement_stream")
+    state = _state_dir(spark, "statement_stream")
     q = statement_stream.start_statement_ingest(
         spark, base_dir, state, common.table(spark, base_dir, "feed_connections"),
         common.table(spark, base_dir, "merchant_rules"), setting(spark, "feed_mode").lower() == "true")
@@ -33,10 +39,9 @@ def statement_stream_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame
 def feed_stream_sync_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apply the feed pages table as a stream, each connection resuming
     after its saved cursor, then return the synced ledger."""
-    state = output_dir(spark, "feed_stream")
+    state = _state_dir(spark, "feed_stream")
     person = setting(spark, "feed_person") or None
     conns = common.table(spark, base_dir, "feed_connections")
     ledger = common.ledger(spark, base_dir)
-    q = feed_stream.start_feed_sync(spark, base_dir, state, ledger, conns, cutover_setting(spark), person)
-    q.awaitTermination()
+    feed_stream.start_feed_sync(spark, base_dir, state).awaitTermination()
     return feed_stream.synced_ledger(spark, ledger, state, conns, cutover_setting(spark), person).select(*LEDGER_OUT)

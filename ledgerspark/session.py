@@ -39,6 +39,8 @@ JOB_DEFAULTS = {
     # Only this profile's bank connections are synced by the feed stream
     # (empty: all profiles).
     "feed_person": "",
+    # Folder where the streaming jobs keep their progress between runs.
+    "stream_dir": "",
     # When true every statement upload is refused (feed-only mode).
     "feed_mode": "false",
     # Taxonomy edit applied by the migration job: rename old -> new.

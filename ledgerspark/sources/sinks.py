@@ -14,7 +14,11 @@ from ledgerspark.functions.dates import month_of
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet to a new folder and return it read back,
-    which also cuts the lineage of the written plan."""
+    which also cuts the lineage of the written plan. With ``partition_by``
+    the rows are gathered by those columns first, so a folder gets few files;
+    large folders are split over several tasks."""
+    if partition_by:
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)

@@ -1,87 +1,78 @@
 """Continuous bank-feed sync with Structured Streaming.
 
-Feed pages land as rows of a file-backed table. Each micro-batch appends
-its pages to a page log (a fresh folder per batch; nothing is overwritten),
-and the file source's checkpoint records consumed input, so a restart does
-not re-read a page. Pages repeated within or across batches are the same
-``page_id`` and are applied once. Which pages are new is decided per
-connection from its saved cursor: pages are linked by ``cursor`` ->
-``next_cursor``, and a page is new when it is reachable from the page whose
-cursor is the saved one (every page when the saved cursor is empty). The
-chain positions come from pointer jumping (``chain_positions``), a
-logarithmic number of joins. Each batch merges only pages that became
-reachable and were not applied before into the previous state snapshot
-(rows keep their merge-order key, so arrival order does not matter);
-removed ids are kept as a set and win over any add.
+The stream appends the feed pages that land to a page log; the stream's own
+checkpoint makes sure that every page gets there exactly once, whatever
+stops and restarts happen. Everything else is computed from the log when the
+ledger is read: which pages follow each connection's saved cursor, and what
+they change. So no state can fall behind the pages, and pages may arrive in
+any order, repeatedly, or with gaps that a later batch fills.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerspark.operators.merge import MERGED_COLUMNS, order_key
 from ledgerspark.session import checkpoint_dir
-from ledgerspark.sources.feed import distinct_pages, feed_to_ledger
-
-
-# 2**64 hops is beyond any chain; the bound only stops a corrupt, cyclic
-# cursor chain from looping forever.
-MAX_JUMP_ROUNDS = 64
+from ledgerspark.sources.feed import distinct_pages, feed_apply_changes
 
 
 def chain_positions(pages: DataFrame) -> DataFrame:
-    """Per distinct page: ``hops``, its number of successors along the
-    connection's cursor chain (0 for the last page).
+    """Per distinct page (item_id, page_id): ``chain_end``, the last page its
+    cursors lead to, and ``hops``, how many pages follow it until there.
 
     Pointer jumping: every round adds the successor's distance and jumps to
     the successor's successor, so a chain of n pages needs about log2(n)
-    rounds; each round is checkpointed to keep the plan short.
+    rounds. Cursors that lead back to an earlier page are an error.
     """
-    spark = pages.sparkSession
-    checkpoint_dir(spark)
+    checkpoint_dir(pages.sparkSession)
     p = distinct_pages(pages).select("item_id", "page_id", "cursor", "next_cursor")
     succ = p.select("item_id", F.col("cursor").alias("next_cursor"), F.col("page_id").alias("nxt"))
-    state = (p.join(succ, ["item_id", "next_cursor"], "left")
-             .select("item_id", "page_id", "nxt", F.when(F.col("nxt").isNotNull(), 1).otherwise(0)
-                     .cast("long").alias("hops")).checkpoint())
-    for _ in range(MAX_JUMP_ROUNDS):
-        if not state.where(F.col("nxt").isNotNull()).limit(1).count():
-            break
-        jump = state.select(F.col("page_id").alias("nxt"), F.col("nxt").alias("nxt2"), F.col("hops").alias("h2"))
+    # A page may repeat its own cursor when there was nothing new.
+    state = (p.where("cursor <> next_cursor").join(succ, ["item_id", "next_cursor"], "left")
+             .unionByName(p.where("cursor = next_cursor").withColumn("nxt", F.lit(None).cast("bigint")))
+             .select("item_id", "page_id", "nxt", F.coalesce("nxt", "page_id").alias("chain_end"),
+                     F.col("nxt").isNotNull().cast("long").alias("hops")).checkpoint())
+    for _ in range(state.count().bit_length() + 1):
+        if state.where("nxt IS NOT NULL").isEmpty():
+            return state.select("item_id", "page_id", "chain_end", "hops")
+        jump = state.select(F.col("page_id").alias("nxt"), F.col("nxt").alias("nxt2"),
+                            F.col("chain_end").alias("end2"), F.col("hops").alias("h2"))
         state = (state.join(jump, "nxt", "left")
                  .select("item_id", "page_id", F.col("nxt2").alias("nxt"),
-                         (F.col("hops") + F.coalesce(F.col("h2"), F.lit(0))).alias("hops"))
-                 .checkpoint())
-    return state.select("item_id", "page_id", "hops")
+                         F.coalesce("end2", "chain_end").alias("chain_end"),
+                         (F.col("hops") + F.coalesce("h2", F.lit(0))).alias("hops")).checkpoint())
+    stuck = state.where("nxt IS NOT NULL").first()["item_id"]
+    raise ValueError(f"the page cursors of connection {stuck} form a cycle")
 
 
 def new_pages(pages: DataFrame, connections: DataFrame, person: str | None = None) -> DataFrame:
-    """Pages each connection has not applied yet, per its saved cursor."""
+    """Pages each connection has not applied yet: all of them if its saved
+    cursor is empty, else the page with that cursor and those after it."""
     conns = connections.select("item_id", "person", F.col("cursor").alias("saved"))
     if person:
         conns = conns.where(F.col("person") == person)
     p = distinct_pages(pages).join(conns.select("item_id", "saved"), "item_id")
-    pos = chain_positions(p)
-    start = (p.where(F.col("cursor") == F.col("saved")).join(pos, ["item_id", "page_id"])
-             .groupBy("item_id").agg(F.max("hops").alias("start_hops")))
-    with_pos = p.join(pos, ["item_id", "page_id"]).join(start, "item_id", "left")
-    fresh = (F.col("saved") == "") | (F.col("start_hops").isNotNull() & (F.col("hops") <= F.col("start_hops")))
-    return with_pos.where(fresh).drop("saved", "hops", "start_hops")
+    placed = p.join(chain_positions(p), ["item_id", "page_id"])
+    start = (placed.where((F.col("cursor") == F.col("saved")) & (F.col("saved") != ""))
+             .groupBy("item_id", "chain_end").agg(F.max("hops").alias("start_hops")))
+    fresh = (F.col("saved") == "") | (F.col("hops") <= F.col("start_hops"))
+    return (placed.join(start, ["item_id", "chain_end"], "left").where(fresh)
+            .select(*pages.columns))
 
 
-def reached_cursors(applied: DataFrame, connections: DataFrame) -> DataFrame:
-    """Per connection: the cursor after the last applied page (the end of
-    its chain), else the saved cursor."""
-    pos = chain_positions(applied)
-    last = applied.join(pos.where(F.col("hops") == 0), ["item_id", "page_id"]).groupBy("item_id").agg(
-        F.max("next_cursor").alias("reached"))
-    return connections.select("item_id", "person", "cursor").join(last, "item_id", "left").select(
-        "item_id", "person", F.coalesce("reached", "cursor").alias("cursor"))
+def reached_cursors(pages: DataFrame, connections: DataFrame) -> DataFrame:
+    """Per connection (item_id, person, cursor): the cursor after the last of
+    its new pages, else the saved one."""
+    new = new_pages(pages, connections)
+    last = (new.join(chain_positions(new).where("hops = 0"), ["item_id", "page_id"])
+            .groupBy("item_id").agg(F.max_by("next_cursor", F.struct("fetched_at", "page_id")).alias("reached")))
+    return (connections.select("item_id", "person", "cursor").join(last, "item_id", "left")
+            .select("item_id", "person", F.coalesce("reached", "cursor").alias("cursor")))
 
 
 def feed_page_stream(spark: SparkSession, pages_dir: str, table_glob: str = "feed_pages.parquet",
@@ -94,111 +85,31 @@ def feed_page_stream(spark: SparkSession, pages_dir: str, table_glob: str = "fee
     return reader.parquet(pages_dir)
 
 
-STATE_COLUMNS = [c for c in MERGED_COLUMNS if c != "txn_id"]
-
-
-def _keep_last(rows: DataFrame) -> DataFrame:
-    """One row per txn_id: the one with the greatest ``_ord``, order key kept."""
-    last = rows.groupBy("txn_id").agg(F.max_by(F.struct(*STATE_COLUMNS, "_ord"), "_ord").alias("_r"))
-    return last.select("txn_id", *[F.col(f"_r.{c}").alias(c) for c in STATE_COLUMNS], F.col("_r._ord").alias("_ord"))
-
-
-def initial_state(ledger: DataFrame) -> DataFrame:
-    """The decoded ledger as sync state: last row per id with its order key."""
-    return _keep_last(ledger.select("txn_id", *STATE_COLUMNS, order_key(0, [F.col("seq")]).alias("_ord")))
-
-
-def apply_pages(state: DataFrame, pages: DataFrame, connections: DataFrame,
-                cutover: str | _dt.date | None) -> DataFrame:
-    """Merge the changes of ``pages`` into ``state``; the greatest order key
-    per id wins, so pages can arrive in any batch order."""
-    changes = feed_to_ledger(pages, connections)
-    if cutover:
-        day = _dt.date.fromisoformat(cutover) if isinstance(cutover, str) else cutover
-        changes = changes.where(F.col("txn_date") >= F.lit(day))
-    kind_order = F.when(F.col("kind") == "added", 0).otherwise(1)
-    changes = changes.select(
-        "txn_id", "txn_date", "description", "amount", "category", "person", "account",
-        F.array().cast("array<string>").alias("dismissed"), F.lit(False).alias("verified"),
-        F.lit(None).cast("double").alias("confidence"),
-        order_key(1, [F.unix_micros(F.col("fetched_at").cast("timestamp")), F.col("page_id"),
-                      kind_order * (1 << 40) + F.col("pos")]).alias("_ord"))
-    return _keep_last(state.unionByName(changes))
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def page_log(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """The pages received so far; None before the first batch."""
     try:
-        return spark.read.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+        return spark.read.parquet(f"{state_dir.rstrip('/')}/pages")
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
 
 
-def _latest_state(spark: SparkSession, base: str) -> DataFrame | None:
-    commits = _read_or_none(spark, f"{base}/commits")
-    if commits is None:
-        return None
-    # Batches run one after another; the newest commit names the newest state.
-    tag = commits.orderBy(F.col("batch").desc(), F.col("tag").desc()).select("tag").first()[0]
-    return spark.read.parquet(f"{base}/state/{tag}")
-
-
 def synced_ledger(spark: SparkSession, ledger: DataFrame, state_dir: str, connections: DataFrame,
                   cutover: str | _dt.date | None, person: str | None = None) -> DataFrame:
-    """The ledger after every applied page: the newest state snapshot minus
-    every id any applied page removed (removal wins)."""
-    base = state_dir.rstrip("/")
-    state = _latest_state(spark, base)
-    if state is None:
-        state = initial_state(ledger)
-    removed = _read_or_none(spark, f"{base}/removed")
-    out = state.drop("_ord")
-    if removed is not None:
-        out = out.join(removed.select("txn_id").distinct(), "txn_id", "left_anti")
-    return out
-
-
-def start_feed_sync(spark: SparkSession, pages_dir: str, state_dir: str, ledger: DataFrame,
-                    connections: DataFrame, cutover: str | _dt.date | None, person: str | None = None,
+    """The ledger with every new page of the log applied."""
+    log = page_log(spark, state_dir)
+    if log is None:
+        return ledger
+    return feed_apply_changes(ledger, new_pages(log, connections, person), connections, cutover)
+
+
+def start_feed_sync(spark: SparkSession, pages_dir: str, state_dir: str,
                     max_files_per_trigger: int | None = None, available_now: bool = True,
                     table_glob: str = "feed_pages.parquet") -> StreamingQuery:
-    """Start the sync stream.
-
-    Per micro-batch: log the batch's pages; find the pages that are now
-    reachable from each connection's saved cursor and not applied yet;
-    merge only their changes into the previous state snapshot; record their
-    removed ids, their page ids and the cursor each connection reached; and
-    commit. A replayed batch merges the same pages into the same snapshot,
-    which changes nothing.
-    """
+    """Start the stream that appends landing pages to the log under
+    ``state_dir``; started again on the same folder it resumes."""
     base = state_dir.rstrip("/")
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        tag = f"batch_id={batch_id}_{uuid.uuid4().hex[:8]}"
-        distinct_pages(batch).write.mode("errorifexists").parquet(f"{base}/pages/{tag}")
-        log = spark.read.parquet(f"{base}/pages").drop("batch_id")
-        reachable = new_pages(log, connections, person)
-        applied = _read_or_none(spark, f"{base}/applied")
-        todo = reachable if applied is None else reachable.join(applied.select("page_id"), "page_id", "left_anti")
-        todo = todo.checkpoint()
-        if todo.isEmpty():
-            return
-        state = _latest_state(spark, base)
-        if state is None:
-            state = initial_state(ledger)
-        apply_pages(state, todo, connections, cutover).write.mode("errorifexists").parquet(
-            f"{base}/state/{tag}")
-        todo.select(F.explode("removed").alias("txn_id")).write.mode("errorifexists").parquet(
-            f"{base}/removed/{tag}")
-        todo.select("page_id").write.mode("errorifexists").parquet(f"{base}/applied/{tag}")
-        reached_cursors(reachable, connections).write.mode("errorifexists").parquet(f"{base}/cursors/{tag}")
-        spark.range(1).select(F.lit(batch_id).alias("batch"), F.lit(tag).alias("tag")).write.mode(
-            "errorifexists").parquet(f"{base}/commits/{tag}")
-
-    writer = feed_page_stream(spark, pages_dir, table_glob, max_files_per_trigger).writeStream.foreachBatch(
-        apply_batch).option("checkpointLocation", f"{base}/checkpoint")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    writer = (feed_page_stream(spark, pages_dir, table_glob, max_files_per_trigger).writeStream.format("parquet")
+              .option("path", f"{base}/pages").option("checkpointLocation", f"{base}/checkpoint"))
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()

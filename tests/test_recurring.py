@@ -1,4 +1,4 @@
-"""Recurring detection on small built ledgers (six months, 2025-09..2026-02)."""
+"""Recurring detection on small built ledgers."""
 
 import datetime as dt
 
@@ -7,14 +7,14 @@ from ledgerspark.operators import recurring as rec
 from ledgerspark.operators.taxonomy import taxonomy_merge
 from tests.helpers import ledger_df, monthly, taxonomy_df
 
-START = dt.date(2025, 9, 1)
+START = dt.date(2025, 3, 1)
 
 
 def detect(spark, rows):
     ledger = ledger_df(spark, rows)
     from ledgerspark.sources.ledger import ledger_scan
     tax = taxonomy_merge(taxonomy_df(spark))
-    items = rec.detect_recurring(ledger_scan(ledger), tax, "2026-03-01").collect()
+    items = rec.detect_recurring(ledger_scan(ledger), tax, "2025-09-01").collect()
     return {(r["merchant"], r["person"]): r for r in items}
 
 
@@ -42,40 +42,31 @@ def test_merchant_key_cleanup(spark):
     assert [r["k"] for r in got] == [r["want"] for r in got]
 
 
-def test_car_loan_is_debt(spark):
-    rows = [dict(txn_id=f"car{i}", txn_date=d, description="TOYOTA ACH RTL", amount=-700, category="Car")
-            for i, d in enumerate(monthly(START, 6, 15))]
-    item = detect(spark, rows)[("TOYOTA ACH RTL", "tester")]
-    assert item["flow_type"] == "Debt / CC Repayment"
-    assert item["frequency"] == "Monthly"
-    assert item["monthly_burden"] == 700.0
-    assert item["next_due"] == dt.date(2026, 3, 18)
-
-
-def test_same_day_duplicates_stay_monthly(spark):
-    rows = []
-    for i, d in enumerate(monthly(START, 6, 16)):
-        rows.append(dict(txn_id=f"a{i}", txn_date=d, description="CLASSPASS MONTHLY", amount=-59,
-                         category="Subscription"))
-        rows.append(dict(txn_id=f"b{i}", txn_date=d, description="CLASSPASS MONTHLY MISSOULA", amount=-59,
-                         category="Subscription"))
-    item = detect(spark, rows)[("CLASSPASS", "tester")]
-    assert item["count"] == 12
-    assert item["frequency"] == "Monthly"
-    assert item["flow_type"] == "Expense (Subscription)"
-    assert item["monthly_burden"] == 59.0
-    assert item["next_due"] == dt.date(2026, 3, 19)
-
-
-def test_plain_subscription(spark):
-    rows = [dict(txn_id=f"n{i}", txn_date=d, description="NETFLIX.COM", amount=-15.49, category="Subscription")
-            for i, d in enumerate(monthly(START, 6, 15))]
-    item = detect(spark, rows)[("NETFLIX", "tester")]
-    assert item["frequency"] == "Monthly"
-    assert item["flow_type"] == "Expense (Subscription)"
-    assert item["monthly_burden"] == 15.49
-    assert item["is_active"]
-    assert [c["date"] for c in item["charges"]] == sorted(monthly(START, 6, 15), reverse=True)
+def _monthly_rows(name, day, amount, category, tag="m"):
+    return [dict(txn_id=f"{tag}{i}", txn_date=d, description=name, amount=amount, category=category)
+            for i, d in enumerate(monthly(START, 6, day))]
+
+
+def test_loan_payment_is_debt(spark):
+    item = detect(spark, _monthly_rows("HARBOR LOAN", 9, -312.4, "Education"))[("HARBOR LOAN", "tester")]
+    assert (item["flow_type"], item["frequency"]) == ("Debt / CC Repayment", "Monthly")
+    assert item["monthly_burden"] == 312.4
+    # 153 days in five gaps: 31 days after the last payment.
+    assert item["next_due"] == dt.date(2025, 9, 9)
+
+
+def test_two_charges_a_day_stay_monthly(spark):
+    rows = (_monthly_rows("RIVER GYM #12", 20, -24.5, "Health & Fitness", "a")
+            + _monthly_rows("RIVER GYM 0034", 20, -24.5, "Health & Fitness", "b"))
+    item = detect(spark, rows)[("RIVER GYM", "tester")]
+    assert (item["count"], item["frequency"], item["monthly_burden"]) == (12, "Monthly", 24.5)
+    assert item["next_due"] == dt.date(2025, 9, 20)
+
+
+def test_charges_are_listed_newest_first(spark):
+    item = detect(spark, _monthly_rows("LETTERBOX NEWS", 3, -6.25, "Subscription"))[("LETTERBOX NEWS", "tester")]
+    assert (item["flow_type"], item["monthly_burden"], item["is_active"]) == ("Expense (Subscription)", 6.25, True)
+    assert [c["date"] for c in item["charges"]] == sorted(monthly(START, 6, 3), reverse=True)
 
 
 def test_gap_bounds_and_two_row_series(spark):

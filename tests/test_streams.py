@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import rules
@@ -56,41 +57,59 @@ def test_statement_stream_restart_equals_batch(spark):
     assert got.where(F.col("person") == "cy").count() == 0
 
 
+ENTRY = ("struct<transaction_id:string,account_id:string,merchant_name:string,name:string,"
+         "authorized_date:date,date:date,amount:double>")
+PAGES = (f"page_id bigint, item_id string, cursor string, next_cursor string, has_more boolean, "
+         f"fetched_at timestamp, added array<{ENTRY}>, modified array<{ENTRY}>, removed array<string>")
+CONNECTIONS = ("item_id string, person string, institution_name string, cursor string, "
+               "accounts array<struct<account_id:string,official_name:string,name:string,mask:string>>")
+DAY = dt.date(2025, 3, 1)
+
+
+def _page(spark, *rows):
+    """Pages (page_id, item_id, cursor, next_cursor, added, modified, removed)."""
+    return spark.createDataFrame([(p, i, a, b, False, dt.datetime(2025, 3, 2, p), add, mod, rem)
+                                  for p, i, a, b, add, mod, rem in rows], PAGES)
+
+
 def test_feed_stream_restart_equals_batch(spark):
     base = tempfile.mkdtemp(prefix="feed-test-")
     landing, state = f"{base}/landing", f"{base}/state"
     os.makedirs(landing)
-    entry = "struct<transaction_id:string,account_id:string,merchant_name:string,name:string," \
-            "authorized_date:date,date:date,amount:double>"
-    schema = (f"page_id bigint, item_id string, cursor string, next_cursor string, has_more boolean, "
-              f"fetched_at timestamp, added array<{entry}>, modified array<{entry}>, removed array<string>")
-    d = dt.date(2025, 3, 1)
-    t0 = dt.datetime(2025, 3, 2)
-    pages = [
-        (1, "A", "", "c1", True, t0, [("a1", "acc", "Shop", "SHOP 1", None, d, 10.0)], [], []),
-        (2, "A", "c1", "c2", True, t0 + dt.timedelta(hours=1), [("a2", "acc", "", "CAFE", d, d, 4.5)], [],
-         ["a1"]),
-        (3, "A", "c2", "c3", False, t0 + dt.timedelta(hours=2), [("a3", "zzz", None, None, d, d, -7.0)],
-         [("a2", "acc", "Cafe", "CAFE", d, d, 5.0)], []),
-        (4, "B", "", "d1", False, t0, [("b1", "acc", "Gym", "GYM", d, d, 30.0)], [], []),
-    ]
-    df = spark.createDataFrame(pages, schema)
+    df = _page(
+        spark,
+        (1, "A", "", "c1", [("a1", "acc", "Shop", "SHOP 1", None, DAY, 10.0)], [], []),
+        (2, "A", "c1", "c2", [("a2", "acc", "", "CAFE", DAY, DAY, 4.5)], [], ["a1"]),
+        (3, "A", "c2", "c3", [("a3", "zzz", None, None, DAY, DAY, -7.0)],
+         [("a2", "acc", "Cafe", "CAFE", DAY, DAY, 5.0)], []),
+        (4, "B", "", "d1", [("b1", "acc", "Gym", "GYM", DAY, DAY, 30.0)], [], []))
     conns = spark.createDataFrame(
-        [("A", "ann", "Bank A", "c1", [("acc", "", "Checking", "1234")]), ("B", "bob", None, "", [])],
-        "item_id string, person string, institution_name string, cursor string, "
-        "accounts array<struct<account_id:string,official_name:string,name:string,mask:string>>")
-    ledger = ledger_scan(ledger_df(spark, [dict(txn_id="a2", txn_date=d, description="OLD", amount=-1)]))
-    for k, ids in enumerate([[3], [1, 2], [4, 2]]):
-        _land(df.where(F.col("page_id").isin(ids)), landing, f"batch{k}_pages")
-        feed_stream.start_feed_sync(spark, landing, state, ledger, conns, "2024-01-01",
-                                    table_glob="*_pages.parquet").awaitTermination()
+        [("A", "ann", "Bank A", "c1", [("acc", "", "Checking", "1234")]), ("B", "bob", None, "", [])], CONNECTIONS)
+    ledger = ledger_scan(ledger_df(spark, [dict(txn_id="a2", txn_date=DAY, description="OLD", amount=-1)]))
+    assert _rows(feed_stream.synced_ledger(spark, ledger, state, conns, None)) == _rows(ledger)
+    for k, ids in enumerate([[3], [1, 2], [4, 2], []]):
+        if ids:
+            _land(df.where(F.col("page_id").isin(ids)), landing, f"batch{k}_pages")
+        feed_stream.start_feed_sync(spark, landing, state, table_glob="*_pages.parquet").awaitTermination()
+    assert feed_stream.page_log(spark, state).count() == 5
     got = feed_stream.synced_ledger(spark, ledger, state, conns, "2024-01-01")
-    want = feed_apply_changes(ledger, feed_stream.new_pages(df, conns), conns, "2024-01-01")
+    want = feed_apply_changes(ledger, df.where("page_id <> 1"), conns, "2024-01-01")
     cols = ["txn_id", "txn_date", "description", "amount", "category", "person", "account"]
     assert _rows(got.select(*cols)) == _rows(want.select(*cols))
-    ids = {r["txn_id"]: r for r in got.collect()}
-    # Connection A resumes at cursor c1: page 1 is old, so a1 is never
-    # added (page 2 also removes it); a2 is modified by page 3.
-    assert "a1" not in ids and float(ids["a2"]["amount"]) == -5.0
-    assert ids["a3"]["account"] == "Bank A" and ids["a3"]["description"] == "Transaction"
-    assert ids["b1"]["account"] == "Bank"
+    # Connection A resumes at cursor c1, so page 1 is old and a1 never added.
+    assert {r["txn_id"] for r in got.collect()} == {"a2", "a3", "b1"}
+    reached = {r["item_id"]: r["cursor"] for r in feed_stream.reached_cursors(df, conns).collect()}
+    assert reached == {"A": "c3", "B": "d1"}
+
+
+def test_old_pages_before_a_gap_are_not_new(spark):
+    links = [(1, "", "c1"), (4, "c3", "c4"), (5, "c4", "c4")]
+    pages = _page(spark, *[(p, "A", a, b, [], [], []) for p, a, b in links])
+    conns = spark.createDataFrame([("A", "ann", None, "c3", [])], CONNECTIONS)
+    assert sorted(r["page_id"] for r in feed_stream.new_pages(pages, conns).collect()) == [4, 5]
+
+
+def test_cursor_cycle_is_an_error(spark):
+    pages = _page(spark, *[(p, "A", a, b, [], [], []) for p, a, b in [(1, "x", "y"), (2, "y", "x")]])
+    with pytest.raises(ValueError, match="connection A"):
+        feed_stream.chain_positions(pages)
