@@ -15,7 +15,6 @@ _MARKUP = re.compile(
     r"|<[!?/][^>]*(?:>|\Z)"
     r"|<[a-z].*\Z", re.I | re.S)
 _CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_SPACE = re.compile(r"\s+")
 
 CONTAINERS = frozenset("body main article section div aside nav header footer form table tbody tr td th ul ol li dl "
                        "dd dt figure figcaption blockquote details dialog fieldset center".split())
@@ -41,6 +40,17 @@ class Block:
     aside: bool
 
 
+def _class_names(attributes: str) -> tuple[str, bool]:
+    """The first class (or id or role) of a tag without digits, and whether
+    any of them names a part beside the article."""
+    found = _CLASS.findall(attributes) if "=" in attributes else None
+    if not found:
+        return "", False
+    names = " ".join(a or b or c for a, b, c in found)
+    first = names.split()[0] if names.strip() else ""
+    return re.sub(r"\d+", "", first), not ASIDE_WORDS.isdisjoint(re.findall(r"[a-z]+", names.lower()))
+
+
 def page_blocks(html: str | None) -> list[Block]:
     """The blocks of a page in order, texts decoded and white space collapsed.
 
@@ -55,7 +65,7 @@ def page_blocks(html: str | None) -> list[Block]:
 
     def flush() -> None:
         nonlocal linked
-        joined = _SPACE.sub(" ", unescape("".join(text))).strip()
+        joined = " ".join(unescape("".join(text)).split())
         if joined:
             blocks.append(Block("/".join(name for _, name, _ in stack), joined, linked, heading,
                                 bool(stack) and stack[-1][2]))
@@ -81,16 +91,15 @@ def page_blocks(html: str | None) -> list[Block]:
             flush()
             heading = False
             if m["end"]:
-                open_tags = [t for t, _, _ in stack]
-                if tag in open_tags:
-                    del stack[len(stack) - 1 - open_tags[::-1].index(tag):]
+                for depth in range(len(stack) - 1, -1, -1):
+                    if stack[depth][0] == tag:
+                        del stack[depth:]
+                        break
             else:
-                classes = " ".join(a or b or c for a, b, c in _CLASS.findall(m["attributes"] or ""))
-                words = re.findall(r"[a-z]+", classes.lower())
-                inside = any(t in ("article", "main") for t, _, _ in stack)
-                aside = (bool(stack) and stack[-1][2] or tag in ASIDE_TAGS and not (tag == "header" and inside)
-                         or not ASIDE_WORDS.isdisjoint(words))
-                first = re.sub(r"\d+", "", classes.split()[0]) if classes.split() else ""
+                first, named_aside = _class_names(m["attributes"])
+                within_aside = bool(stack) and stack[-1][2]
+                aside = within_aside or named_aside or tag in ASIDE_TAGS and not (
+                    tag == "header" and any(t in ("article", "main") for t, _, _ in stack))
                 stack.append((tag, f"{tag}.{first}" if first else tag, aside))
     text.append(html[at:])
     flush()
