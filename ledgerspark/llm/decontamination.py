@@ -47,30 +47,33 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     documents, with the largest share of a stretch that matches in place."""
     items = materialise(benchmark.select("item_id", tokens("text").alias("words")).where(F.size("words") >= SPAN)
                         .dropDuplicates(["words"]), "benchmark-words")
-    # A seed that repeats inside an item or a document counts where it first
-    # occurs, so that runs of one word do not multiply the hits.
+    # A seed that repeats inside an item counts where it first occurs.
     seeds = (items.select("item_id", F.explode(_seed_hashes(1)).alias("s"))
              .groupBy("item_id", "s.seed").agg(F.min("s.at").alias("item_at")))
     probes = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), tokens("text").alias("words"))
               .select("doc_id", "text_hash", F.explode(_seed_hashes(STRIDE)).alias("s"))
               .select("doc_id", "text_hash", "s.at", "s.seed"))
+    # A hit tells by how many words item and document are shifted, and which WINDOW of the item it starts in.
+    place = F.struct((F.col("at") - F.col("item_at")).alias("shift"), F.floor(F.col("item_at") / WINDOW).cast("int").alias("part"))
     hits = materialise(probes.join(broadcast_if_small(seeds, BROADCAST_SEEDS), "seed")
-                       .groupBy(F.col("doc_id").alias("of_doc"), F.col("text_hash").alias("of_text"), "item_id", "seed")
-                       .agg(F.min(F.col("at") - F.col("item_at")).alias("shift")).drop("seed").distinct(),
-                       "benchmark-hits")
-
-    # same[i] tells whether item word i stands at its place in the document.
-    same = F.transform("item_words", lambda w, i: F.when(
-        F.col("shift") + i >= 0, F.coalesce(F.get("words", F.col("shift") + i) == w, F.lit(False))).otherwise(False)
-        .cast("int"))
-    window = F.least(F.size("same"), F.lit(WINDOW))
+                       .groupBy(F.col("doc_id").alias("of_doc"), F.col("text_hash").alias("of_text"), "item_id")
+                       .agg(F.collect_set(place).alias("places")), "benchmark-hits")
+
+    def matches(hit: Column) -> Column:
+        """Which item words, from one WINDOW before the hit's to one after, stand in place in the document."""
+        first = F.greatest((hit["part"] - 1) * WINDOW, F.lit(0))
+        return F.transform(F.slice("item_words", first + 1, F.lit(3 * WINDOW)), lambda w, i: F.coalesce(
+            F.get("words", hit["shift"] + first + i) == w, F.lit(False)).cast("int"))
+
+    window = F.least(F.col("item_size"), F.lit(WINDOW))
     stretches = F.transform(F.sequence(F.lit(1), F.size("same") - window + 1),
                             lambda i: F.aggregate(F.slice("same", i, window), F.lit(0), lambda a, x: a + x))
     rows = docs.select("doc_id", "text")
     found = rows.join(hits, rows["doc_id"].eqNullSafe(hits["of_doc"]) & (F.xxhash64(rows["text"]) == hits["of_text"]))
-    return (found.select("doc_id", "of_text", "item_id", "shift", tokens("text").alias("words"))
+    return (found.select("doc_id", "of_text", "item_id", "places", tokens("text").alias("words"))
             .join(items.withColumnRenamed("words", "item_words"), "item_id")
-            .select("doc_id", F.col("of_text").alias("text_hash"), "item_id", same.alias("same"))
+            .select("doc_id", F.col("of_text").alias("text_hash"), "item_id", F.size("item_words").alias("item_size"),
+                    F.explode(F.transform("places", matches)).alias("same"))
             .select("doc_id", "text_hash", "item_id", (F.array_max(stretches) / window).alias("overlap"))
             .groupBy("doc_id", "text_hash", "item_id").agg(F.max("overlap").alias("overlap"))
             .where(F.col("overlap") >= MIN_OVERLAP))

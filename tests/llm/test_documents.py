@@ -114,6 +114,17 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert sorted(r["doc_id"] for r in decontamination.remove_contaminated(docs, benchmark).collect()) == [3, 4]
 
 
+def test_benchmark_passage_after_similar_phrases(spark):
+    """A phrase that shares a seed with the item must not hide the item itself further on."""
+    item = "one two three four five six seven eight"
+    near = "one two other four five other seven eight"
+    filler = "a b c d"
+    texts = {1: f"{near} {filler} {item}", 2: f"{near} {filler} {near}", 3: f"{item} {filler} {near}"}
+    found = decontamination.contamination(documents(spark, list(texts.items())),
+                                          spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {r["doc_id"]: r["contaminated"] for r in found} == {1: True, 2: False, 3: True}
+
+
 def water_level(sizes, weights, cap):
     """Targets by bisection of the common level."""
     total, low, high = sum(sizes), 0.0, 1e12
