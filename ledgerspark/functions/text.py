@@ -6,7 +6,7 @@ generated code; no Python runs per row.
 
 from __future__ import annotations
 
-from functools import reduce
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,8 +44,10 @@ MERCHANT_KEY_WORDS = 3
 
 
 def contains_any(text: Column, needles: list[str]) -> Column:
-    """True when ``text`` contains any of the literal ``needles``."""
-    return reduce(lambda a, b: a | b, [text.contains(n) for n in needles])
+    """True when ``text`` contains any of the literal ``needles``.
+
+    One pattern instead of a test per word keeps the generated code small."""
+    return text.rlike("|".join(re.escape(n) for n in needles))
 
 
 def merchant_key(description: Column) -> Column:

@@ -35,6 +35,16 @@ def scoped_ledger(ledger: DataFrame, start_month: str | None = None,
     return ledger.where(cond)
 
 
+# Name under which all profiles are reported together.
+ALL_PROFILES = "All Users"
+
+
+def as_one_profile(ledger: DataFrame) -> DataFrame:
+    """The rows of every known person under one name, for reports on the
+    whole household. Rows without a person stay without one."""
+    return ledger.withColumn("person", F.when(F.col("person").isNotNull(), F.lit(ALL_PROFILES)))
+
+
 def observed_months(ledger: DataFrame) -> DataFrame:
     """Distinct (person, month) pairs of dated rows of known persons.
 

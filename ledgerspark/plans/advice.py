@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerspark.operators import alerts, health
 from ledgerspark.plans import common
 from ledgerspark.plans.recurring import recurring_items
+from ledgerspark.sources.sinks import write_once
 
 
 def _inputs(spark: SparkSession, base_dir: str):
-    rows = alerts.advice_rows(common.rows(spark, base_dir))
+    # Every alert and pillar reads these sums; the ledger is read for them once.
+    rows = write_once(alerts.advice_rows(common.rows(spark, base_dir)), "advice-rows")
     return rows, common.months(spark, base_dir, rows)
 
 

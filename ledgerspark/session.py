@@ -30,6 +30,11 @@ JOB_DEFAULTS = {
     "start_month": "2024-01",
     "end_month": "2024-06",
     "person": "joint",
+    # First and last month of the reports (yyyy-MM; empty: no bound), and
+    # whether they show "each" profile or "all" of them as one.
+    "report_start": "",
+    "report_end": "",
+    "profiles": "each",
     # Text of the categorised-rows search and of the keyword search.
     "search": "market",
     "keyword": "venmo",

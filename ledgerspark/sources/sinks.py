@@ -6,10 +6,13 @@ job never rewrites the data it reads and a re-run of a stage is explicit.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import month_of
+from ledgerspark.session import checkpoint_dir
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -26,6 +29,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
+def write_once(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result to a new folder under the shared
+    checkpoint folder and return it read back, so that a job which uses it
+    several times computes it once."""
+    return write_table(df, f"{checkpoint_dir(df.sparkSession)}/intermediate/{name}-{uuid.uuid4().hex}")
+
+
 def write_ledger(ledger: DataFrame, path: str) -> DataFrame:
     """Write a typed ledger partitioned by month (undated rows in their own
     partition), so month-bounded reports prune whole folders."""

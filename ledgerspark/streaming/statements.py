@@ -90,4 +90,4 @@ def ingested_ledger(spark: SparkSession, ledger_raw: DataFrame, state_dir: str,
         merged = upsert_last_wins(old, new, [F.col("seq")],
                                   [F.unix_micros(F.col("received_at").cast("timestamp")), F.col("file_id"),
                                    F.col("line")])
-    return rules.smart_rules_apply(merged, smart_rules, key="txn_id")
+    return rules.smart_rules_apply(merged, smart_rules)

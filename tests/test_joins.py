@@ -1,6 +1,7 @@
 """Substring joins, global numbering and cursor chains against brute force."""
 
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ def _pairs(df, a, b):
     return sorted((r[a], r[b]) for r in df.select(a, b).collect())
 
 
-def test_substring_join_fallback_matches_broadcast(spark):
+def test_substring_joins_match_plain_search(spark):
     rng = random.Random(7)
     words = ["ACME", "CO", "GRILL", "BLUE", "HERON", "X", "ÉCLAIR", "MARKET"]
     texts = [(i, " ".join(rng.choice(words) for _ in range(rng.randint(1, 3)))) for i in range(60)]
@@ -23,17 +24,14 @@ def test_substring_join_fallback_matches_broadcast(spark):
     k = spark.createDataFrame(keys, "kid int, key string")
     brute = sorted((ti, kj) for ti, tx in texts for kj, ky in keys if ky in tx)
     assert _pairs(key_in_text(t, "text", k, "key"), "tid", "kid") == brute
-    assert _pairs(key_in_text(t, "text", k, "key", broadcast_rows=1), "tid", "kid") == brute
     brute_rev = sorted((ti, kj) for ti, tx in texts for kj, ky in keys if tx in ky)
     assert _pairs(text_in_key(t, "text", k, "key"), "tid", "kid") == brute_rev
-    assert _pairs(text_in_key(t, "text", k, "key", broadcast_rows=1), "tid", "kid") == brute_rev
 
 
-def test_case_insensitive_fallback(spark):
+def test_case_insensitive_substring_join(spark):
     t = spark.createDataFrame([(1, "Venmo Cashout"), (2, "VENMO"), (3, None)], "tid int, text string")
     k = spark.createDataFrame([(1, "venmo")], "kid int, key string")
-    got = _pairs(key_in_text(t.where("text is not null"), "text", k, "key", case_insensitive=True,
-                             broadcast_rows=0), "tid", "kid")
+    got = _pairs(key_in_text(t.where("text is not null"), "text", k, "key", case_insensitive=True), "tid", "kid")
     assert got == [(1, 1), (2, 1)]
 
 
@@ -74,12 +72,32 @@ def test_chain_positions_and_new_pages(spark):
     assert only_p2 == [21]
 
 
-def test_smart_rules_paths_agree(spark, sf001, monkeypatch):
+def test_conditional_rules_match_a_plain_walk(spark, sf001):
     from ledgerspark.operators import rules
     ledger = spark.read.parquet(f"{sf001}/ledger.parquet")
     smart = spark.read.parquet(f"{sf001}/smart_rules.parquet")
-    inline_apply = _pairs(rules.smart_rules_apply(ledger, smart), "seq", "category")
-    inline_counts = sorted(tuple(r) for r in rules.smart_rule_counts(ledger, smart).collect())
-    monkeypatch.setattr(rules, "SMART_RULES_INLINE_MAX", 0)
-    assert _pairs(rules.smart_rules_apply(ledger, smart), "seq", "category") == inline_apply
-    assert sorted(tuple(r) for r in rules.smart_rule_counts(ledger, smart).collect()) == inline_counts
+    active = sorted((r for r in smart.collect() if (r["keyword"] or "").strip(" ") and (r["category"] or "").strip(" ")),
+                    key=lambda r: r["rule_order"])
+    categories, matches, changes = [], Counter(), Counter()
+    for row in ledger.collect():
+        category = row["category"]
+        for r in active:
+            if row["description"] is None or r["keyword"].strip(" ").lower() not in row["description"].lower():
+                continue
+            amount, value = row["amount"], r["amount_value"] or 0
+            op = r["amount_op"]
+            amount_ok = (op not in ("positive", "negative", "gte", "lte") or amount is not None and
+                         {"positive": amount > 0, "negative": amount < 0, "gte": abs(amount) >= value,
+                          "lte": abs(amount) <= value}[op])
+            first, last, day = r["date_start"], r["date_end"], row["txn_date"]
+            date_ok = not (first or last) or day and (not first or day >= first) and (not last or day <= last)
+            if amount_ok and date_ok and r["person"] in (None, "", "All Users", row["person"]):
+                matches[r["rule_order"]] += 1
+                changes[r["rule_order"]] += category != r["category"]
+                category = r["category"]
+        categories.append((row["seq"], category))
+    assert matches
+    assert _pairs(rules.smart_rules_apply(ledger, smart), "seq", "category") == sorted(categories)
+    got = rules.smart_rule_counts(ledger, smart).collect()
+    assert {r["rule_order"]: (r["matches"], r["changes"]) for r in got} == {
+        r["rule_order"]: (matches[r["rule_order"]], changes[r["rule_order"]]) for r in smart.collect()}

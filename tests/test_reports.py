@@ -5,6 +5,8 @@ import datetime as dt
 from ledgerspark.operators import reports
 from ledgerspark.operators.scope import complete_months
 from ledgerspark.operators.taxonomy import enrich, taxonomy_merge
+from ledgerspark.plans import advice
+from ledgerspark.plans import reports as reports_job
 from ledgerspark.sources.ledger import ledger_scan
 from tests.helpers import ledger_df, taxonomy_df
 
@@ -29,3 +31,26 @@ def test_every_month_against_the_one_before(spark):
 def test_merchant_without_spending_has_no_percent(spark):
     rows = _rows(spark, [dict(txn_date=dt.date(2025, 1, 3), description="SHOP", amount=0, category="Groceries")], True)
     assert [r["percent"] for r in reports.top_merchants(rows).collect()] == [0]
+
+
+def test_all_profiles_within_a_month_range(spark, sf001):
+    each = reports_job.monthly_cashflow_job(spark, sf001).where("month between '2024-03' and '2024-08'").collect()
+    values = {"ledgerspark.profiles": "all", "ledgerspark.report_start": "2024-03", "ledgerspark.report_end": "2024-08"}
+    for k, v in values.items():
+        spark.conf.set(k, v)
+    try:
+        together = reports_job.monthly_cashflow_job(spark, sf001).collect()
+    finally:
+        for k in values:
+            spark.conf.unset(k)
+    months = {r["month"] for r in each}
+    assert months and {r["person"] for r in together} == {"All Users"}
+    assert {r["month"]: (r["income"], r["expenses"], r["savings"]) for r in together} == {
+        m: tuple(sum(r[c] for r in each if r["month"] == m) for c in ("income", "expenses", "savings")) for m in months}
+
+
+def test_alerts_and_score_share_written_sums(spark, sf001):
+    """What they return is computed from written aggregates, not from the ledger."""
+    for job in (advice.savings_advice_job, advice.health_score_job):
+        files = job(spark, sf001).inputFiles()
+        assert files and not [f for f in files if "/ledger.parquet" in f]

@@ -52,7 +52,7 @@ def test_statement_stream_restart_equals_batch(spark):
     new = statement_stream.parse_batch(files, conns, mrules)
     want = upsert_last_wins(ledger_scan(ledger), new, [F.col("seq")],
                             [F.unix_micros("received_at"), F.col("file_id"), F.col("line")])
-    want = rules.smart_rules_apply(want, smart, key="txn_id")
+    want = rules.smart_rules_apply(want, smart)
     assert _rows(got) == _rows(want)
     assert got.where(F.col("person") == "cy").count() == 0
 
