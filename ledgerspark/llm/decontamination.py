@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from ledgerspark.llm.storage import materialise
 from ledgerspark.session import broadcast_if_small
 
-# Positions of an eight-word stretch that each seed looks at. Of any four
-# consecutive offsets, one of the seeds ignores each, so that documents need
-# hashes at every fourth word only to bear one replaced word in a passage.
-SEEDS = ((0, 1, 3, 4, 6, 7), (0, 1, 2, 5, 6, 7))
-SPAN = 8
-STRIDE = 4
+# Offsets of the five words that each seed looks at. However a fifth of the
+# words of a stretch of 8 to 25 is replaced, one seed fits between them
+# somewhere, so every passage that the verification accepts has a hit.
+SEEDS = ((0, 1, 2, 3, 4), (0, 1, 3, 5, 6), (0, 2, 3, 6, 7), (0, 1, 4, 6, 7))
+# Shorter items are too common to tell.
+MIN_ITEM_WORDS = 8
 # A document is contaminated if this share of a stretch of benchmark words
 # (WINDOW of them, or the whole item if it is shorter) stands in it in place.
 MIN_OVERLAP = 0.8
@@ -33,26 +33,27 @@ def tokens(text: str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0))
 
 
-def _seed_hashes(stride: int) -> Column:
-    """(at, seed) for every ``stride``-th position of column ``words``."""
-    def at(i: Column) -> Column:
-        return F.array(*[F.struct(i.alias("at"), F.xxhash64(F.lit(k), *[F.get("words", i + o) for o in offsets])
-                                  .alias("seed")) for k, offsets in enumerate(SEEDS)])
-    last = F.size("words") - SPAN
-    return F.when(last >= 0, F.flatten(F.transform(F.sequence(F.lit(0), last, F.lit(stride)), at)))
+def _seed_hashes(texts: DataFrame) -> DataFrame:
+    """``texts`` with (at, seed) in place of ``words``: every seed at every
+    position where it fits."""
+    # Words are hashed once, and all seeds share one short expression: code for each would grow too long to be compiled.
+    hashed = texts.where(F.size("words") > 0).withColumn("words", F.transform("words", lambda w: F.xxhash64(w)))
+    offsets = [F.get(F.array(*[F.lit(o) for o in column]), F.col("kind")) for column in zip(*SEEDS)]
+    return (hashed.select("*", F.explode(F.sequence(F.lit(0), len(SEEDS) * F.size("words") - 1)).alias("i"))
+            .withColumns({"at": F.expr(f"i div {len(SEEDS)}").cast("int"), "kind": F.col("i") % len(SEEDS)})
+            .where(F.col("at") + offsets[-1] < F.size("words"))
+            .withColumn("seed", F.xxhash64("kind", *[F.get("words", F.col("at") + o) for o in offsets]))
+            .drop("words", "i", "kind"))
 
 
 def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, text_hash, item_id, overlap): benchmark items found in
     documents, with the largest share of a stretch that matches in place."""
-    items = materialise(benchmark.select("item_id", tokens("text").alias("words")).where(F.size("words") >= SPAN)
+    items = materialise(benchmark.select("item_id", tokens("text").alias("words")).where(F.size("words") >= MIN_ITEM_WORDS)
                         .dropDuplicates(["words"]), "benchmark-words")
     # A seed that repeats inside an item counts where it first occurs.
-    seeds = (items.select("item_id", F.explode(_seed_hashes(1)).alias("s"))
-             .groupBy("item_id", "s.seed").agg(F.min("s.at").alias("item_at")))
-    probes = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), tokens("text").alias("words"))
-              .select("doc_id", "text_hash", F.explode(_seed_hashes(STRIDE)).alias("s"))
-              .select("doc_id", "text_hash", "s.at", "s.seed"))
+    seeds = _seed_hashes(items).groupBy("item_id", "seed").agg(F.min("at").alias("item_at"))
+    probes = _seed_hashes(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), tokens("text").alias("words")))
     # A hit tells by how many words item and document are shifted, and which WINDOW of the item it starts in.
     place = F.struct((F.col("at") - F.col("item_at")).alias("shift"), F.floor(F.col("item_at") / WINDOW).cast("int").alias("part"))
     hits = materialise(probes.join(broadcast_if_small(seeds, BROADCAST_SEEDS), "seed")

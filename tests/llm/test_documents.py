@@ -125,6 +125,20 @@ def test_benchmark_passage_after_similar_phrases(spark):
     assert {r["doc_id"]: r["contaminated"] for r in found} == {1: True, 2: False, 3: True}
 
 
+def test_benchmark_passages_at_every_position(spark):
+    """Short items at any distance from the start, and items with up to a fifth of their words replaced."""
+    rng = random.Random(8)
+    items = {n: sentence(rng, n).split() for n in (8, 9, 10, 15, 20, 25)}
+    texts = [f"{sentence(rng, 12 + shift)} {' '.join(items[n])} {sentence(rng, 9)}" for n in (8, 9, 10) for shift in range(4)]
+    for n in items:
+        for _ in range(20):
+            replaced = rng.sample(range(n), n // 5)
+            texts.append(f"{sentence(rng, 11)} {' '.join('other' if i in replaced else w for i, w in enumerate(items[n]))}")
+    benchmark = spark.createDataFrame([(n, " ".join(words)) for n, words in items.items()], "item_id long, text string")
+    found = decontamination.contamination(documents(spark, [*enumerate(texts), (999, sentence(rng, 60))]), benchmark).collect()
+    assert [r["doc_id"] for r in found if not r["contaminated"]] == [999]
+
+
 def water_level(sizes, weights, cap):
     """Targets by bisection of the common level."""
     total, low, high = sum(sizes), 0.0, 1e12
