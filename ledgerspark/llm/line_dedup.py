@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 
 from ledgerspark.llm.storage import materialise
 
-# Consecutive repeated lines are removed if they have this many words in all.
-# Headings, sign-offs and other short lines recur in unrelated documents.
-MIN_WORDS = 25
-
 
 def occurrences(docs: DataFrame) -> DataFrame:
     """One row per line that has a word: the row it is in (doc_id and text
@@ -38,24 +34,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     return later.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("line_no")).alias("lines"))
 
 
-def cut(text: str | None, repeated, min_words: int) -> tuple[str | None, list[dict]]:
-    """``text`` without the runs of repeated lines that have ``min_words``
-    words or more, and the [start, end) offsets, in code points of the
-    original, of what remains. Lines without a word neither end a run nor
-    leave with it."""
+def cut(text: str | None, repeated) -> tuple[str | None, list[dict]]:
+    """``text`` without the lines numbered in ``repeated``, and the
+    [start, end) offsets, in code points of the original, of what remains."""
     if text is None:
         return None, []
     lines = text.split("\n")
-    marked = set() if repeated is None else {int(i) for i in repeated}
-    removed, run, words = set(), [], 0
-    for i, line in enumerate([*lines, "end"]):
-        if i in marked:
-            run.append(i)
-            words += len(line.split())
-        elif i == len(lines) or line.strip():
-            if words >= min_words:
-                removed.update(run)
-            run, words = [], 0
+    removed = set() if repeated is None else {int(i) for i in repeated}
     kept, spans, at = [], [], 0
     for i, line in enumerate(lines):
         if i not in removed:
@@ -78,8 +63,8 @@ def _with_marks(docs: DataFrame) -> DataFrame:
     return rows.join(marks, same, "left")
 
 
-def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Texts without passages that occurred earlier in the corpus.
+def remove_repeated_lines(docs: DataFrame) -> DataFrame:
+    """Texts without lines that occurred earlier in the corpus.
 
     Returns (doc_id, text, spans, n_removed) for every row of ``docs``:
     ``spans`` are the [start, end) offsets of the remaining pieces in the
@@ -89,7 +74,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     """
     @F.pandas_udf("text string, spans array<struct<start: long, end: long>>, n_removed long")
     def rewrite(text: pd.Series, lines: pd.Series) -> pd.DataFrame:
-        rows = [cut(t, r, min_words) for t, r in zip(text, lines)]
+        rows = [cut(t, r) for t, r in zip(text, lines)]
         return pd.DataFrame({"text": [t for t, _ in rows], "spans": [s for _, s in rows],
                              "n_removed": [len(old or "") - len(new or "") for old, (new, _) in zip(text, rows)]})
 
@@ -97,12 +82,12 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
             .select("doc.doc_id", rewrite("doc.text", "marks.lines").alias("cut")).select("doc_id", "cut.*"))
 
 
-def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with the same columns and shortened texts. Documents of which
     no word is left are dropped; those that had none before stay."""
     @F.pandas_udf("string")
     def rewrite(text: pd.Series, lines: pd.Series) -> pd.Series:
-        return pd.Series([cut(t, r, min_words)[0] for t, r in zip(text, lines)], dtype=object)
+        return pd.Series([cut(t, r)[0] for t, r in zip(text, lines)], dtype=object)
 
     short = _with_marks(docs).withColumn("short", rewrite("doc.text", "marks.lines"))
     left = F.col("marks").isNull() | F.col("short").rlike(r"[^\x20\x09-\x0D]")

@@ -94,6 +94,12 @@ def test_repeated_passages_leave_with_offsets(spark):
     assert [r["doc_id"] for r in line_dedup.without_repeated_lines(docs).orderBy("doc_id").collect()] == [1, 2]
 
 
+def test_short_repeated_lines_leave(spark):
+    docs = documents(spark, [(i, f"own line {i}\nRead more on our page\n\nlast {i}") for i in range(4)])
+    texts = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert texts == {0: "own line 0\nRead more on our page\n\nlast 0"} | {i: f"own line {i}\n\nlast {i}" for i in (1, 2, 3)}
+
+
 def test_licence_lines(spark):
     docs = documents(spark, [(1, "intro\nreleased under the  MIT license\nbye"), (2, "The licensed driver left early."),
                              (3, "Licensed under CC BY-NC 4.0."), (4, "All rights reserved")])
