@@ -44,6 +44,8 @@ EVENTS = ("insult", "threat", "aimed", "denied", "reported")
 # Bounds of the sample of labelled documents that the model is fitted on.
 MAX_TOXIC = 4_000
 MAX_CLEAN = 8_000
+# An insult is learned from this many toxic texts or more.
+MIN_SUPPORT = 4
 
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 _CLAUSE_END = re.compile(r"[.!?;:\n]+")
@@ -149,21 +151,31 @@ def document_counts(sample: DataFrame) -> DataFrame:
     return sample.select("text").mapInPandas(count, "stem string, n long").groupBy("stem").agg(F.sum("n").alias("n"))
 
 
+def log_chance(in_toxic: int, in_clean: int, toxic: int, clean: int) -> float:
+    """Upper bound (Chernoff) of the log probability that a stem unrelated to
+    toxicity falls on so many toxic texts among those it occurs in."""
+    n, share = in_toxic + in_clean, toxic / (toxic + clean)
+    if in_toxic <= share * n:
+        return 0.0
+    return -(in_toxic * math.log(in_toxic / n / share)
+             + (in_clean * math.log(in_clean / n / (1 - share)) if in_clean else 0.0))
+
+
 def learn_insults(sample: DataFrame) -> dict[str, float]:
     """Words and beginnings that mark toxic texts, with their log odds.
 
-    A stem needs support in a fiftieth of the toxic texts (four at least).
-    Of stems that begin alike the longest with nearly the same support
+    A stem needs four toxic texts, and so few clean ones that among all stems
+    tried less than one would do as well by chance. Of stems that begin alike the longest with nearly the same support
     stands for the others.
     """
     totals = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
-    seen = document_counts(sample.where("toxic = 1")).where(F.col("n") >= max(4, toxic // 50))
+    seen = document_counts(sample.where("toxic = 1")).where(F.col("n") >= MIN_SUPPORT)
     rows = seen.join(document_counts(sample.where("toxic = 0")).withColumnRenamed("n", "clean"), "stem", "left").collect()
     odds = {}
     for r in rows:
         in_toxic, in_clean = (r["n"] + 0.5) / (toxic + 1), ((r["clean"] or 0) + 0.5) / (clean + 1)
-        if in_toxic >= 12 * in_clean:
+        if in_toxic >= 12 * in_clean and log_chance(r["n"], r["clean"] or 0, toxic, clean) < -math.log(len(rows)):
             odds[r["stem"]] = (math.log(in_toxic / in_clean), r["n"])
     longer: Counter = Counter()
     for stem, (_, n) in odds.items():

@@ -208,6 +208,15 @@ def test_toxic_stems_are_learned(spark):
     assert toxicity.remove_toxic(documents(spark, rows), labels).count() == 150
 
 
+def test_rare_insults_are_learned(spark):
+    """An insult in 1% of the toxic texts counts; words spread over all texts do not."""
+    rng = random.Random(9)
+    rows = [(f"{'zork' if i < 12 else 'blarg' if i % 5 == 0 else 'fine'} {sentence(rng, 5)} {rng.choice(['red', 'blue'])}",
+             int(i < 12 or i % 5 == 0)) for i in range(6000)]
+    learned = toxicity.learn_insults(spark.createDataFrame(rows, "text string, toxic int"))
+    assert {s.rstrip("$*") for s in learned} - set(toxicity.SEED_INSULTS.split()) == {"zork", "blarg"}
+
+
 def test_clauses_weigh_more_than_words():
     grammar = toxicity.Grammar({"zork$": 3.0}, toxicity.PRIOR)
     aimed, plain, denied = (grammar.score(t) for t in ("you are a zork", "a zork", "it was not a zork"))
