@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerspark.llm import (decontamination, language, licenses, line_dedup, main_text, mixing, repetition, simhash,
-                             toxicity)
+from ledgerspark.llm import (alignment, decontamination, language, licenses, line_dedup, main_text, mixing, pieces,
+                             repetition, simhash, toxicity)
 from ledgerspark.sources.tables import read_table
 
 
@@ -53,3 +54,20 @@ def repetition_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def toxicity_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from the labelled ones."""
     return toxicity.toxicity(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+
+
+def token_alignment_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers align in every document; the groups
+    of ids are given as a digest."""
+    rows = alignment.aligned(read_table(spark, base_dir, "documents"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return alignment.with_support(rows.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def piece_encoding_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number and digest of every document's SentencePiece ids, and a digest
+    of the text that they decode to."""
+    rows = pieces.tokenise(read_table(spark, base_dir, "documents"))
+    return rows.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+                       F.sha2("decoded", 256).alias("decoded_sha256"))
