@@ -1,95 +1,120 @@
-"""Removal of lines that already occurred elsewhere in the corpus."""
+"""Removal of passages that already occurred elsewhere in the corpus.
+
+Every line is cut into clauses, so that a passage is found wherever it stands
+in a line. Clauses are normalised, hashed and compared over all documents, and
+runs of repeated clauses that are long enough to be a passage are removed.
+"""
 
 from __future__ import annotations
 
+import re
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.storage import materialise
 
+# Where a unit ends: after a line break, and after a punctuation mark before white space.
+UNIT_END = r"(?<=\n)|(?<=[.!?\u2026,;:])(?=[\x20\x09-\x0D])"
+# Consecutive repeated units are a passage if they have this many words in
+# all. Shorter ones (headings, sign-offs, common phrases) recur in unrelated
+# documents.
+MIN_WORDS = 30
+
 
 def occurrences(docs: DataFrame) -> DataFrame:
-    """One row per line that has a word: the row it is in (doc_id and text
+    """One row per unit that has a word: the row it is in (doc_id and text
     hash), its position, and a 128-bit digest of its normalised form
     (lower case, each run of white space one space, ends trimmed)."""
-    unit = F.trim(F.regexp_replace(F.lower("line"), r"[\x20\x09-\x0D]+", " "))
+    unit = F.trim(F.regexp_replace(F.lower("part"), r"[\x20\x09-\x0D]+", " "))
     return (docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
-                        F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
+                        F.posexplode(F.split("text", UNIT_END, -1)).alias("unit_no", "part"))
             .withColumn("unit", unit).where("unit <> ''")
-            .select("doc_id", "text_hash", "line_no",
+            .select("doc_id", "text_hash", "unit_no",
                     F.xxhash64(F.lit(1), "unit").alias("digest_1"), F.xxhash64(F.lit(2), "unit").alias("digest_2")))
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, lines): per document the sorted numbers of its
-    lines whose first occurrence is somewhere else. Occurrences rank by
+def repeated_units(docs: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, units): per document the sorted numbers of its
+    units whose first occurrence is somewhere else. Occurrences rank by
     doc_id (null last), then text, then position."""
-    lines = materialise(occurrences(docs), "line-digests")
-    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "line_no")
-    # Written apart from the lines, so that the join can split a line that very many documents share.
-    first = materialise(lines.groupBy("digest_1", "digest_2").agg(F.min(rank).alias("first"), F.count("*").alias("n"))
-                        .where("n > 1").drop("n"), "line-first")
-    later = lines.join(first, ["digest_1", "digest_2"]).where(~rank.eqNullSafe(F.col("first")))
-    return later.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("line_no")).alias("lines"))
-
-
-def cut(text: str | None, repeated) -> tuple[str | None, list[dict]]:
-    """``text`` without the lines numbered in ``repeated``, and the
-    [start, end) offsets, in code points of the original, of what remains."""
+    units = materialise(occurrences(docs), "unit-digests")
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "unit_no")
+    # Written apart from the units, so that the join can split a unit that very many documents share.
+    first = materialise(units.groupBy("digest_1", "digest_2").agg(F.min(rank).alias("first"), F.count("*").alias("n"))
+                        .where("n > 1").drop("n"), "unit-first")
+    later = units.join(first, ["digest_1", "digest_2"]).where(~rank.eqNullSafe(F.col("first")))
+    return later.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("unit_no")).alias("units"))
+
+
+def cut(text: str | None, repeated, min_words: int) -> tuple[str | None, list[dict]]:
+    """``text`` without the runs of units numbered in ``repeated`` that have
+    ``min_words`` words or more, and the [start, end) offsets, in code points
+    of the original, of what remains. Units without a word neither end a run
+    nor leave with it."""
     if text is None:
         return None, []
-    lines = text.split("\n")
-    removed = set() if repeated is None else {int(i) for i in repeated}
-    kept, spans, at = [], [], 0
-    for i, line in enumerate(lines):
+    if repeated is None:
+        return text, [{"start": 0, "end": len(text)}]
+    units = re.split(UNIT_END, text)
+    marked, removed, run, words = {int(i) for i in repeated}, set(), [], 0
+    for i, unit in enumerate([*units, "end"]):
+        if i in marked:
+            run.append(i)
+            words += len(unit.split())
+        elif i == len(units) or unit.strip():
+            if words >= min_words:
+                removed.update(run)
+            run, words = [], 0
+    spans, at = [], 0
+    for i, unit in enumerate(units):
         if i not in removed:
-            kept.append(line)
-            if spans and spans[-1]["end"] == at - 1:
-                spans[-1]["end"] = at + len(line)
+            if spans and spans[-1]["end"] == at:
+                spans[-1]["end"] = at + len(unit)
             else:
-                spans.append({"start": at, "end": at + len(line)})
-        at += len(line) + 1
-    return "\n".join(kept), spans
+                spans.append({"start": at, "end": at + len(unit)})
+        at += len(unit)
+    return "".join(text[s["start"]:s["end"]] for s in spans), spans
 
 
 def _with_marks(docs: DataFrame) -> DataFrame:
-    """``docs`` with the numbers of its repeated lines, as struct columns
+    """``docs`` with the numbers of its repeated units, as struct columns
     ``doc`` and ``marks`` so that no name can clash."""
-    marks = repeated_lines(docs).select(F.struct("doc_id", "text_hash", "lines").alias("marks"))
+    marks = repeated_units(docs).select(F.struct("doc_id", "text_hash", "units").alias("marks"))
     rows = docs.select(F.struct("*").alias("doc"))
     same = (F.col("doc.doc_id").eqNullSafe(F.col("marks.doc_id"))
             & (F.xxhash64("doc.text") == F.col("marks.text_hash")))
     return rows.join(marks, same, "left")
 
 
-def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """Texts without lines that occurred earlier in the corpus.
+def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Texts without passages that occurred earlier in the corpus.
 
     Returns (doc_id, text, spans, n_removed) for every row of ``docs``:
     ``spans`` are the [start, end) offsets of the remaining pieces in the
     original text and ``n_removed`` the number of characters taken out. The
-    earliest occurrence of every line stays. Null texts stay null with no
-    spans; rows that are equal in doc_id and text count as one document.
+    earliest occurrence of every unit stays, and so do repeated units in runs
+    of fewer than ``min_words`` words. Null texts stay null with no spans; rows that are equal in doc_id and text count as one document.
     """
     @F.pandas_udf("text string, spans array<struct<start: long, end: long>>, n_removed long")
-    def rewrite(text: pd.Series, lines: pd.Series) -> pd.DataFrame:
-        rows = [cut(t, r) for t, r in zip(text, lines)]
+    def rewrite(text: pd.Series, units: pd.Series) -> pd.DataFrame:
+        rows = [cut(t, r, min_words) for t, r in zip(text, units)]
         return pd.DataFrame({"text": [t for t, _ in rows], "spans": [s for _, s in rows],
                              "n_removed": [len(old or "") - len(new or "") for old, (new, _) in zip(text, rows)]})
 
     return (_with_marks(docs.select("doc_id", "text"))
-            .select("doc.doc_id", rewrite("doc.text", "marks.lines").alias("cut")).select("doc_id", "cut.*"))
+            .select("doc.doc_id", rewrite("doc.text", "marks.units").alias("cut")).select("doc_id", "cut.*"))
 
 
-def without_repeated_lines(docs: DataFrame) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with the same columns and shortened texts. Documents of which
     no word is left are dropped; those that had none before stay."""
     @F.pandas_udf("string")
-    def rewrite(text: pd.Series, lines: pd.Series) -> pd.Series:
-        return pd.Series([cut(t, r)[0] for t, r in zip(text, lines)], dtype=object)
+    def rewrite(text: pd.Series, units: pd.Series) -> pd.Series:
+        return pd.Series([cut(t, r, min_words)[0] for t, r in zip(text, units)], dtype=object)
 
-    short = _with_marks(docs).withColumn("short", rewrite("doc.text", "marks.lines"))
+    short = _with_marks(docs).withColumn("short", rewrite("doc.text", "marks.units"))
     left = F.col("marks").isNull() | F.col("short").rlike(r"[^\x20\x09-\x0D]")
     return short.where(left).select(*[F.col("short").alias("text") if c == "text" else F.col("doc")[c].alias(c)
                                       for c in docs.columns])

@@ -83,21 +83,43 @@ def test_one_document_of_each_group_stays(spark):
 
 def test_repeated_passages_leave_with_offsets(spark):
     rng = random.Random(2)
-    passage, own, short = sentence(rng, 30), sentence(rng, 30), "All the best"
+    passage, own, short = sentence(rng, 40), sentence(rng, 40), "All the best"
     docs = documents(spark, [(1, f"{passage}\n{short}"), (2, f"{own}\n{passage.upper()}  \n{short}\nend"), (3, passage)])
     rows = {r["doc_id"]: r for r in line_dedup.remove_repeated_lines(docs).collect()}
     original = {r["doc_id"]: r["text"] for r in docs.collect()}
     assert rows[1]["text"] == original[1] and rows[3]["text"] == ""
     assert rows[2]["text"] == f"{own}\nend"
     for i, r in rows.items():
-        assert "\n".join(original[i][s["start"]:s["end"]] for s in r["spans"]) == r["text"]
+        assert "".join(original[i][s["start"]:s["end"]] for s in r["spans"]) == r["text"]
     assert [r["doc_id"] for r in line_dedup.without_repeated_lines(docs).orderBy("doc_id").collect()] == [1, 2]
 
 
-def test_short_repeated_lines_leave(spark):
-    docs = documents(spark, [(i, f"own line {i}\nRead more on our page\n\nlast {i}") for i in range(4)])
-    texts = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(docs).collect()}
-    assert texts == {0: "own line 0\nRead more on our page\n\nlast 0"} | {i: f"own line {i}\n\nlast {i}" for i in (1, 2, 3)}
+def test_repeated_passages_equal_a_sequential_pass(spark):
+    """Documents made from a few sentences, in order, each with its own words in between."""
+    rng = random.Random(12)
+    pool = [sentence(rng, rng.randint(3, 25)) + rng.choice([".", ",", "!\n", ";", "\n"]) for _ in range(25)]
+    rows = [(i, " ".join(rng.choice(pool) if rng.random() < 0.7 else sentence(rng, 6) + "." for _ in range(rng.randint(1, 12))))
+            for i in range(80)] + [(None, pool[0] * 12), (90, None), (91, "")]
+    seen, expected = set(), {}
+    for i, text in rows[:80]:
+        units = re.split(r"(?<=\n)|(?<=[.,!;])(?=\s)", text)
+        old = []
+        for unit in units:
+            key = " ".join(unit.lower().split())
+            old.append(None if not key else key in seen)
+            seen.add(key)
+        kept, run = "", []
+        for unit, repeated in [*zip(units, old), ("", False)]:
+            if repeated is False:
+                kept += "".join(u for u, r in run if r is None or sum(len(x.split()) for x, _ in run) < 30) + unit
+                run = []
+            else:
+                run.append((unit, repeated))
+        expected[i] = kept
+    found = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(documents(spark, rows)).collect()}
+    assert {i: found[i] for i in expected} == expected
+    assert sum(expected[i] != text for i, text in rows[:80]) > 20
+    assert found[90] is None and found[91] == ""
 
 
 def test_licence_lines(spark):
