@@ -14,10 +14,12 @@ small row (one entry per category) that is joined to every description.
 from __future__ import annotations
 
 import dataclasses
+import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerspark.functions.dates import as_date
 from ledgerspark.operators.taxonomy import UNCATEGORIZED
 from ledgerspark.session import checkpoint_dir
 from ledgerspark.sources.sinks import write_table
@@ -197,6 +199,29 @@ def classifier_predict(ledger: DataFrame, model: NaiveBayesModel) -> DataFrame:
                     F.when(has, F.bround(prob, 2)).otherwise(F.lit(0.0)).alias("confidence"))
 
 
+def backtest_rows(ledger: DataFrame, test_from: str | _dt.date) -> tuple[DataFrame, DataFrame]:
+    """Labelled, dated rows before ``test_from``, which train a model, and
+    those from then on, which test it."""
+    rows = training_rows(ledger).where(F.col("txn_date").isNotNull())
+    day = F.lit(as_date(test_from))
+    return rows.where(F.col("txn_date") < day), rows.where(F.col("txn_date") >= day)
+
+
+def backtest_scores(tested: DataFrame, model: NaiveBayesModel) -> DataFrame:
+    """Per category that tested rows store or are predicted as: how many
+    store it (``actual``), are ``predicted`` as it and both (``correct``),
+    with precision and recall (null without a divisor)."""
+    predicted = classifier_predict(tested, model).select("seq", F.col("category").alias("guess"))
+    pairs = tested.select("seq", "category").join(predicted, "seq").groupBy("category", "guess").agg(F.count("*").alias("n"))
+    n, same = F.col("n"), F.col("category") == F.col("guess")
+    sides = F.array(F.struct(F.col("category").alias("category"), n.alias("actual"), F.lit(0).alias("predicted"), F.lit(0).alias("correct")),
+                    F.struct(F.col("guess"), F.lit(0), n, F.when(same, n).otherwise(0)))
+    totals = pairs.select(F.inline(sides)).groupBy("category").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("actual", "predicted", "correct")])
+    return totals.select("*", F.try_divide("correct", "predicted").alias("precision"),
+                         F.try_divide("correct", "actual").alias("recall"))
+
+
 def dismissed_lower(raw: Column) -> Column:
     """Dismissed names from the stored text: comma-split, trimmed,
     lower-cased, empty pieces dropped."""

@@ -51,11 +51,9 @@ def alert_category_thresholds_job(spark: SparkSession, base_dir: str) -> DataFra
     return alerts.alert_category_thresholds(*_inputs(spark, base_dir))
 
 
-def savings_advice_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every alert per person in fixed order, or one info row."""
-    rows, months = _inputs(spark, base_dir)
-    caps = common.table(spark, base_dir, "caps")
-    items = recurring_items(spark, base_dir, with_history=False)
+def all_advice(rows: DataFrame, months: DataFrame, caps: DataFrame, items: DataFrame) -> DataFrame:
+    """Every alert per person in fixed order, or one info row, from the
+    advice rows, ranked months, caps and recurring items."""
     return alerts.savings_advice(
         rows.select("person").distinct(),
         alerts.alert_cash_cushion(rows), alerts.alert_savings_target(rows, months),
@@ -64,6 +62,13 @@ def savings_advice_job(spark: SparkSession, base_dir: str) -> DataFrame:
         alerts.alert_category_thresholds(rows, months))
 
 
+def savings_advice_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every alert per person in fixed order, or one info row."""
+    rows, months = _inputs(spark, base_dir)
+    return all_advice(rows, months, common.table(spark, base_dir, "caps"),
+                      recurring_items(spark, base_dir, with_history=False))
+
+
 def health_savings_rate_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Savings-rate pillar of the health score (last three complete months)."""
     return health.health_savings_rate(*_inputs(spark, base_dir))
@@ -90,11 +95,9 @@ def health_spending_stability_job(spark: SparkSession, base_dir: str) -> DataFra
     return health.health_spending_stability(*_inputs(spark, base_dir))
 
 
-def health_score_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Weighted health score, grade and weakest pillar per person."""
-    rows, months = _inputs(spark, base_dir)
-    caps = common.table(spark, base_dir, "caps")
-    items = recurring_items(spark, base_dir, with_history=False)
+def scored_health(rows: DataFrame, months: DataFrame, caps: DataFrame, items: DataFrame) -> DataFrame:
+    """Weighted health score, grade and weakest pillar per person, from the
+    advice rows, ranked months, caps and recurring items."""
     return health.health_score({
         "savings_rate": health.health_savings_rate(rows, months),
         "cash_cushion": health.health_cash_cushion(rows, months),
@@ -102,3 +105,10 @@ def health_score_job(spark: SparkSession, base_dir: str) -> DataFrame:
         "subscription_load": health.health_subscription_load(rows, months, items),
         "spending_stability": health.health_spending_stability(rows, months),
     })
+
+
+def health_score_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weighted health score, grade and weakest pillar per person."""
+    rows, months = _inputs(spark, base_dir)
+    return scored_health(rows, months, common.table(spark, base_dir, "caps"),
+                         recurring_items(spark, base_dir, with_history=False))

@@ -9,7 +9,7 @@ from ledgerspark.functions.text import merchant_key
 from ledgerspark.operators import classifier as nb
 from ledgerspark.operators.edits import review_decisions
 from ledgerspark.plans import common
-from ledgerspark.session import output_dir
+from ledgerspark.session import output_dir, setting
 from ledgerspark.sources.sinks import write_table
 
 
@@ -70,3 +70,10 @@ def review_decisions_job(spark: SparkSession, base_dir: str) -> DataFrame:
                  .select("seq", "decided_at", "d.*")
                  .select("seq", "decided_at", "excluded", F.when(chosen != "", chosen).alias("override")))
     return review_decisions(group, decisions, key="seq")
+
+
+def classifier_backtest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well a model trained on the past labels what came after, per
+    category."""
+    past, later = nb.backtest_rows(common.table(spark, base_dir, "ledger"), setting(spark, "test_from"))
+    return nb.backtest_scores(later, trained_model(spark, past))

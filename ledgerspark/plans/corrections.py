@@ -23,6 +23,16 @@ def learn_rules_job(spark: SparkSession, base_dir: str) -> DataFrame:
                              common.table(spark, base_dir, "merchant_rules"))
 
 
+def rule_book_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merchant rules rebuilt from all decisions and written, with the ledger
+    rows that each covers and could still label."""
+    ledger = common.table(spark, base_dir, "ledger")
+    rules = write_table(edits.rebuilt_rules(ledger, common.table(spark, base_dir, "edits"),
+                                            common.table(spark, base_dir, "merchant_rules")),
+                        output_dir(spark, "merchant_rules"))
+    return edits.rule_reach(ledger, rules)
+
+
 def recategorize_scope_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ledger after scoped recategorisations (single row, year or all time)."""
     out = edits.recategorize_scope(common.ledger(spark, base_dir), common.table(spark, base_dir, "edits"))

@@ -1240,6 +1240,45 @@ SELECT CAST(seq AS VARCHAR) AS seq, coalesce(txn_id, '') AS txn_id, coalesce(str
 FROM d
 """
 
+# Months of the preset periods on 2025-12-15 and the default month range.
+PERIOD_DASHBOARDS_SQL = FLOWS_CTE + """,
+pers(period, a, b) AS (VALUES ('all_time', '0000-00', '9999-99'), ('last_month', '2025-11', '2025-11'),
+  ('last_3_months', '2025-10', '2025-12'), ('last_6_months', '2025-07', '2025-12'), ('ytd', '2025-01', '2025-12'),
+  ('custom', '2024-01', '2024-06')),
+who AS (SELECT person AS reader, * FROM fl WHERE txn_date IS NOT NULL AND person <> 'All Users'
+  UNION ALL SELECT 'All Users', * FROM fl WHERE txn_date IS NOT NULL),
+x AS (SELECT reader, period, flow, month, category, account, merchant, abs(amount) AS v
+  FROM who JOIN pers ON month BETWEEN a AND b),
+fs AS (SELECT reader, period, f.flow, sum(CASE WHEN x.flow = f.flow THEN v ELSE 0 END) AS total FROM x,
+  (VALUES ('Income'), ('Expense'), ('Savings'), ('Transfer')) f(flow) GROUP BY ALL),
+m AS (SELECT reader, period, flow, merchant, sum(v) AS total FROM x WHERE flow IN ('Income', 'Expense')
+  GROUP BY reader, period, flow, merchant
+  QUALIFY row_number() OVER (PARTITION BY reader, period, flow ORDER BY sum(v) DESC, merchant) <= 5),
+o AS (SELECT reader, period, 'flow' AS section, flow, flow AS name, total FROM fs
+UNION ALL SELECT reader, period, 'month', flow, month, sum(v) FROM x WHERE flow <> 'Transfer' GROUP BY ALL
+UNION ALL SELECT reader, period, 'category', flow, category, sum(v) FROM x
+  WHERE flow <> 'Transfer' AND category IS NOT NULL GROUP BY ALL
+UNION ALL SELECT reader, period, 'account', flow, account, sum(v) FROM x
+  WHERE flow = 'Expense' AND account IS NOT NULL GROUP BY ALL
+UNION ALL SELECT reader, period, 'merchant', flow, merchant, total FROM m)
+SELECT reader AS person, period, section, flow, name, CAST(total AS DECIMAL(28,2)) AS total FROM o
+"""
+
+RULE_BOOK_SQL = "WITH " + _KEYED_CTE + """,
+e AS (SELECT seq AS es, txn_id, trim(category) AS c FROM edits WHERE trim(category) <> ''
+  AND ((action = 'confirm' AND trim(category) <> 'Uncategorized') OR (action = 'recategorize' AND lower(scope) = 'all'))),
+f AS (SELECT txn_id, merchant FROM k QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY seq) = 1),
+d AS (SELECT merchant, arg_max(c, es) AS c, min(es) AS fs FROM e JOIN f USING (txn_id) WHERE merchant <> '' GROUP BY 1),
+ex AS (SELECT merchant, min(rule_order) AS ro, arg_max({'v': category}, rule_order).v AS rc
+       FROM merchant_rules WHERE merchant IS NOT NULL GROUP BY merchant),
+b AS (SELECT ex.merchant, ex.ro, coalesce(d.c, ex.rc) AS category FROM ex LEFT JOIN d USING (merchant)
+  UNION ALL SELECT merchant, (SELECT coalesce(max(rule_order), 0) FROM merchant_rules) + row_number() OVER (ORDER BY fs), c
+  FROM d WHERE merchant NOT IN (SELECT merchant FROM ex)),
+n AS (SELECT merchant, count(*) AS rows, count(*) FILTER (category = 'Uncategorized') AS open FROM k GROUP BY 1)
+SELECT merchant, ro AS rule_order, category, coalesce(rows, 0) AS rows, coalesce(open, 0) AS uncategorized
+FROM b LEFT JOIN n USING (merchant) WHERE trim(merchant) <> '' AND trim(category) <> ''
+"""
+
 
 def load_all() -> dict[str, str]:
     """Job name -> DuckDB SQL, for every job that has one."""

@@ -9,11 +9,14 @@ run starts afresh.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.plans import common
 from ledgerspark.plans.feed import LEDGER_OUT, cutover_setting
 from ledgerspark.session import output_dir, setting
+from ledgerspark.sources.sinks import write_table
 from ledgerspark.streaming import feed as feed_stream
 from ledgerspark.streaming import statements as statement_stream
 
@@ -38,10 +41,14 @@ def statement_stream_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame
 
 def feed_stream_sync_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apply the feed pages table as a stream, each connection resuming
-    after its saved cursor, then return the synced ledger."""
+    after its saved cursor, then return the synced ledger. The cursors that
+    the connections have reached are written beside the stream's progress."""
     state = _state_dir(spark, "feed_stream")
     person = setting(spark, "feed_person") or None
     conns = common.table(spark, base_dir, "feed_connections")
     ledger = common.ledger(spark, base_dir)
     feed_stream.start_feed_sync(spark, base_dir, state).awaitTermination()
+    log = feed_stream.page_log(spark, state)
+    if log is not None:
+        write_table(feed_stream.reached_cursors(log, conns), f"{state}/cursors/{uuid.uuid4().hex}")
     return feed_stream.synced_ledger(spark, ledger, state, conns, cutover_setting(spark), person).select(*LEDGER_OUT)

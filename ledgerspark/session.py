@@ -39,6 +39,14 @@ JOB_DEFAULTS = {
     "search": "market",
     "keyword": "venmo",
     "limit": "80",
+    # Day of the dashboards of preset periods (their chosen month range is
+    # start_month to end_month).
+    "period_as_of": "2025-12-15",
+    # First day whose labels test the classifier; earlier ones train it.
+    "test_from": "2025-01-01",
+    # Folder of a nightly run; a run started again on the same folder goes on
+    # after its last finished stage (empty: a new folder).
+    "run_dir": "",
     # Feed rows dated before this day are ignored ("none" applies all).
     "cutover": "2024-01-01",
     # Only this profile's bank connections are synced by the feed stream

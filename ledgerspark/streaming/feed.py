@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerspark.session import checkpoint_dir
 from ledgerspark.sources.feed import distinct_pages, feed_apply_changes
+from ledgerspark.sources.tables import stream_table
 
 
 def chain_positions(pages: DataFrame) -> DataFrame:
@@ -75,20 +76,11 @@ def reached_cursors(pages: DataFrame, connections: DataFrame) -> DataFrame:
             .select("item_id", "person", F.coalesce("reached", "cursor").alias("cursor")))
 
 
-def feed_page_stream(spark: SparkSession, pages_dir: str, table_glob: str = "feed_pages.parquet",
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming DataFrame of feed-page rows landing under ``pages_dir``."""
-    schema = spark.read.parquet(f"{pages_dir.rstrip('/')}/{table_glob}").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", table_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(pages_dir)
-
-
 def page_log(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """The pages received so far; None before the first batch."""
+    """The pages received so far; None before the first one."""
     try:
-        return spark.read.parquet(f"{state_dir.rstrip('/')}/pages")
+        log = spark.read.parquet(f"{state_dir.rstrip('/')}/pages")
+        return None if log.isEmpty() else log
     except AnalysisException as err:
         if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
@@ -110,6 +102,6 @@ def start_feed_sync(spark: SparkSession, pages_dir: str, state_dir: str,
     """Start the stream that appends landing pages to the log under
     ``state_dir``; started again on the same folder it resumes."""
     base = state_dir.rstrip("/")
-    writer = (feed_page_stream(spark, pages_dir, table_glob, max_files_per_trigger).writeStream.format("parquet")
+    writer = (stream_table(spark, pages_dir, table_glob, max_files_per_trigger).writeStream.format("parquet")
               .option("path", f"{base}/pages").option("checkpointLocation", f"{base}/checkpoint"))
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()

@@ -25,17 +25,7 @@ from ledgerspark.operators import rules
 from ledgerspark.operators.merge import upsert_last_wins
 from ledgerspark.sources import statements as st
 from ledgerspark.sources.ledger import ledger_scan
-
-
-def statement_stream(spark: SparkSession, files_dir: str, table_glob: str = "statement_files.parquet",
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming DataFrame of statement-file rows landing under
-    ``files_dir`` (files matching ``table_glob``)."""
-    schema = spark.read.parquet(f"{files_dir.rstrip('/')}/{table_glob}").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", table_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(files_dir)
+from ledgerspark.sources.tables import stream_table
 
 
 def parse_batch(files: DataFrame, connections: DataFrame, merchant_rules: DataFrame,
@@ -65,7 +55,7 @@ def start_statement_ingest(spark: SparkSession, files_dir: str, state_dir: str,
         new = parse_batch(batch, connections, merchant_rules, feed_mode)
         new.write.mode("errorifexists").parquet(f"{rows_dir}/batch_id={batch_id}_{uuid.uuid4().hex[:8]}")
 
-    stream = statement_stream(spark, files_dir, table_glob, max_files_per_trigger)
+    stream = stream_table(spark, files_dir, table_glob, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(apply_batch).option(
         "checkpointLocation", f"{state_dir.rstrip('/')}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -1,5 +1,6 @@
 """TF-IDF and naive Bayes against a direct Python computation on built rows."""
 
+import datetime as dt
 import math
 import re
 from collections import Counter, defaultdict
@@ -100,3 +101,25 @@ def test_no_model_below_five_rows(spark):
     model = nb.classifier_train(small)
     assert model.classes.count() == 0
     assert {tuple(r)[1:] for r in nb.classifier_predict(small, model).collect()} == {("Uncategorized", 0.0)}
+
+
+def test_backtest_laws(spark):
+    """Counts add up, and what is predicted does not depend on the tested labels."""
+    day = dt.date(2025, 1, 1)
+    past = [dict(description=d, category=c, amount=-1, txn_date=day - dt.timedelta(days=i + 1))
+            for i, (d, c) in enumerate([("corner cafe", "Dining"), ("harbour cafe", "Dining"), ("city bus", "Travel"),
+                                        ("night bus", "Travel"), ("corner cafe", "Dining"), ("old bus", "Travel")])]
+    later = [("corner cafe", "Dining"), ("night bus", "Dining"), ("city bus", "Travel"), ("new cafe", "Pets")]
+
+    def scores(labels, rows=past):
+        ledger = ledger_df(spark, rows + [dict(description=d, category=c, amount=-1, txn_date=day) for d, c in labels]
+                           + [dict(description="undated", category="Pets", amount=-1)])
+        train, tested = nb.backtest_rows(ledger, "2025-01-01")
+        return {r["category"]: tuple(r)[1:] for r in nb.backtest_scores(tested, nb.classifier_train(train)).collect()}
+
+    assert scores(later) == {"Dining": (2, 2, 1, 0.5, 0.5), "Travel": (1, 2, 1, 0.5, 1.0), "Pets": (1, 0, 0, None, 0.0)}
+    changed = scores([(d, "Hobby") for d, _ in later])
+    assert {c: r[1] for c, r in changed.items()} == {"Dining": 2, "Travel": 2, "Hobby": 0}
+    # Too few rows for a model.
+    assert scores(later, past[:2]) == {"Uncategorized": (0, 4, 0, 0.0, None), "Dining": (2, 0, 0, None, 0.0),
+                                       "Travel": (1, 0, 0, None, 0.0), "Pets": (1, 0, 0, None, 0.0)}

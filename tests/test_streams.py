@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators import rules
 from ledgerspark.operators.merge import upsert_last_wins
+from ledgerspark.plans import streams as stream_jobs
+from ledgerspark.plans.ingest import statement_upload_ingest_job
 from ledgerspark.sources.feed import feed_apply_changes
 from ledgerspark.sources.ledger import ledger_scan
 from ledgerspark.streaming import feed as feed_stream
 from ledgerspark.streaming import statements as statement_stream
+from tests.conftest import data_dir
 from tests.helpers import ledger_df
 from tests.test_statements import FILES
 
@@ -21,6 +24,10 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
+def _texts(df):
+    return sorted(map(str, df.collect()))
+
+
 def _land(df, folder, name):
     df.coalesce(1).write.parquet(f"{folder}/{name}")
     part = [f for f in os.listdir(f"{folder}/{name}") if f.endswith(".parquet")][0]
@@ -102,6 +109,33 @@ def test_feed_stream_restart_equals_batch(spark):
     assert reached == {"A": "c3", "B": "d1"}
 
 
+def _folder_tables(spark, source, names):
+    """A copy of stored tables in which each is a folder of part files."""
+    base = tempfile.mkdtemp(prefix="folder-tables-")
+    for name in os.listdir(source):
+        if name.endswith(".parquet"):
+            df = spark.read.parquet(f"{source}/{name}")
+            df.repartition(3).write.parquet(f"{base}/{name}") if name[:-8] in names else os.symlink(f"{source}/{name}", f"{base}/{name}")
+    return base
+
+
+def test_streams_read_tables_stored_as_folders(spark):
+    files = data_dir("sf0.001")
+    folders = _folder_tables(spark, files, ["statement_files", "feed_pages"])
+    for job in (stream_jobs.statement_stream_ingest_job, stream_jobs.feed_stream_sync_job):
+        assert _texts(job(spark, folders)) == _texts(job(spark, files))
+    assert _texts(stream_jobs.statement_stream_ingest_job(spark, folders)) == _texts(statement_upload_ingest_job(spark, files))
+
+
+def test_feed_stream_without_pages_leaves_the_ledger(spark):
+    files = data_dir("sf0.001")
+    base = _folder_tables(spark, files, [])
+    os.unlink(f"{base}/feed_pages.parquet")
+    spark.read.parquet(f"{files}/feed_pages.parquet").limit(0).write.parquet(f"{base}/feed_pages.parquet")
+    got = stream_jobs.feed_stream_sync_job(spark, base)
+    assert _texts(got) == _texts(ledger_scan(spark.read.parquet(f"{files}/ledger.parquet")).select(*got.columns))
+
+
 def test_old_pages_before_a_gap_are_not_new(spark):
     links = [(1, "", "c1"), (4, "c3", "c4"), (5, "c4", "c4")]
     pages = _page(spark, *[(p, "A", a, b, [], [], []) for p, a, b in links])
