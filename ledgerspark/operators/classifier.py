@@ -213,11 +213,15 @@ def backtest_scores(tested: DataFrame, model: NaiveBayesModel) -> DataFrame:
     with precision and recall (null without a divisor)."""
     predicted = classifier_predict(tested, model).select("seq", F.col("category").alias("guess"))
     pairs = tested.select("seq", "category").join(predicted, "seq").groupBy("category", "guess").agg(F.count("*").alias("n"))
-    n, same = F.col("n"), F.col("category") == F.col("guess")
-    sides = F.array(F.struct(F.col("category").alias("category"), n.alias("actual"), F.lit(0).alias("predicted"), F.lit(0).alias("correct")),
-                    F.struct(F.col("guess"), F.lit(0), n, F.when(same, n).otherwise(0)))
+    n, none = F.col("n"), F.lit(0).cast("bigint")
+
+    def side(category: Column, *counts: Column) -> Column:
+        return F.struct(category.alias("category"), *[c.alias(name) for c, name in zip(counts, ("actual", "predicted", "correct"))])
+
+    sides = F.array(side(F.col("category"), n, none, none),
+                    side(F.col("guess"), none, n, F.when(F.col("category") == F.col("guess"), n).otherwise(none)))
     totals = pairs.select(F.inline(sides)).groupBy("category").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ("actual", "predicted", "correct")])
+        *[F.sum(c).alias(c) for c in ("actual", "predicted", "correct")])
     return totals.select("*", F.try_divide("correct", "predicted").alias("precision"),
                          F.try_divide("correct", "actual").alias("recall"))
 
