@@ -28,24 +28,43 @@ def worth(block: Block) -> float:
 
 def best_container(blocks: list[Block]) -> str:
     """Path of the container with the most prose, the innermost of equals;
-    empty if the page has no text."""
+    empty if the page has no text. An article element around it, or one that
+    has more than half of that prose, stands for it."""
     scores: dict[str, float] = defaultdict(float)
     for b in blocks:
         parts = b.path.split("/")
         for depth in range(1, len(parts) + 1):
             scores["/".join(parts[:depth])] += worth(b)
-    return max(scores, key=lambda p: (scores[p], p.count("/"), p)) if scores else ""
+    best = max(scores, key=lambda p: (scores[p], p.count("/"), p)) if scores else ""
+    parts = best.split("/")
+    for i, part in enumerate(parts):
+        if part.split(".")[0] == "article":
+            # Linked titles and lists of sources belong to the article that they stand in.
+            return "/".join(parts[:i + 1])
+    articles = [p for p in scores if p.rpartition("/")[2].split(".")[0] == "article" and scores[p] > scores[best] / 2]
+    return max(articles, key=lambda p: (scores[p], -p.count("/"), p)) if articles else best
+
+
+def inside(blocks: list[Block], path: str) -> list[Block]:
+    """The blocks of a container without the parts beside the article."""
+    return [b for b in blocks if not b.aside and f"{b.path}/".startswith(f"{path}/")]
 
 
 def main_text(html: str | None, paths) -> str:
-    """Blocks inside the first of ``paths`` that the page has text in, else
-    inside the page's own best container; two line feeds between blocks."""
+    """Blocks inside the one of ``paths`` with the most prose on the page,
+    else inside the page's own best container; two line feeds between blocks.
+
+    ``paths`` begin with the one of most votes. A container around one with
+    more votes does not compete with it: it would win by what the vote left out.
+    """
     blocks = page_blocks(html)
-    for path in [*(paths if paths is not None else []), best_container(blocks)]:
-        inside = [b.text for b in blocks if not b.aside and f"{b.path}/".startswith(f"{path}/")]
-        if inside:
-            return "\n\n".join(inside)
-    return "\n\n".join(b.text for b in blocks if not b.aside)
+    read: dict[str, list[Block]] = {}
+    for path in paths if paths is not None else []:
+        if not any(p.startswith(f"{path}/") for p in read) and (found := inside(blocks, path)):
+            read[path] = found
+    best = (max(read.values(), key=lambda found: sum(b.prose for b in found)) if read
+            else inside(blocks, best_container(blocks)) or [b for b in blocks if not b.aside])
+    return "\n\n".join(b.text for b in best)
 
 
 def host_paths(pages: DataFrame) -> DataFrame:
