@@ -17,8 +17,8 @@ from ledgerspark.session import broadcast_if_small
 # words of a stretch of 8 to 25 is replaced, one seed fits between them
 # somewhere, so every passage that the verification accepts has a hit.
 SEEDS = ((0, 1, 2, 3, 4), (0, 1, 3, 5, 6), (0, 2, 3, 6, 7), (0, 1, 4, 6, 7))
-# Shorter items are too common to tell.
-MIN_ITEM_WORDS = 8
+# Items with fewer words than this have no room for seeds and must occur word for word.
+SEEDED_WORDS = 8
 # A document is contaminated if this share of a stretch of benchmark words
 # (WINDOW of them, or the whole item if it is shorter) stands in it in place.
 MIN_OVERLAP = 0.8
@@ -46,18 +46,43 @@ def _seed_hashes(texts: DataFrame) -> DataFrame:
             .drop("words", "i", "kind"))
 
 
+def verbatim(docs: DataFrame, short: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, item, overlap): the items of ``short`` (item,
+    words), each below SEEDED_WORDS long, that occur whole in documents."""
+    lengths = [r["n"] for r in short.select(F.size("words").alias("n")).distinct().collect()]
+    phrase = F.concat_ws(" ", F.slice("words", F.col("at") + 1, F.col("n")))
+    probes = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), tokens("text").alias("words"))
+              .where(F.size("words") > 0)
+              .select("*", F.explode(F.sequence(F.lit(0), F.size("words") - 1)).alias("at"))
+              .select("*", F.explode(F.array(*[F.lit(n) for n in lengths]).cast("array<int>")).alias("n"))
+              .where(F.col("at") + F.col("n") <= F.size("words"))
+              .select("doc_id", "text_hash", phrase.alias("phrase")))
+    phrases = short.select("item", F.concat_ws(" ", "words").alias("phrase"))
+    return (probes.join(broadcast_if_small(phrases, BROADCAST_SEEDS), "phrase")
+            .select("doc_id", "text_hash", "item", F.lit(1.0).alias("overlap")).distinct())
+
+
 def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, item_id, overlap): benchmark items found in
-    documents, with the largest share of a stretch that matches in place."""
-    items = materialise(benchmark.select("item_id", tokens("text").alias("words")).where(F.size("words") >= MIN_ITEM_WORDS)
-                        .dropDuplicates(["words"]), "benchmark-words")
+    """(doc_id, text_hash, item, overlap): benchmark items found in
+    documents, with the largest share of a stretch that matches in place.
+    ``item`` is a hash of the item's words, so items need no id."""
+    words = materialise(benchmark.select(tokens("text").alias("words")).where(F.size("words") > 0).distinct()
+                        .select(F.xxhash64("words").alias("item"), "words"), "benchmark-words")
+    short = words.where(F.size("words") < SEEDED_WORDS)
+    found = similar(docs, words.where(F.size("words") >= SEEDED_WORDS))
+    return found if short.isEmpty() else found.unionByName(verbatim(docs, short))
+
+
+def similar(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, item, overlap) for ``items`` (item, words) long
+    enough for seeds, some words of which may be replaced."""
     # A seed that repeats inside an item counts where it first occurs.
-    seeds = _seed_hashes(items).groupBy("item_id", "seed").agg(F.min("at").alias("item_at"))
+    seeds = _seed_hashes(items).groupBy("item", "seed").agg(F.min("at").alias("item_at"))
     probes = _seed_hashes(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), tokens("text").alias("words")))
     # A hit tells by how many words item and document are shifted, and which WINDOW of the item it starts in.
     place = F.struct((F.col("at") - F.col("item_at")).alias("shift"), F.floor(F.col("item_at") / WINDOW).cast("int").alias("part"))
     hits = materialise(probes.join(broadcast_if_small(seeds, BROADCAST_SEEDS), "seed")
-                       .groupBy(F.col("doc_id").alias("of_doc"), F.col("text_hash").alias("of_text"), "item_id")
+                       .groupBy(F.col("doc_id").alias("of_doc"), F.col("text_hash").alias("of_text"), "item")
                        .agg(F.collect_set(place).alias("places")), "benchmark-hits")
 
     def matches(hit: Column) -> Column:
@@ -71,12 +96,12 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                             lambda i: F.aggregate(F.slice("same", i, window), F.lit(0), lambda a, x: a + x))
     rows = docs.select("doc_id", "text")
     found = rows.join(hits, rows["doc_id"].eqNullSafe(hits["of_doc"]) & (F.xxhash64(rows["text"]) == hits["of_text"]))
-    return (found.select("doc_id", "of_text", "item_id", "places", tokens("text").alias("words"))
-            .join(items.withColumnRenamed("words", "item_words"), "item_id")
-            .select("doc_id", F.col("of_text").alias("text_hash"), "item_id", F.size("item_words").alias("item_size"),
+    return (found.select("doc_id", "of_text", "item", "places", tokens("text").alias("words"))
+            .join(items.withColumnRenamed("words", "item_words"), "item")
+            .select("doc_id", F.col("of_text").alias("text_hash"), "item", F.size("item_words").alias("item_size"),
                     F.explode(F.transform("places", matches)).alias("same"))
-            .select("doc_id", "text_hash", "item_id", (F.array_max(stretches) / window).alias("overlap"))
-            .groupBy("doc_id", "text_hash", "item_id").agg(F.max("overlap").alias("overlap"))
+            .select("doc_id", "text_hash", "item", (F.array_max(stretches) / window).alias("overlap"))
+            .groupBy("doc_id", "text_hash", "item").agg(F.max("overlap").alias("overlap"))
             .where(F.col("overlap") >= MIN_OVERLAP))
 
 
@@ -86,8 +111,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``items`` counts the benchmark items found in the document and
     ``overlap`` is the best match among them (0 if none). Letter case,
     punctuation and line breaks do not matter. Items shorter than eight words
-    are too common to tell and never match; equal items count once. Null
-    and empty texts are clean.
+    match only word for word; those without a word never do. Equal items count
+    once, whatever their ids. Null and empty texts are clean. Repeated rows are
+    judged one by one, and other columns are not looked at.
     """
     found = (overlaps(docs, benchmark).groupBy("doc_id", "text_hash")
              .agg(F.count("*").alias("items"), F.max("overlap").alias("overlap"))
