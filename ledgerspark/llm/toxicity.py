@@ -24,7 +24,9 @@ from ledgerspark.llm.storage import materialise
 # Words of the closed classes in English, German, French and Spanish.
 WORDS = {
     "threat": "kill hurt destroy shoot stab burn strangle töten umbringen schlagen tuer frapper brûler matar golpear quemar",
-    "target": "you your yours he she they them him her du dich dir ihr euch sie tu toi vous ton ta il elle tú usted ustedes él ella",
+    "target": "you your yours he she they them him her du ihr sie tu toi vous ton ta il elle tú usted ustedes él ella",
+    # Pronouns that are never the subject, so they are a verb's target on either side of it.
+    "object": "dich dir euch ihn ihm te os",
     "negation": "not no never nor isn't aren't don't nicht kein keine nie pas jamais ni nunca tampoco",
     "report": "said says say told wrote writes called quoted quote sagte sagt schrieb dit écrit appelé dijo dice escribió",
 }
@@ -34,10 +36,13 @@ SEED_INSULTS = "idiot moron scum loser bastard imbecile"
 # state -> symbol -> (next state, event); anything else leaves the state as it is.
 TRANSDUCERS = {
     "insult": {0: {"insult": (0, "insult")}},
-    "threat": {0: {"threat": (1, None)}, 1: {"target": (0, "threat")}},
-    "target": {0: {"target": (1, None)}, 1: {"insult": (1, "aimed")}},
+    "threat": {0: {"threat": (1, None), "object": (2, None)}, 1: {"target": (0, "threat"), "object": (0, "threat")},
+               2: {"threat": (0, "threat")}},
+    "target": {0: {"target": (1, None), "object": (1, None)}, 1: {"insult": (1, "aimed")}},
     "negation": {0: {"negation": (1, None)}, 1: {"insult": (0, "denied"), "threat": (0, "denied")}},
-    "report": {0: {"report": (1, None)}, 1: {"insult": (1, "reported"), "threat": (1, "reported")}},
+    # The report may stand before or after what it reports.
+    "report": {0: {"report": (1, None), "insult": (2, None), "threat": (2, None)},
+               1: {"insult": (1, "reported"), "threat": (1, "reported")}, 2: {"report": (1, "reported")}},
 }
 EVENTS = ("insult", "threat", "aimed", "denied", "reported")
 
@@ -122,7 +127,7 @@ class Grammar:
 
 
 # What the events weigh before any label is seen: bias, EVENTS, insults per clause.
-PRIOR = np.array([-3.0, 2.0, 2.0, 0.5, -0.5, -0.5, 0.5])
+PRIOR = np.array([-3.0, 2.0, 5.0, 0.5, -2.0, -2.0, 0.5])
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_toxic: int, max_clean: int) -> tuple[DataFrame, dict[int, float]]:
@@ -227,7 +232,8 @@ def toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out_fold:
     Returns (doc_id, held_out, score, predicted) per row of ``docs`` from its
     whole text; ``predicted`` is 1 from a score of 0.5. Documents of the
     held-out fold take no part in training. Null and empty texts get the
-    score of a text in which nothing matches.
+    score of a text in which nothing matches, repeated rows get equal scores,
+    and other columns are not looked at.
     """
     fold = hash_remainder("doc_id", folds)
     grammar = train(docs, labels.where(fold != held_out_fold))
