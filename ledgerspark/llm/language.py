@@ -17,12 +17,16 @@ NGRAMS = (1, 2, 3)
 SAMPLE_PER_LANGUAGE = 600
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _SKIPPED = re.compile(r"[\W\d_]+")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _CHARS_PER_BLOCK = 1 << 20
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter; number signs such as ½ are none."""
+    return any(map(str.isalpha, text))
+
+
 def ngram_counts(text: str) -> np.ndarray:
     """Hashed counts of the 1- to 3-grams of the letters of ``text``, with
     one space between words."""
@@ -99,7 +103,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Most likely language and its calibrated probability."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not has_letter(text):
             return UNDETERMINED, 0.0
         at, values = tfidf(text, self.idf)
         chances = softmax(values @ self.weights[at] / self.temperature)
@@ -113,7 +117,7 @@ def document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
         total = np.zeros(FEATURES + 1, dtype=np.int64)
         for batch in batches:
             for text in batch["text"]:
-                if text and _LETTER.search(text):
+                if text and has_letter(text):
                     total[:-1] += ngram_counts(text) > 0
                     total[-1] += 1
         found = np.flatnonzero(total)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # Largest share of a document's word characters that may lie in n-grams found
 # more than once, by n. Longer repeats are tolerated less.
-MAX_COVERAGE = {5: 0.30, 7: 0.27, 10: 0.25}
+MAX_COVERAGE = {5: 0.18, 7: 0.14, 10: 0.10}
 # Largest share of word characters in lines equal to an earlier line.
 MAX_LINE_COVERAGE = 0.30
 MIN_WORDS = 10

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from html import unescape
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -12,17 +13,21 @@ from pyspark.sql import functions as F
 from ledgerspark.llm.html_blocks import page_blocks
 
 _TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.I | re.S)
-_LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)')""", re.I)
+_LINK = re.compile(r"""<a\b[^>]*?[\s"'/]href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
-def split_response(block: str | None) -> tuple[str, dict[str, str], str]:
-    """Status line, headers and body of an HTTP response; a block without a
-    header part is all body."""
+def split_response(block: str | None) -> tuple[str, dict[str, list[str]], str]:
+    """Status line, headers and body of an HTTP response. A header may be
+    repeated, so each has a list of values. A block without a header part is
+    all body."""
     head, gap, body = (block or "").partition("\r\n\r\n")
     if not gap or not head.startswith("HTTP/"):
         return "", {}, block or ""
     status, *lines = head.split("\r\n")
-    return status, {k.strip(): v.strip() for k, _, v in (x.partition(":") for x in lines)}, body
+    headers: dict[str, list[str]] = {}
+    for name, _, value in (line.partition(":") for line in lines):
+        headers.setdefault(name.strip(), []).append(value.strip())
+    return status, headers, body
 
 
 def describe(headers: dict | None, block: str | None) -> tuple[str, str]:
@@ -33,8 +38,8 @@ def describe(headers: dict | None, block: str | None) -> tuple[str, str]:
     metadata = {
         "source": dict(sorted(dict(headers or {}).items())),
         "http": {"status": status, "headers": http},
-        "html": {"title": " ".join(title[1].split()) if title else None,
-                 "links": [a or b for a, b in _LINK.findall(body)]},
+        "html": {"title": " ".join(unescape(title[1]).split()) if title else None,
+                 "links": [unescape("".join(link)) for link in _LINK.findall(body)]},
     }
     return json.dumps(metadata, ensure_ascii=False), "\n".join(b.text for b in blocks)
 

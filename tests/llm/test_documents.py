@@ -122,11 +122,46 @@ def test_repeated_passages_equal_a_sequential_pass(spark):
     assert found[90] is None and found[91] == ""
 
 
-def test_licence_lines(spark):
-    docs = documents(spark, [(1, "intro\nreleased under the  MIT license\nbye"), (2, "The licensed driver left early."),
-                             (3, "Licensed under CC BY-NC 4.0."), (4, "All rights reserved")])
-    found = {r["doc_id"]: r["license"] for r in licenses.license_scan(docs).collect()}
-    assert found == {1: "MIT", 2: None, 3: "CC-BY-NC-4.0", 4: "all-rights-reserved"}
+def test_licence_notices(spark):
+    bsd = licenses.TEMPLATES["BSD-3-Clause"][0]
+    docs = documents(spark, [
+        (1, "intro\nreleased under the  MIT license\nbye"), (2, "The licensed driver left early."),
+        (3, "Licensed under CC BY-NC 4.0."), (4, "All rights reserved"), (5, "Copyright 2024 Acme. All rights reserved."),
+        (6, "x\n * " + bsd.replace("without modification", "without\n * modification")),
+        (7, f"A tool. {licenses.TEMPLATES['MIT'][1]} and associated documentation files, to deal in it without restriction."),
+        (8, "All rights reserved. Released under the MIT License.\nThis work is licensed under the GNU General Public "
+            "License, version 2. Bye."), (9, None), (10, "")])
+    found = {r["doc_id"]: [(n["line_no"], n["license"]) for n in r["notices"]] for r in licenses.license_scan(docs).collect()}
+    assert found == {1: [(1, "MIT")], 2: [], 3: [(0, "CC-BY-NC-4.0")], 4: [(0, "all-rights-reserved")],
+                     5: [(0, "all-rights-reserved")], 6: [(1, "BSD-3-Clause")], 7: [(0, "MIT")],
+                     8: [(0, "all-rights-reserved"), (0, "MIT"), (1, "GPL-2.0")], 9: [], 10: []}
+
+
+def test_licence_notices_equal_a_search_at_every_word(spark):
+    """Wordings with up to one changed word among other text, against a comparison at every position."""
+    rng = random.Random(13)
+    texts = {}
+    for i, (name, wording) in enumerate((n, w) for n, ws in licenses.TEMPLATES.items() for w in ws):
+        words = wording.split()
+        if len(words) > 12 and i % 2:
+            words[rng.randrange(len(words))] = "other"
+        texts[i] = f"{sentence(rng, rng.randint(0, 9))}\n{' '.join(words)} {sentence(rng, 5)}"
+
+    def pairs(text):
+        words = re.findall(r"[^\W_]+", text.lower())
+        return list(zip(words, words[1:]))
+
+    expected = {}
+    for i, text in texts.items():
+        mine, best = pairs(text), []
+        for name, wording in ((n, w) for n, ws in licenses.TEMPLATES.items() for w in ws):
+            wanted = pairs(wording)
+            for at in range(len(mine)):
+                part = set(mine[at:at + len(wanted)])
+                best.append((-2 * len(part & set(wanted)) / (len(part) + len(set(wanted))), name))
+        expected[i] = min(best)[1] if -min(best)[0] >= licenses.MIN_DICE else None
+    found = {r["doc_id"]: r["license"] for r in licenses.license_scan(documents(spark, list(texts.items()))).collect()}
+    assert found == expected and sum(v is not None for v in expected.values()) > 15
 
 
 def test_benchmark_passages_with_replaced_words(spark):
@@ -136,7 +171,7 @@ def test_benchmark_passages_with_replaced_words(spark):
     around = [sentence(rng, 40) for _ in range(4)]
     docs = documents(spark, [(1, f"{around[0]} {' '.join(item).upper()}, {around[1]}"),
                              (2, f"{around[2]}\n{', '.join(changed)}"), (3, around[3]), (4, " ".join(item[:6]))])
-    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, None), (3, "too short")], "item_id long, text string")
+    benchmark = spark.createDataFrame([(None, " ".join(item)), (2, None), (3, "not there")], "item_id long, text string")
     found = {r["doc_id"]: r["contaminated"] for r in decontamination.contamination(docs, benchmark).collect()}
     assert found == {1: True, 2: True, 3: False, 4: False}
     assert sorted(r["doc_id"] for r in decontamination.remove_contaminated(docs, benchmark).collect()) == [3, 4]
@@ -153,6 +188,14 @@ def test_benchmark_passage_after_similar_phrases(spark):
     assert {r["doc_id"]: r["contaminated"] for r in found} == {1: True, 2: False, 3: True}
 
 
+def test_short_benchmark_items_match_word_for_word(spark):
+    texts = {1: "So: who wrote\nHamlet?", 2: "who never wrote hamlet", 3: "Hamlet", 4: None, 5: "who wrote", 6: "The end is near now"}
+    benchmark = spark.createDataFrame([(None, "Who wrote Hamlet?"), (None, "the end is near"), (7, "?!")],
+                                      "item_id long, text string")
+    found = decontamination.contamination(documents(spark, list(texts.items())), benchmark).collect()
+    assert {r["doc_id"] for r in found if r["contaminated"]} == {1, 6}
+
+
 def test_benchmark_passages_at_every_position(spark):
     """Short items at any distance from the start, and items with up to a fifth of their words replaced."""
     rng = random.Random(8)
@@ -213,8 +256,8 @@ def test_languages_of_held_out_documents(spark):
     rng = random.Random(6)
     alphabets = {"xx": ["ka", "lo", "mi"], "yy": ["tre", "lo", "ung"], "zz": ["жа", "ло"]}
     docs = documents(spark, [(i, " ".join("".join(rng.choices(alphabets[lang], k=3)) for _ in range(20)), lang)
-                             for i, lang in enumerate(list(alphabets) * 40)] + [(900, "12 34", "xx")])
-    truth = {r["doc_id"]: r["lang"] for r in docs.collect()} | {900: "und"}
+                             for i, lang in enumerate(list(alphabets) * 40)] + [(900, "12 34", "xx"), (901, "½ ²", "xx")])
+    truth = {r["doc_id"]: r["lang"] for r in docs.collect()} | {900: "und", 901: "und"}
     rows = language.identify_languages(docs).collect()
     assert all(r["lang_pred"] == truth[r["doc_id"]] and 0 <= r["score"] <= 1 for r in rows)
     assert any(r["held_out"] for r in rows)
@@ -244,3 +287,21 @@ def test_clauses_weigh_more_than_words():
     aimed, plain, denied = (grammar.score(t) for t in ("you are a zork", "a zork", "it was not a zork"))
     assert aimed > plain > denied
     assert grammar.score("I will kill you") > grammar.score("I will kill time")
+
+
+def test_threats_in_other_word_orders():
+    """Made-up threats; the target may stand before the verb, and a report after the insult."""
+    grammar = toxicity.Grammar({"zork$": 3.0}, toxicity.PRIOR)
+    for threat, harmless in (("ich werde dich töten", "ich werde zeit töten"), ("je vais te tuer", "je vais tuer le temps"),
+                             ("te voy a matar", "voy a matar el tiempo")):
+        assert grammar.score(threat) > 0.5 > grammar.score(harmless)
+    assert grammar.score("you kill time") < 0.5
+    assert grammar.score("you are a zork, she said") < grammar.score("you are a zork, she thought")
+
+
+def test_repeated_phrases_fail_below_the_base_rule():
+    """A tenth of the text in one long phrase that comes twice passes the base rule but not the longer n-grams."""
+    rng = random.Random(14)
+    phrase = sentence(rng, 12)
+    once, twice = sentence(rng, 150), f"{phrase} {sentence(rng, 130)} {phrase}"
+    assert [repetition.measure(t)[5:7] for t in (once, twice)] == [(False, True), (False, False)]

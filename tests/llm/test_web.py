@@ -1,10 +1,14 @@
 """Web page operators on small pages built here."""
 
-import gzip
 import glob
+import gzip
+import json
 
-from ledgerspark.llm.main_text import extract_main_text
-from ledgerspark.llm.warc import derive_records, write_warc
+import pytest
+
+from ledgerspark.llm.html_blocks import page_blocks
+from ledgerspark.llm.main_text import best_container, extract_main_text, main_text
+from ledgerspark.llm.warc import derive_records, describe, write_warc
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var a = "</p><p>no";</script></head><body>
 <header>Site name</header><nav><ul><li><a href="/x">Menu</a></li></ul></nav><div class="post-{n}"><h1>Head &amp; line</h1>
@@ -25,6 +29,46 @@ def test_main_text(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+PROSE = "Enough words in this part to count as prose of the page, again and again."
+
+
+@pytest.mark.parametrize("page, expected", [
+    (f'<body class="right-sidebar"><div><p>{PROSE}</div></body>', [PROSE]),
+    (f'<div id="search-results-page"><p>{PROSE}<p>More</div>', [PROSE, "More"]),
+    (f'<article class="post comments-open"><p>{PROSE}</article><article class="comment"><p>Nice</article>', [PROSE]),
+    (f'<article><h1><a href="/a">A linked title</a></h1><div class="text"><p>{PROSE}</div>'
+     '<ul><li><a href="/s">A linked source</a></ul></article><div><a href="/x">Elsewhere</a></div>',
+     ["A linked title", PROSE, "A linked source"]),
+    (f'<div class="post"><p>Short post</div><div id="comments"><p>{PROSE}<p>{PROSE}</div>', ["Short post"]),
+    (f'<div class="ad"><div class="x"><p>Buy</div></div><div><p>{PROSE}</div>', [PROSE]),
+])
+def test_names_of_containers(page, expected):
+    assert main_text(page, None) == "\n\n".join(expected)
+
+
+def test_paths_of_a_host():
+    page = f'<body><p>Tagline</p><article><div class="intro">Intro</div><div class="text">{PROSE}</div></article></body>'
+    assert main_text(page, [best_container(page_blocks(page))]) == f"Intro\n\n{PROSE}"
+    assert main_text(page, ["body/article/div.intro", "body/article/div.text", "body"]) == PROSE
+    assert main_text(page, ["body/article", "body"]) == f"Intro\n\n{PROSE}"
+
+
+def test_metadata_keeps_repeated_headers_and_decodes_links():
+    head = "HTTP/1.1 200 OK\r\nSet-Cookie: a=1\r\nSet-Cookie: b=2\r\n\r\n"
+    body = "<title>Q &amp; A</title><a href=/x?a=1&amp;b=2>x</a><a class='c' href='/y'>y</a><a data-href='/no'>z</a>"
+    found = json.loads(describe({"B": "2", "A": None}, head + body)[0])
+    assert found["http"]["headers"] == {"Set-Cookie": ["a=1", "b=2"]}
+    assert found["html"] == {"title": "Q & A", "links": ["/x?a=1&b=2", "/y"]}
+    assert found["source"] == {"A": None, "B": "2"}
+
+
+def test_derived_records_of_an_empty_table(spark):
+    schema = "record_id string, headers map<string,string>, block string, type string, text string"
+    assert derive_records(spark.createDataFrame([], schema)).count() == 0
+    row = spark.createDataFrame([("<urn:1>", {}, "plain", "clashing", "names")], schema)
+    assert sorted(r["type"] for r in derive_records(row).collect()) == ["conversion", "metadata"]
+
+
 def test_derived_records_round_trip(spark, tmp_path):
     block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n{PAGE}"
     source = {"WARC-Target-URI": "http://a.example/x", "WARC-Payload-Digest": "sha1:ABC"}
