@@ -60,17 +60,21 @@ def this_month_rows(rows: DataFrame, months: DataFrame) -> DataFrame:
     return rows.join(cur, ["person", "month"], "left_semi")
 
 
-def alert_cash_cushion(rows: DataFrame) -> DataFrame:
-    """Estimated cash below 1.5 months of mean monthly net spending."""
+def estimated_cash(rows: DataFrame) -> DataFrame:
+    """(person, cash): all income less expenses and savings, 1000 at least."""
     totals = rows.groupBy("person").agg(
         flow_sum(F.col("flow"), "Income", F.col("amount")).alias("income"),
         flow_sum(F.col("flow"), "Expense", F.col("amount")).alias("expenses"),
         flow_sum(F.col("flow"), "Savings", F.col("amount")).alias("savings"))
+    cash = F.greatest(F.lit(1000), F.col("income") - F.col("expenses") - F.col("savings")).cast(MONEY_SUM)
+    return totals.select("person", cash.alias("cash"))
+
+
+def alert_cash_cushion(rows: DataFrame) -> DataFrame:
+    """Estimated cash below 1.5 months of mean monthly net spending."""
     monthly = month_expense_net(rows, ["person", "month"]).groupBy("person").agg(
         F.sum("spent").alias("s"), F.count("*").alias("n"))
-    j = totals.join(monthly, "person")
-    cash = F.greatest(F.lit(1000), F.col("income") - F.col("expenses") - F.col("savings")).cast(MONEY_SUM)
-    return (j.withColumn("cash", cash)
+    return (estimated_cash(rows).join(monthly, "person")
             .where((F.col("s") > 0) & (F.col("cash") * F.col("n") * 2 < F.col("s") * 3))
             .select("person", "cash", (F.col("s").cast("double") / F.col("n")).alias("avg_expense"),
                     F.lit("high").alias("severity")))

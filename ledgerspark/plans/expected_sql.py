@@ -1279,6 +1279,25 @@ SELECT merchant, ro AS rule_order, category, coalesce(rows, 0) AS rows, coalesce
 FROM b LEFT JOIN n USING (merchant) WHERE trim(merchant) <> '' AND trim(category) <> ''
 """
 
+CASH_FORECAST_SQL = _recurring_cte() + """
+, cash AS (SELECT * FROM (""" + FLOWS_CTE + """
+  SELECT person, greatest(1000, coalesce(sum(abs(amount)) FILTER (WHERE flow = 'Income'), 0)
+    - coalesce(sum(abs(amount)) FILTER (WHERE flow = 'Expense'), 0)
+    - coalesce(sum(abs(amount)) FILTER (WHERE flow = 'Savings'), 0)) AS cash
+  FROM r GROUP BY person)),
+act AS (
+  SELECT cad2.*, CAST(round_even(mean_gap, 0) AS INTEGER) AS g FROM cad2, lt
+  WHERE mean_gap > 0 AND (lt.latest - last_date) <= greatest(45.0, 1.5 * mean_gap)),
+days AS (SELECT CAST(d AS DATE) AS due_date FROM range(DATE '2026-01-15', DATE '2026-04-16', INTERVAL 1 DAY) t(d)),
+due AS (
+  SELECT person, merchant, flow_type, due_date, CASE WHEN is_outflow THEN -amt0 ELSE amt0 END AS amount
+  FROM act JOIN days ON due_date > last_date AND (due_date - last_date) % g = 0)
+SELECT person, merchant, flow_type, due_date, amount, CAST(cash AS DOUBLE) + coalesce(
+  sum(amount) FILTER (WHERE flow_type IN ('Income Inflow', 'Expense (Subscription)', 'Savings Transfer'))
+    OVER (PARTITION BY person ORDER BY due_date), 0) AS balance
+FROM due JOIN cash USING (person)
+"""
+
 
 def load_all() -> dict[str, str]:
     """Job name -> DuckDB SQL, for every job that has one."""

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import recurring as rec
+from ledgerspark.operators.alerts import advice_rows, estimated_cash
+from ledgerspark.operators.taxonomy import enrich
 from ledgerspark.plans import common
 from ledgerspark.session import output_dir, setting
+from ledgerspark.sources.sinks import write_once
 
 
 def _stages(spark: SparkSession, base_dir: str):
@@ -82,3 +85,13 @@ def recurring_items_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def recurring_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Active recurring burden per person by flow, with monthly in and out."""
     return rec.recurring_totals(recurring_items(spark, base_dir, with_history=False))
+
+
+def cash_forecast_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recurring payments and income due in the coming months, with every
+    person's estimated cash after each due date."""
+    ledger, tax = common.ledger(spark, base_dir), common.taxonomy(spark, base_dir)
+    daily = write_once(rec.daily_series(rec.series_rows(ledger)), "recurring-days")
+    due = rec.due_payments(rec.tracked_items(ledger, tax, daily), setting(spark, "as_of"),
+                           int(setting(spark, "forecast_days")))
+    return rec.cash_forecast(write_once(due, "due-payments"), estimated_cash(advice_rows(enrich(ledger, tax))))

@@ -26,6 +26,8 @@ RECOMMENDED_CONF = {
 JOB_DEFAULTS = {
     # Reporting day; months before its month are "complete".
     "as_of": "2026-01-15",
+    # How many days ahead the cash forecast looks.
+    "forecast_days": "90",
     # Month range and profile of the scoped ledger view.
     "start_month": "2024-01",
     "end_month": "2024-06",

@@ -104,3 +104,22 @@ def test_modal_share_at_seventy_five_percent(spark):
     sub = _subscription(spark, [-10, -12, -10, -10])
     assert sub["mode_count"] == 3
     assert sub["is_subscription"]
+
+
+def test_forecast_of_due_payments(spark):
+    """Made-up items: due dates on both bounds, one missed, one lapsed, and a repayment that does not count."""
+    day = dt.date
+    rows = [("pay", "a", "Income Inflow", False, day(2026, 1, 1), day(2026, 1, 15), True, 100.0, None),
+            ("tv", "a", "Expense (Subscription)", True, day(2025, 12, 16), day(2026, 1, 14), True, -9.5, 10.0),
+            ("card", "a", "Debt / CC Repayment", True, day(2026, 1, 5), day(2026, 1, 29), True, -50.0, None),
+            ("old", "a", "Income Inflow", False, day(2025, 1, 1), day(2025, 2, 1), False, 7.0, None),
+            ("once", "b", "Income Inflow", False, day(2026, 1, 1), None, True, 7.0, None),
+            ("yearly", "b", "Income Inflow", False, day(2026, 1, 1), day(2027, 1, 1), True, 7.0, None)]
+    items = spark.createDataFrame(rows, "merchant string, person string, flow_type string, is_outflow boolean, "
+                                        "last_date date, next_due date, is_active boolean, mean_amount double, mode_amount double")
+    cash = spark.createDataFrame([("a", 1000.0), ("b", 1000.0)], "person string, cash double")
+    found = rec.cash_forecast(rec.due_payments(items, "2026-01-15", 28), cash).collect()
+    assert sorted((r["due_date"], r["merchant"], r["amount"], r["balance"]) for r in found) == [
+        (day(2026, 1, 15), "pay", 100.0, 1100.0), (day(2026, 1, 29), "card", -50.0, 1200.0),
+        (day(2026, 1, 29), "pay", 100.0, 1200.0), (day(2026, 2, 12), "pay", 100.0, 1290.0),
+        (day(2026, 2, 12), "tv", -10.0, 1290.0)]
