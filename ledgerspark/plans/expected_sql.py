@@ -1298,6 +1298,16 @@ SELECT person, merchant, flow_type, due_date, amount, CAST(cash AS DOUBLE) + coa
 FROM due JOIN cash USING (person)
 """
 
+BUDGET_WATCH_SQL = FLOWS_CTE + """,
+w AS (SELECT r.person, r.month, r.category, r.seq, r.txn_date, cap, -sum(coalesce(r.amount, 0)) OVER (
+    PARTITION BY r.person, r.month, r.category ORDER BY r.seq) AS spent
+  FROM r JOIN (SELECT category, min(cap) AS cap FROM caps WHERE kind = 'budget' AND cap > 0 GROUP BY 1) USING (category)
+  WHERE flow = 'Expense')
+SELECT person, month, category, level, seq, txn_date, spent
+FROM w, (VALUES (85), (100)) v(level) WHERE spent * 100 >= cap * level
+QUALIFY row_number() OVER (PARTITION BY person, month, category, level ORDER BY seq) = 1
+"""
+
 
 def load_all() -> dict[str, str]:
     """Job name -> DuckDB SQL, for every job that has one."""

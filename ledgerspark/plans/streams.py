@@ -17,6 +17,7 @@ from ledgerspark.plans import common
 from ledgerspark.plans.feed import LEDGER_OUT, cutover_setting
 from ledgerspark.session import output_dir, setting
 from ledgerspark.sources.sinks import write_table
+from ledgerspark.streaming import budgets
 from ledgerspark.streaming import feed as feed_stream
 from ledgerspark.streaming import statements as statement_stream
 
@@ -52,3 +53,13 @@ def feed_stream_sync_job(spark: SparkSession, base_dir: str) -> DataFrame:
     if log is not None:
         write_table(feed_stream.reached_cursors(log, conns), f"{state}/cursors/{uuid.uuid4().hex}")
     return feed_stream.synced_ledger(spark, ledger, state, conns, cutover_setting(spark), person).select(*LEDGER_OUT)
+
+
+def budget_watch_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Read the ledger table as a stream and return the transactions that
+    took a person's monthly category spending to 85 and 100 percent of its
+    budget."""
+    state = _state_dir(spark, "budget_watch")
+    budgets.start_budget_watch(spark, base_dir, state, common.taxonomy(spark, base_dir),
+                               common.table(spark, base_dir, "caps")).awaitTermination()
+    return budgets.reached_levels(spark, state)
