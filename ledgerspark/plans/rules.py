@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerspark.operators import rules
+from ledgerspark.operators import merchants, rules
 from ledgerspark.plans import common
 from ledgerspark.session import output_dir
 from ledgerspark.sources.sinks import write_ledger
@@ -80,3 +80,8 @@ def ledger_sweep_job(spark: SparkSession, base_dir: str) -> DataFrame:
     swept = _swept(spark, base_dir).drop("changed")
     final = rules.smart_rules_apply(swept, common.table(spark, base_dir, "smart_rules"))
     return write_ledger(final, output_dir(spark, "ledger_sweep"))
+
+
+def merchant_resolution_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which merchant each merchant key means, with the rows that have both."""
+    return merchants.merchant_resolution(common.table(spark, base_dir, "ledger"))
