@@ -91,7 +91,7 @@ def cash_forecast_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Recurring payments and income due in the coming months, with every
     person's estimated cash after each due date."""
     ledger, tax = common.ledger(spark, base_dir), common.taxonomy(spark, base_dir)
-    daily = write_once(rec.daily_series(rec.series_rows(ledger)), "recurring-days")
-    due = rec.due_payments(rec.tracked_items(ledger, tax, daily), setting(spark, "as_of"),
+    days = write_once(rec.daily_series(rec.dated_rows(ledger)), "recurring-days")
+    due = rec.due_payments(rec.tracked_items(days, tax), setting(spark, "as_of"),
                            int(setting(spark, "forecast_days")))
     return rec.cash_forecast(write_once(due, "due-payments"), estimated_cash(advice_rows(enrich(ledger, tax))))
