@@ -5,9 +5,11 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from ledgerspark.operators import rules
 from ledgerspark.operators.matching import key_in_text, text_in_key
 from ledgerspark.operators.ordering import global_row_number
 from ledgerspark.streaming.feed import chain_positions, new_pages
+from tests.helpers import ledger_df
 
 
 def _pairs(df, a, b):
@@ -35,6 +37,24 @@ def test_case_insensitive_substring_join(spark):
     assert got == [(1, 1), (2, 1)]
 
 
+def test_pieces_of_stored_texts_are_never_broadcast(spark, tmp_path):
+    spark.range(50).selectExpr("id AS tid", "concat('SHOP ', id) AS text").write.parquet(f"{tmp_path}/texts")
+    spark.range(3000).selectExpr("id AS kid", "concat('P ', uuid()) AS key").write.parquet(f"{tmp_path}/keys")
+    pairs = key_in_text(spark.read.parquet(f"{tmp_path}/texts"), "text", spark.read.parquet(f"{tmp_path}/keys"), "key")
+    assert "BuildLeft" not in pairs._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_rules_before_an_unconditional_one(spark):
+    ledger = ledger_df(spark, [{"description": "Zorblax shop", "amount": a, "category": "Pets"} for a in (-5, 5, None)])
+    smart = spark.createDataFrame([(1, "zorb", "A", "positive"), (2, "ZORB", "B", None), (3, "zorb", "C", "negative"), (4, "quill", "D", None)],
+                                  "rule_order bigint, keyword string, category string, amount_op string").selectExpr(
+        "*", "concat('r', rule_order) AS rule_id", "CAST(NULL AS decimal(18,2)) AS amount_value", "CAST(NULL AS date) AS date_start",
+        "CAST(NULL AS date) AS date_end", "CAST(NULL AS string) AS person")
+    assert _pairs(rules.smart_rules_apply(ledger, smart), "seq", "category") == [(1, "C"), (2, "B"), (3, "B")]
+    assert sorted(tuple(r) for r in rules.smart_rule_counts(ledger, smart).collect()) == [
+        (1, "r1", 1, 1), (2, "r2", 3, 3), (3, "r3", 1, 1), (4, "r4", 0, 0)]
+
+
 def test_global_row_number_is_consecutive(spark):
     rng = random.Random(3)
     vals = [(rng.randint(0, 50), i) for i in range(500)]
@@ -73,7 +93,6 @@ def test_chain_positions_and_new_pages(spark):
 
 
 def test_conditional_rules_match_a_plain_walk(spark, sf001):
-    from ledgerspark.operators import rules
     ledger = spark.read.parquet(f"{sf001}/ledger.parquet")
     smart = spark.read.parquet(f"{sf001}/smart_rules.parquet")
     active = sorted((r for r in smart.collect() if (r["keyword"] or "").strip(" ") and (r["category"] or "").strip(" ")),
