@@ -4,30 +4,36 @@ as joins and aggregations so training and scoring scale with the ledger.
 Training explodes descriptions into (row, term) pairs and aggregates per
 term and per (class, term); the model is three tables (vocabulary with idf,
 class priors with the default likelihood, and the sparse class-term
-likelihoods). Scoring works on distinct descriptions: the sparse part of
-each class score comes from a join on term, and the dense part (terms a
-class never saw) is ``log_default * sum of weights`` per class, so no
-(row, class, term) grid is ever built. The per-class parameters form one
-small row (one entry per category) that is joined to every description.
+likelihoods). Scoring works on distinct descriptions: each is gathered into
+one short row of its terms, and only its best class leaves the scoring, so no
+(row, class, term) grid is ever shuffled.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import datetime as _dt
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import as_date
 from ledgerspark.operators.taxonomy import UNCATEGORIZED
 from ledgerspark.session import checkpoint_dir
-from ledgerspark.sources.sinks import write_table
+from ledgerspark.sources.sinks import write_once, write_table
 
 # A model needs at least this many training rows.
 MIN_TRAINING_ROWS = 5
 # Suggestions below this probability are not offered.
 MIN_SUGGESTION_PROBABILITY = 0.05
+# This many terms, those seen by the most classes, are scored from a matrix
+# that every task holds; the classes of all other terms are joined.
+SHARED_TERMS = 4000
+# Descriptions scored at a time within a task.
+SCORED_ROWS = 1000
 
 
 def terms_of(description: Column) -> Column:
@@ -136,67 +142,102 @@ def model_table(model: NaiveBayesModel) -> DataFrame:
         "category", "term", "log_likelihood", "log_prior", "log_default")
 
 
-def class_probabilities(descriptions: DataFrame, model: NaiveBayesModel) -> DataFrame:
-    """Per distinct ``description`` (null included): ``scores``, the class
-    log-scores (category, score) sorted by category, and ``lse``, their
-    log-sum-exp; a class's probability is exp(score - lse). ``scores`` is
-    empty when there is no model."""
-    d = descriptions.select("description").distinct()
-    tf = term_counts(d.where(F.col("description").isNotNull()), "description")
-    weighted = tf.join(model.vocabulary, "term").withColumn("raw", F.col("tf") * F.col("idf"))
-    x = _normalised(weighted, "description")
-    defaults = model.classes.select("category", "log_default")
-    delta = (model.likelihoods.join(defaults, "category")
-             .select("term", "category", (F.col("log_likelihood") - F.col("log_default")).alias("delta")))
-    sparse = (x.join(delta, "term").groupBy("description", "category")
-              .agg(F.sum(F.col("weight") * F.col("delta")).alias("s"))
-              .groupBy("description").agg(F.map_from_entries(F.collect_list(F.struct("category", "s")))
-                                          .alias("sparse")))
-    total = x.groupBy("description").agg(F.sum("weight").alias("S")).withColumnRenamed("description", "_d1")
-    sparse = sparse.withColumnRenamed("description", "_d2")
-    class_row = model.classes.agg(F.sort_array(F.collect_list(F.struct("category", "log_prior", "log_default")))
-                                  .alias("cls"))
-    per = (d.join(total, F.col("description") == F.col("_d1"), "left")
-           .join(sparse, F.col("description") == F.col("_d2"), "left").drop("_d1", "_d2")
-           .crossJoin(F.broadcast(class_row)))
-    s_total = F.coalesce(F.col("S"), F.lit(0.0))
-    scores = F.transform("cls", lambda c: F.struct(
-        c["category"].alias("category"),
-        (c["log_prior"] + c["log_default"] * s_total
-         + F.coalesce(F.try_element_at(F.col("sparse"), c["category"]), F.lit(0.0))).alias("score")))
-    # Log-sum-exp in one pass (running maximum and rescaled sum), so no
-    # lambda refers to a per-row aggregate that would be re-evaluated for
-    # every class.
-    start = F.struct(F.lit(float("-inf")).alias("m"), F.lit(0.0).alias("s"))
-
-    def step(acc, x):
-        m = F.greatest(acc["m"], x["score"])
-        return F.struct(m.alias("m"), (acc["s"] * F.exp(acc["m"] - m) + F.exp(x["score"] - m)).alias("s"))
-
-    folded = F.aggregate(F.col("scores"), start, step)
-    return (per.withColumn("scores", scores)
-            .select("description", F.coalesce("scores", F.array().cast(
-                "array<struct<category:string,score:double>>")).alias("scores"),
-                    (folded["m"] + F.log(folded["s"])).alias("lse")))
-
-
-def _best(scores: Column) -> Column:
-    """(score, -position, category) of the highest score; ties go to the
-    first entry (classes are sorted by name)."""
-    return F.array_max(F.transform(scores, lambda p, i: F.struct(
-        p["score"].alias("score"), (-i).alias("neg_i"), p["category"].alias("category"))))
+def _scorer(classes: pd.DataFrame, shared: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Scores rows of term weights; ``shared`` has a row of class values per
+    shared term. Ties go to the first class by name."""
+    prior, default = classes["log_prior"].to_numpy(), classes["log_default"].to_numpy()
+    names, place = classes["category"].to_numpy(), {}
+    for i, name in enumerate(classes["lower"]):
+        place.setdefault(name, []).append(i)
+
+    def flat(column: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+        return np.repeat(np.arange(len(column)), column.map(len)), np.concatenate(column.to_list())
+
+    def best(rows: pd.DataFrame) -> pd.DataFrame:
+        scores = prior + default * rows["total"].to_numpy()[:, None]
+        row, at = flat(rows["shared_at"])
+        if len(row):
+            found, starts = np.unique(row, return_index=True)
+            weights = flat(rows["shared_weight"])[1]
+            scores[found] += np.add.reduceat(weights[:, None] * shared[at.astype(int)], starts)
+        row, at = flat(rows["other_at"])
+        np.add.at(scores, (row, at.astype(int)), flat(rows["other_value"])[1])
+        top = scores.max(axis=1)
+        lse = top + np.log(np.exp(scores - top[:, None]).sum(axis=1))
+        for i, gone in enumerate(rows["gone"]):
+            for name in gone:
+                scores[i, place.get(name, [])] = -np.inf
+        first = scores.argmax(axis=1)
+        score = scores[np.arange(len(rows)), first]
+        return pd.DataFrame({"description": rows["description"], "dismissed": rows["dismissed"],
+                             "guess": np.where(np.isneginf(score), None, names[first]), "probability": np.exp(score - lse)})
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), SCORED_ROWS):
+                yield best(batch.iloc[start:start + SCORED_ROWS])
+
+    return run
+
+
+def best_classes(rows: DataFrame, model: NaiveBayesModel) -> DataFrame:
+    """Per distinct (``description``, ``dismissed``), nulls included: the most
+    probable class that the dismissed text does not name (``guess``, null if
+    none is left) and its ``probability`` among all classes. Empty when there
+    is no model."""
+    spark = rows.sparkSession
+    # One row per category of the user's taxonomy.
+    classes = model.classes.select("*", F.lower("category").alias("lower")).orderBy("category").toPandas()
+    pairs = rows.select("description", "dismissed").distinct()
+    result = "description string, dismissed string, guess string, probability double"
+    if classes.empty:
+        return spark.createDataFrame([], result)
+    places = spark.createDataFrame([(c, i) for i, c in enumerate(classes["category"])], "category string, at int")
+    of_term = write_once(
+        model.likelihoods.join(F.broadcast(model.classes.join(places, "category")), "category").groupBy("term").agg(
+            F.collect_list(F.struct("at", (F.col("log_likelihood") - F.col("log_default")).alias("delta"))).alias("by_class")),
+        "term-classes")
+    top = of_term.orderBy(F.size("by_class").desc(), "term").limit(SHARED_TERMS).select(
+        "term", F.col("by_class.at").alias("at"), F.col("by_class.delta").alias("delta")).toArrow().to_pandas()
+    shared = np.zeros((len(top), len(classes)))
+    for i, (at, delta) in enumerate(zip(top["at"], top["delta"])):
+        shared[i, at] = delta
+    numbered = spark.createDataFrame([(t, i) for i, t in enumerate(top["term"])], "term string, shared int")
+    terms = (model.vocabulary.join(of_term, "term", "left").join(F.broadcast(numbered), "term", "left")
+             .withColumn("by_class", F.when(F.col("shared").isNull(), F.col("by_class"))))
+
+    texts = pairs.select("description").where(F.col("description").isNotNull()).distinct()
+    raw = F.col("raw")
+    weights = (term_counts(texts, "description").join(terms, "term").withColumn("raw", F.col("tf") * F.col("idf"))
+               .groupBy("description").agg(
+                   F.sum(raw).alias("sum"), F.sqrt(F.sum(raw * raw)).alias("norm"),
+                   F.collect_list(F.when(F.col("shared").isNotNull(), F.struct("shared", "raw"))).alias("s"),
+                   F.flatten(F.collect_list(F.transform("by_class", lambda c: F.struct(
+                       c["at"].alias("at"), (c["delta"] * raw).alias("value"))))).alias("o")))
+
+    def scaled(values: str) -> Column:
+        return F.coalesce(F.transform(values, lambda v: v / F.col("norm")), F.array().cast("array<double>"))
+
+    def whole(values: str) -> Column:
+        return F.coalesce(F.col(values), F.array().cast("array<int>"))
+
+    inputs = pairs.join(weights, "description", "left").select(
+        "description", "dismissed", dismissed_lower(F.col("dismissed")).alias("gone"),
+        F.coalesce(F.col("sum") / F.col("norm"), F.lit(0.0)).alias("total"),
+        whole("s.shared").alias("shared_at"), scaled("s.raw").alias("shared_weight"),
+        whole("o.at").alias("other_at"), scaled("o.value").alias("other_value"))
+    return inputs.mapInPandas(_scorer(classes, shared), result)
 
 
 def classifier_predict(ledger: DataFrame, model: NaiveBayesModel) -> DataFrame:
     """Per ledger row: most probable category and its probability (2 places);
     Uncategorized and 0 without a model."""
-    probs = class_probabilities(ledger, model).withColumnRenamed("description", "_pd")
-    j = ledger.join(probs, F.col("description").eqNullSafe(F.col("_pd")), "left").drop("_pd")
-    best = _best(F.col("scores"))
-    has = F.size(F.coalesce(F.col("scores"), F.array())) > 0
-    prob = F.exp(best["score"] - F.col("lse"))
-    return j.select("seq", F.when(has, best["category"]).otherwise(F.lit(UNCATEGORIZED)).alias("category"),
-                    F.when(has, F.bround(prob, 2)).otherwise(F.lit(0.0)).alias("confidence"))
+    rows = ledger.select("seq", "description")
+    best = best_classes(rows.withColumn("dismissed", F.lit(None).cast("string")), model).select(
+        F.col("description").alias("_pd"), "guess", "probability")
+    return rows.join(best, F.col("description").eqNullSafe(F.col("_pd")), "left").select(
+        "seq", F.coalesce("guess", F.lit(UNCATEGORIZED)).alias("category"),
+        F.coalesce(F.bround("probability", 2), F.lit(0.0)).alias("confidence"))
 
 
 def backtest_rows(ledger: DataFrame, test_from: str | _dt.date) -> tuple[DataFrame, DataFrame]:
@@ -240,18 +281,13 @@ def next_best_category(ledger: DataFrame, model: NaiveBayesModel, dismissed_col:
 
     ``ledger`` carries the stored (comma-joined) dismissed text.
     """
-    rows = ledger.where(F.col("category") == UNCATEGORIZED)
-    probs = class_probabilities(rows, model).withColumnRenamed("description", "_pd")
-    j = rows.join(probs, F.col("description").eqNullSafe(F.col("_pd")), "left").drop("_pd")
-    j = j.withColumn("_gone", dismissed_lower(F.col(dismissed_col)))
-    left = F.filter(F.coalesce(F.col("scores"), F.array()),
-                    lambda p: ~F.array_contains(F.col("_gone"), F.lower(p["category"])))
-    j = j.withColumn("_best", _best(left)).withColumn("_left", F.size(left))
-    prob = F.exp(F.col("_best.score") - F.col("lse"))
-    ok = (F.col("_left") > 0) & (prob >= MIN_SUGGESTION_PROBABILITY)
+    rows = ledger.where(F.col("category") == UNCATEGORIZED).withColumn("dismissed", F.col(dismissed_col))
+    best = best_classes(rows, model).withColumnsRenamed({"description": "_pd", "dismissed": "_gone"})
+    j = rows.join(best, F.col("description").eqNullSafe(F.col("_pd")) & F.col("dismissed").eqNullSafe(F.col("_gone")), "left")
+    ok = F.col("guess").isNotNull() & (F.col("probability") >= MIN_SUGGESTION_PROBABILITY)
     return j.select("seq", "txn_id", "person", "txn_date", "amount",
-                    F.when(ok, F.col("_best.category")).otherwise(F.lit(UNCATEGORIZED)).alias("suggestion"),
-                    F.when(ok, F.bround(prob, 2)).otherwise(F.lit(0.0)).alias("confidence"))
+                    F.when(ok, F.col("guess")).otherwise(F.lit(UNCATEGORIZED)).alias("suggestion"),
+                    F.when(ok, F.bround("probability", 2)).otherwise(F.lit(0.0)).alias("confidence"))
 
 
 def review_queue(suggestions: DataFrame, k: int = 50) -> DataFrame:

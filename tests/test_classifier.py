@@ -84,6 +84,16 @@ def test_predictions_match(spark, ledger):
         assert abs(got[i][1] - round(p[best], 2)) < 1e-9
 
 
+def test_terms_outside_the_matrix_count_the_same(spark, ledger, monkeypatch, tmp_path):
+    model = nb.classifier_train(ledger).save(str(tmp_path))
+    whole = sorted(map(tuple, nb.classifier_predict(ledger, model).collect()))
+    monkeypatch.setattr(nb, "SHARED_TERMS", 2)
+    found = nb.classifier_predict(ledger, model)
+    assert sorted(map(tuple, found.collect())) == whole
+    # No description is joined with the values of every class.
+    assert "NestedLoop" not in found._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_next_best_skips_dismissed(spark, ledger):
     _, probs, classes, _ = _python_model()
     model = nb.classifier_train(ledger)
