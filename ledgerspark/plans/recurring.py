@@ -16,8 +16,10 @@ from ledgerspark.sources.sinks import write_once
 def _stages(spark: SparkSession, base_dir: str):
     ledger = common.ledger(spark, base_dir)
     tax = common.taxonomy(spark, base_dir)
-    rows = rec.series_rows(ledger)
-    daily = rec.daily_series(rows)
+    # Merchant keys are costly and every later stage reads these rows, so they are written once.
+    rows = write_once(rec.series_rows(ledger).select(
+        *rec.SERIES_KEY, "seq", "txn_id", "txn_date", "amount", "category", "description", "account"), "series-rows")
+    daily = write_once(rec.daily_series(rows), "recurring-days")
     series = rec.recurring_series(daily)
     flows = rec.recurring_flow_types(series, tax)
     subs = rec.subscription_filter(daily, flows)
@@ -59,7 +61,8 @@ def recurring_status_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def recurring_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Charges, usual billing day and latest account of every recurring item."""
     _, _, rows, _, _, _, cad, daily = _stages(spark, base_dir)
-    return rec.recurring_history(rows, daily, cad)
+    items = write_once(cad.select(*rec.SERIES_KEY, "card"), "recurring-items")
+    return rec.recurring_history(rows, daily, items)
 
 
 def recurring_charges_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import datetime as dt
 from ledgerspark.functions.text import merchant_key
 from ledgerspark.operators import recurring as rec
 from ledgerspark.operators.taxonomy import taxonomy_merge
+from ledgerspark.plans import recurring as recurring_jobs
 from tests.helpers import ledger_df, monthly, taxonomy_df
 
 START = dt.date(2025, 3, 1)
@@ -123,3 +124,9 @@ def test_forecast_of_due_payments(spark):
         (day(2026, 1, 15), "pay", 100.0, 1100.0), (day(2026, 1, 29), "card", -50.0, 1200.0),
         (day(2026, 1, 29), "pay", 100.0, 1200.0), (day(2026, 2, 12), "pay", 100.0, 1290.0),
         (day(2026, 2, 12), "tv", -10.0, 1290.0)]
+
+
+def test_history_keys_each_row_once(sf001, spark):
+    """Merchant keys come from written rows, not again for every join."""
+    plan = recurring_jobs.recurring_history_job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract_all" not in plan
