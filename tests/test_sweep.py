@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import classifier, recurring, rules
+from ledgerspark.operators.matching import key_in_text
 from ledgerspark.plans import dashboard, reports
 from ledgerspark.plans import rules as rule_jobs
 from ledgerspark.plans.common import table
@@ -105,3 +106,12 @@ def test_dashboard_sections_equal_single_reports(spark, sf001):
         alone = job(spark, sf001)
         expected = sorted(r[0] for r in alone.select(F.to_json(F.struct(*alone.columns))).collect())
         assert sorted(r["detail"] for r in report.where(F.col("section") == section).collect()) == expected
+
+
+def test_merchant_keys_are_derived_once_for_the_rule_search(spark, monkeypatch):
+    searched = []
+    monkeypatch.setattr(rules, "key_in_text", lambda texts, *rest: searched.append(texts) or key_in_text(texts, *rest))
+    ledger = ledger_df(spark, [dict(description="ZORBLAX DOWNTOWN", category=OPEN, amount=-5)])
+    book = spark.createDataFrame([(1, "ZORBLAX", "Hobby")], "rule_order bigint, merchant string, category string")
+    assert [r["category"] for r in rules.rules_substring(ledger, book).collect()] == ["Hobby"]
+    assert "regexp" not in searched[0]._jdf.queryExecution().optimizedPlan().toString()
