@@ -1,8 +1,8 @@
 """Category classifier: TF-IDF features and multinomial naive Bayes, written
 as joins and aggregations so training and scoring scale with the ledger.
 
-Training explodes descriptions into (row, term) pairs and aggregates per
-term and per (class, term); the model is three tables (vocabulary with idf,
+Training explodes distinct descriptions into (text, term) pairs and aggregates
+per term and per (class, term); the model is three tables (vocabulary with idf,
 class priors with the default likelihood, and the sparse class-term
 likelihoods). Scoring works on distinct descriptions: each is gathered into
 one short row of its terms, and only its best class leaves the scoring, so no
@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import as_date
 from ledgerspark.operators.taxonomy import UNCATEGORIZED
-from ledgerspark.session import checkpoint_dir
 from ledgerspark.sources.sinks import write_once, write_table
 
 # A model needs at least this many training rows.
@@ -52,10 +51,10 @@ def training_rows(ledger: DataFrame) -> DataFrame:
                         & (F.col("category") != UNCATEGORIZED))
 
 
-def term_counts(rows: DataFrame, key: str) -> DataFrame:
-    """(key, term, tf) for each row's terms."""
-    return (rows.select(key, F.explode(terms_of(F.col("description"))).alias("term"))
-            .groupBy(key, "term").agg(F.count("*").alias("tf")))
+def term_counts(rows: DataFrame, *keys: str) -> DataFrame:
+    """(keys, term, tf) for each row's terms."""
+    return (rows.select(*keys, F.explode(terms_of(F.col("description"))).alias("term"))
+            .groupBy(*keys, "term").agg(F.count("*").alias("tf")))
 
 
 def _normalised(weighted: DataFrame, key: str) -> DataFrame:
@@ -107,29 +106,32 @@ def classifier_train(ledger: DataFrame) -> NaiveBayesModel:
     labelled descriptions. With fewer than five training rows every model
     table is empty (no model).
 
-    The labelled term weights feed four aggregates, so they are computed
-    once and checkpointed to the session's checkpoint folder.
+    A row's weights depend only on its description, so each distinct labelled
+    description is weighed once and counts as often as the ledger holds it.
     """
-    checkpoint_dir(ledger.sparkSession)
-    train = training_rows(ledger)
-    stats = train.agg(F.count("*").alias("n"))
-    tf = term_counts(train, "seq")
-    vocab = (tf.groupBy("term").agg(F.count("*").alias("df")).crossJoin(stats)
-             .select("term", (F.log((1 + F.col("n")) / (1 + F.col("df"))) + 1).alias("idf")))
-    vocab = vocab.checkpoint()
-    weighted = tf.join(vocab, "term").withColumn("raw", F.col("tf") * F.col("idf"))
-    labelled = (_normalised(weighted, "seq").join(train.select("seq", "category"), "seq")
-                .checkpoint())
+    texts = write_once(training_rows(ledger).groupBy("description", "category").agg(F.count("*").alias("copies"))
+                       .withColumn("text", F.monotonically_increasing_id()), "labelled-texts")
+    stats = texts.agg(F.sum("copies").alias("n"))
+    of_text = ["text", "category", "copies"]
+    tf = write_once(term_counts(texts, *of_text), "labelled-terms")
+    vocab = write_once(tf.groupBy("term").agg(F.sum("copies").alias("df")).crossJoin(stats)
+                       .select("term", (F.log((1 + F.col("n")) / (1 + F.col("df"))) + 1).alias("idf")), "vocabulary")
+    raw = F.col("tf") * F.col("idf")
+    # The vocabulary takes many times the room of its stored file, so it is never broadcast.
+    weighted = (tf.join(vocab.hint("merge"), "term").groupBy(*of_text)
+                .agg(F.collect_list(F.struct("term", raw.alias("raw"))).alias("terms"), F.sqrt(F.sum(raw * raw)).alias("norm"))
+                .select("category", "copies", "norm", F.inline("terms")))
+    w_ct = write_once(weighted.groupBy("category", "term").agg(
+        F.sum(F.col("copies") * F.col("raw") / F.col("norm")).alias("w_ct")), "class-terms")
     enough = stats.crossJoin(vocab.agg(F.count("*").alias("V"))).where(F.col("n") >= MIN_TRAINING_ROWS)
-    w_ct = labelled.groupBy("category", "term").agg(F.sum("weight").alias("w_ct"))
-    per_class = (train.groupBy("category").agg(F.count("*").alias("n_c"))
-                 .join(labelled.groupBy("category").agg(F.sum("weight").alias("w_c")), "category", "left")
+    per_class = (texts.groupBy("category").agg(F.sum("copies").alias("n_c"))
+                 .join(w_ct.groupBy("category").agg(F.sum("w_ct").alias("w_c")), "category", "left")
                  .fillna(0.0, ["w_c"]))
     classes = per_class.crossJoin(enough).select(
         "category", F.log(F.col("n_c") / F.col("n")).alias("log_prior"),
         F.log(1 / (F.col("w_c") + F.col("V"))).alias("log_default"),
         (F.col("w_c") + F.col("V")).alias("_den"))
-    likelihoods = w_ct.where(F.col("w_ct") > 0).join(classes, "category").select(
+    likelihoods = w_ct.where(F.col("w_ct") > 0).join(F.broadcast(classes), "category").select(
         "category", "term", F.log((F.col("w_ct") + 1) / F.col("_den")).alias("log_likelihood"))
     vocab_out = vocab.crossJoin(enough).select("term", "idf")
     return NaiveBayesModel(vocab_out, classes.drop("_den"), likelihoods)
@@ -138,7 +140,7 @@ def classifier_train(ledger: DataFrame) -> NaiveBayesModel:
 def model_table(model: NaiveBayesModel) -> DataFrame:
     """The model as one table: (category, term, log_likelihood, log_prior,
     log_default)."""
-    return model.likelihoods.join(model.classes, "category").select(
+    return model.likelihoods.join(F.broadcast(model.classes), "category").select(
         "category", "term", "log_likelihood", "log_prior", "log_default")
 
 

@@ -2,7 +2,6 @@
 
 import datetime as dt
 import math
-import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -94,6 +93,19 @@ def test_terms_outside_the_matrix_count_the_same(spark, ledger, monkeypatch, tmp
     assert "NestedLoop" not in found._jdf.queryExecution().sparkPlan().toString()
 
 
+def test_repeated_descriptions_count_each_time(spark):
+    rows = [("corner cafe", "Dining")] * 3 + [("corner cafe", "Travel"), ("city bus", "Travel"), ("city bus", "Travel")]
+    model = nb.classifier_train(ledger_df(spark, [dict(description=d, category=c, amount=-1) for d, c in rows]))
+    # Three terms a description, and a description's terms weigh the same.
+    weight = {("Dining", "cafe"): 3 / 3 ** .5, ("Travel", "cafe"): 1 / 3 ** .5, ("Travel", "city bus"): 2 / 3 ** .5}
+    total = {"Dining": 3 * 3 / 3 ** .5, "Travel": 3 * 3 / 3 ** .5}
+    got = {(r["category"], r["term"]): r["log_likelihood"] for r in model.likelihoods.collect()}
+    assert len(got) == 9
+    for (c, t), w in weight.items():
+        assert abs(got[c, t] - math.log((w + 1) / (total[c] + 6))) < 1e-9
+    assert {r["category"]: round(r["log_prior"], 9) for r in model.classes.collect()} == dict.fromkeys(total, round(math.log(.5), 9))
+
+
 def test_next_best_skips_dismissed(spark, ledger):
     _, probs, classes, _ = _python_model()
     model = nb.classifier_train(ledger)
