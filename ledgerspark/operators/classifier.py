@@ -205,12 +205,13 @@ def best_classes(rows: DataFrame, model: NaiveBayesModel) -> DataFrame:
     for i, (at, delta) in enumerate(zip(top["at"], top["delta"])):
         shared[i, at] = delta
     numbered = spark.createDataFrame([(t, i) for i, t in enumerate(top["term"])], "term string, shared int")
-    terms = (model.vocabulary.join(of_term, "term", "left").join(F.broadcast(numbered), "term", "left")
+    # Terms with their classes take many times the room of their stored files, so they are never broadcast.
+    terms = (model.vocabulary.join(of_term.hint("merge"), "term", "left").join(F.broadcast(numbered), "term", "left")
              .withColumn("by_class", F.when(F.col("shared").isNull(), F.col("by_class"))))
 
     texts = pairs.select("description").where(F.col("description").isNotNull()).distinct()
     raw = F.col("raw")
-    weights = (term_counts(texts, "description").join(terms, "term").withColumn("raw", F.col("tf") * F.col("idf"))
+    weights = (term_counts(texts, "description").join(terms.hint("merge"), "term").withColumn("raw", F.col("tf") * F.col("idf"))
                .groupBy("description").agg(
                    F.sum(raw).alias("sum"), F.sqrt(F.sum(raw * raw)).alias("norm"),
                    F.collect_list(F.when(F.col("shared").isNotNull(), F.struct("shared", "raw"))).alias("s"),

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -93,6 +94,16 @@ def test_terms_outside_the_matrix_count_the_same(spark, ledger, monkeypatch, tmp
     assert "NestedLoop" not in found._jdf.queryExecution().sparkPlan().toString()
 
 
+def test_only_classes_are_broadcast_to_the_model(spark, ledger, tmp_path):
+    """The term tables are small as files and large in memory."""
+    model = nb.classifier_train(ledger)
+    table = nb.model_table(model)._jdf.queryExecution().sparkPlan().toString()
+    assert not re.search(r"BroadcastHashJoin \[category#\d+\], \[category#\d+\], Inner, BuildLeft", table)
+    plan = nb.next_best_category(ledger, model.save(str(tmp_path)))._jdf.queryExecution().sparkPlan().toString()
+    assert re.search(r"SortMergeJoin \[term#", plan)
+    assert not re.search(r"BroadcastHashJoin \[term#\d+\], \[term#\d+\], Inner", plan)
+
+
 def test_repeated_descriptions_count_each_time(spark):
     rows = [("corner cafe", "Dining")] * 3 + [("corner cafe", "Travel"), ("city bus", "Travel"), ("city bus", "Travel")]
     model = nb.classifier_train(ledger_df(spark, [dict(description=d, category=c, amount=-1) for d, c in rows]))
