@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators.merge import upsert_last_wins
 from ledgerspark.sources import statements as st
+from ledgerspark.sources.sinks import write_once
 
 FILE = "file_id bigint, path string, content string, run int"
 
@@ -71,7 +72,9 @@ def import_report(files: DataFrame, ledger: DataFrame) -> DataFrame:
     imported before; card rows count as money out in ``total``."""
     scanned, rows, rejects = parsed_files(files)
     amount = F.when(F.col("is_card"), -F.abs("amount")).otherwise(F.col("amount"))
-    rows = rows.select("file_id", "txn_id", amount.alias("amount")).join(files.select("file_id", "run"), "file_id")
+    # Both summaries read the parsed rows, so the files are parsed once.
+    rows = write_once(rows.select("file_id", "txn_id", amount.alias("amount")).join(files.select("file_id", "run"), "file_id"),
+                      "imported-rows")
     first = (rows.groupBy("txn_id").agg(F.min(F.struct("run", "file_id"))["file_id"].alias("file_id"))
              .join(ledger.select("txn_id").distinct(), "txn_id", "left_anti").groupBy("file_id").agg(F.count("*").alias("new_rows")))
     totals = rows.groupBy("file_id").agg(F.count("*").alias("rows"), F.sum("amount").alias("total"))

@@ -73,6 +73,9 @@ def test_tree_runs_read_every_file_once(spark):
     assert log.count() == 4 and log.agg(F.max("run")).first()[0] == 2
     accounts = {r["file_id"]: r["account"] for r in tree.parsed_files(log)[0].collect()}
     assert accounts == {1: "Main Account+1", 2: "Card", 3: "Bad"}
-    got = {r["file_id"]: tuple(r)[1:] for r in tree.import_report(log, ledger).collect()}
+    report = tree.import_report(log, ledger)
+    got = {r["file_id"]: tuple(r)[1:] for r in report.collect()}
+    # Rows get their hashed id when they are parsed, which the summaries do not repeat.
+    assert "md5" not in report._jdf.queryExecution().optimizedPlan().toString()
     assert got == {1: (1, "imported", 2, 2, Decimal("-5.00")), 2: (2, "imported", 2, 2, Decimal("-5.00")),
                    3: (2, "rejected", 0, 0, Decimal("0.00"))}
