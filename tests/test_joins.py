@@ -120,3 +120,15 @@ def test_conditional_rules_match_a_plain_walk(spark, sf001):
     got = rules.smart_rule_counts(ledger, smart).collect()
     assert {r["rule_order"]: (r["matches"], r["changes"]) for r in got} == {
         r["rule_order"]: (matches[r["rule_order"]], changes[r["rule_order"]]) for r in smart.collect()}
+
+
+def test_only_few_found_texts_are_broadcast(spark, monkeypatch):
+    """Texts are many times larger in memory than as files."""
+    ledger = ledger_df(spark, [{"description": f"Zorblax {i}", "amount": -5, "category": "Pets"} for i in range(4)])
+    smart = spark.createDataFrame([(1, "zorb", "A")], "rule_order bigint, keyword string, category string").selectExpr(
+        "*", "CAST(NULL AS string) AS amount_op", "CAST(NULL AS decimal(18,2)) AS amount_value",
+        "CAST(NULL AS date) AS date_start", "CAST(NULL AS date) AS date_end", "CAST(NULL AS string) AS person")
+    monkeypatch.setattr(rules, "BROADCAST_KEYS", 3)
+    labelled = rules.smart_rules_apply(ledger, smart)
+    assert "SortMergeJoin [lower(description" in labelled._jdf.queryExecution().sparkPlan().toString()
+    assert {r["category"] for r in labelled.collect()} == {"A"}
