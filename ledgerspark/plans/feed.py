@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators import rules
 from ledgerspark.plans import common
-from ledgerspark.session import checkpoint_dir, output_dir, setting
+from ledgerspark.session import output_dir, setting
 from ledgerspark.sources import feed
-from ledgerspark.sources.sinks import write_ledger
+from ledgerspark.sources.sinks import write_ledger, write_once
 
 LEDGER_OUT = ["txn_id", "txn_date", "description", "amount", "category", "person", "account"]
 
@@ -47,9 +47,9 @@ def feed_sync_job(spark: SparkSession, base_dir: str) -> DataFrame:
     with how many of the connection's rows the new ledger holds."""
     pages = common.table(spark, base_dir, "feed_pages")
     conns = common.table(spark, base_dir, "feed_connections")
-    checkpoint_dir(spark)
-    # The sweep reads the synced ledger several times; materialise it once.
-    applied = feed.feed_apply_changes(common.ledger(spark, base_dir), pages, conns, cutover_setting(spark)).checkpoint()
+    # The sweep reads the synced ledger several times; write it once.
+    applied = write_once(feed.feed_apply_changes(common.ledger(spark, base_dir), pages, conns, cutover_setting(spark)),
+                         "ledger-synced")
     swept = rules.auto_categorize(applied, common.table(spark, base_dir, "merchant_rules"),
                                   common.table(spark, base_dir, "declared_accounts")).drop("changed")
     final = rules.smart_rules_apply(swept, common.table(spark, base_dir, "smart_rules"))
