@@ -35,14 +35,18 @@ SHARED_TERMS = 4000
 SCORED_ROWS = 1000
 
 
-def terms_of(description: Column) -> Column:
-    """Lower-cased word tokens (two or more word characters) followed by
-    the pairs of adjacent tokens joined by one space."""
+def tokens_of(description: Column) -> Column:
+    """Lower-cased word tokens (two or more word characters)."""
     tokens = F.regexp_extract_all(F.lower(description), F.lit(r"(?U)\w\w+"), 0)
-    tokens = F.coalesce(tokens, F.array().cast("array<string>"))
-    pairs = F.transform(F.slice(tokens, 1, F.greatest(F.size(tokens) - 1, F.lit(0))),
-                        lambda x, i: F.concat(x, F.lit(" "), tokens[i + 1]))
-    return F.concat(tokens, pairs)
+    return F.coalesce(tokens, F.array().cast("array<string>"))
+
+
+def terms_of(tokens: Column) -> Column:
+    """The tokens followed by the pairs of adjacent tokens joined by one
+    space."""
+    before_last = F.slice(tokens, 1, F.greatest(F.size(tokens) - 1, F.lit(0)))
+    return F.concat(tokens, F.zip_with(before_last, F.slice(tokens, 2, F.size(tokens)),
+                                       lambda x, y: F.concat(x, F.lit(" "), y)))
 
 
 def training_rows(ledger: DataFrame) -> DataFrame:
@@ -53,10 +57,26 @@ def training_rows(ledger: DataFrame) -> DataFrame:
 
 def term_counts(rows: DataFrame, *keys: str) -> DataFrame:
     """(keys, term, tf) for each row's terms."""
-    return (rows.select(*keys, F.explode(terms_of(F.col("description"))).alias("term"))
+    return (rows.select(*keys, F.explode(terms_of(tokens_of(F.col("description")))).alias("term"))
             .groupBy(*keys, "term").agg(F.count("*").alias("tf")))
 
 
+def text_terms(texts: DataFrame, *keys: str) -> DataFrame:
+    """(keys, term, tf) like ``term_counts``, for rows that share their keys
+    with no other row. Every row counts its own terms, so no task gathers
+    the terms of many rows to count them."""
+    terms = (texts.select(*keys, tokens_of(F.col("description")).alias("_tokens"))
+             .select(*keys, F.sort_array(terms_of(F.col("_tokens"))).alias("_terms")))
+    # Where each term starts in the sorted list; it ends where the next one starts.
+    starts = F.filter(F.transform("_terms", lambda t, i: F.when(~t.eqNullSafe(F.get("_terms", i - 1)), i)),
+                      lambda i: i.isNotNull())
+    ends = F.concat(F.slice("_starts", 2, F.size("_starts")), F.array(F.size("_terms")))
+    counted = F.zip_with("_starts", ends, lambda start, end: F.struct(
+        F.get("_terms", start).alias("term"), (end - start).cast("bigint").alias("tf")))
+    return (terms.select(*keys, "_terms", starts.alias("_starts")).select(*keys, F.inline(counted))
+            .where(F.col("term").isNotNull()))
+
+
 def _normalised(weighted: DataFrame, key: str) -> DataFrame:
     norms = weighted.groupBy(key).agg(F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("_norm"))
     return weighted.join(norms, key).select(key, "term", (F.col("raw") / F.col("_norm")).alias("weight"))
@@ -113,7 +133,7 @@ def classifier_train(ledger: DataFrame) -> NaiveBayesModel:
                        .withColumn("text", F.monotonically_increasing_id()), "labelled-texts")
     stats = texts.agg(F.sum("copies").alias("n"))
     of_text = ["text", "category", "copies"]
-    tf = write_once(term_counts(texts, *of_text), "labelled-terms")
+    tf = write_once(text_terms(texts, *of_text), "labelled-terms")
     vocab = write_once(tf.groupBy("term").agg(F.sum("copies").alias("df")).crossJoin(stats)
                        .select("term", (F.log((1 + F.col("n")) / (1 + F.col("df"))) + 1).alias("idf")), "vocabulary")
     raw = F.col("tf") * F.col("idf")
@@ -211,7 +231,7 @@ def best_classes(rows: DataFrame, model: NaiveBayesModel) -> DataFrame:
 
     texts = pairs.select("description").where(F.col("description").isNotNull()).distinct()
     raw = F.col("raw")
-    weights = (term_counts(texts, "description").join(terms.hint("merge"), "term").withColumn("raw", F.col("tf") * F.col("idf"))
+    weights = (text_terms(texts, "description").join(terms.hint("merge"), "term").withColumn("raw", F.col("tf") * F.col("idf"))
                .groupBy("description").agg(
                    F.sum(raw).alias("sum"), F.sqrt(F.sum(raw * raw)).alias("norm"),
                    F.collect_list(F.when(F.col("shared").isNotNull(), F.struct("shared", "raw"))).alias("s"),

@@ -156,3 +156,11 @@ def test_backtest_laws(spark):
     # Too few rows for a model.
     assert scores(later, past[:2]) == {"Uncategorized": (0, 4, 0, 0.0, None), "Dining": (2, 0, 0, None, 0.0),
                                        "Travel": (1, 0, 0, None, 0.0), "Pets": (1, 0, 0, None, 0.0)}
+
+
+def test_texts_count_their_own_terms(spark, ledger):
+    texts = ledger.select("seq", "description").union(spark.createDataFrame([(99, "to be or not to be")]))
+    counted = nb.text_terms(texts, "seq")
+    assert "Aggregate" not in counted._jdf.queryExecution().sparkPlan().toString()
+    found = {(r["seq"], r["term"]): r["tf"] for r in counted.collect()}
+    assert found == {(seq, t): n for seq, text in texts.collect() for t, n in Counter(_terms(text or "")).items()}
