@@ -252,15 +252,16 @@ def best_classes(rows: DataFrame, model: NaiveBayesModel) -> DataFrame:
     return inputs.mapInPandas(_scorer(classes, shared), result)
 
 
-def classifier_predict(ledger: DataFrame, model: NaiveBayesModel) -> DataFrame:
+def classifier_predict(ledger: DataFrame, model: NaiveBayesModel, *keep: str) -> DataFrame:
     """Per ledger row: most probable category and its probability (2 places);
-    Uncategorized and 0 without a model."""
-    rows = ledger.select("seq", "description")
+    Uncategorized and 0 without a model. Further columns of the ledger to
+    ``keep`` come after these."""
+    rows = ledger.select(*dict.fromkeys(["seq", "description", *keep]))
     best = best_classes(rows.withColumn("dismissed", F.lit(None).cast("string")), model).select(
         F.col("description").alias("_pd"), "guess", "probability")
     return rows.join(best, F.col("description").eqNullSafe(F.col("_pd")), "left").select(
-        "seq", F.coalesce("guess", F.lit(UNCATEGORIZED)).alias("category"),
-        F.coalesce(F.bround("probability", 2), F.lit(0.0)).alias("confidence"))
+        rows["seq"], F.coalesce("guess", F.lit(UNCATEGORIZED)).alias("category"),
+        F.coalesce(F.bround("probability", 2), F.lit(0.0)).alias("confidence"), *[rows[c] for c in keep])
 
 
 def backtest_rows(ledger: DataFrame, test_from: str | _dt.date) -> tuple[DataFrame, DataFrame]:
@@ -275,8 +276,9 @@ def backtest_scores(tested: DataFrame, model: NaiveBayesModel) -> DataFrame:
     """Per category that tested rows store or are predicted as: how many
     store it (``actual``), are ``predicted`` as it and both (``correct``),
     with precision and recall (null without a divisor)."""
-    predicted = classifier_predict(tested, model).select("seq", F.col("category").alias("guess"))
-    pairs = tested.select("seq", "category").join(predicted, "seq").groupBy("category", "guess").agg(F.count("*").alias("n"))
+    predicted = classifier_predict(tested.withColumnRenamed("category", "stored"), model, "stored")
+    pairs = (predicted.groupBy(F.col("stored").alias("category"), F.col("category").alias("guess"))
+             .agg(F.count("*").alias("n")))
     n, none = F.col("n"), F.lit(0).cast("bigint")
 
     def side(category: Column, *counts: Column) -> Column:

@@ -164,3 +164,12 @@ def test_texts_count_their_own_terms(spark, ledger):
     assert "Aggregate" not in counted._jdf.queryExecution().sparkPlan().toString()
     found = {(r["seq"], r["term"]): r["tf"] for r in counted.collect()}
     assert found == {(seq, t): n for seq, text in texts.collect() for t, n in Counter(_terms(text or "")).items()}
+
+
+def test_tested_rows_are_not_joined_with_their_predictions(spark, ledger):
+    """The stored category goes along while a row is predicted."""
+    model = nb.classifier_train(ledger)
+    plan = nb.backtest_scores(ledger, model)._jdf.queryExecution().sparkPlan().toString()
+    assert not re.search(r"Join \[seq#", plan)
+    kept = nb.classifier_predict(ledger, model, "txn_id", "description").collect()
+    assert {(r["txn_id"], r["description"]) for r in kept} == {(f"t{i}", d) for i, (d, _) in enumerate(ROWS, start=1)}
