@@ -6,6 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import rules
+from ledgerspark.operators.merge import append_if_absent
 from ledgerspark.operators.matching import key_in_text, text_in_key
 from ledgerspark.operators.ordering import global_row_number
 from ledgerspark.streaming.feed import chain_positions, new_pages
@@ -132,3 +133,12 @@ def test_only_few_found_texts_are_broadcast(spark, monkeypatch):
     labelled = rules.smart_rules_apply(ledger, smart)
     assert "SortMergeJoin [lower(description" in labelled._jdf.queryExecution().sparkPlan().toString()
     assert {r["category"] for r in labelled.collect()} == {"A"}
+
+
+def test_appending_shuffles_each_side_once(spark):
+    old = spark.createDataFrame([("a", "ann"), ("a", "ann"), ("b", None)], "txn_id string, person string")
+    new = spark.createDataFrame([("a", "ann", 1), ("a", None, 2), ("b", None, 3), ("c", "bob", 5), ("c", "bob", 4), (None, None, 6)],
+                                "txn_id string, person string, line int")
+    added = append_if_absent(old, new, F.struct("line"))
+    assert "Join" not in added._jdf.queryExecution().sparkPlan().toString()
+    assert {tuple(r) for r in added.collect()} == {("a", None, 2), ("c", "bob", 4), (None, None, 6)}
