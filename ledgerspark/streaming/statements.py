@@ -25,6 +25,7 @@ from ledgerspark.operators import rules
 from ledgerspark.operators.merge import upsert_last_wins
 from ledgerspark.sources import statements as st
 from ledgerspark.sources.ledger import ledger_scan
+from ledgerspark.sources.sinks import write_once
 from ledgerspark.sources.tables import stream_table
 
 
@@ -80,4 +81,5 @@ def ingested_ledger(spark: SparkSession, ledger_raw: DataFrame, state_dir: str,
         merged = upsert_last_wins(old, new, [F.col("seq")],
                                   [F.unix_micros(F.col("received_at").cast("timestamp")), F.col("file_id"),
                                    F.col("line")])
-    return rules.smart_rules_apply(merged, smart_rules)
+    # The rules read the merged ledger twice; write it once.
+    return rules.smart_rules_apply(write_once(merged, "ledger-merged"), smart_rules)
