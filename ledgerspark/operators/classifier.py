@@ -17,11 +17,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import as_date
 from ledgerspark.operators.taxonomy import UNCATEGORIZED
+from ledgerspark.session import dealt_by
 from ledgerspark.sources.sinks import write_once, write_table
 
 # A model needs at least this many training rows.
@@ -136,11 +137,12 @@ def classifier_train(ledger: DataFrame) -> NaiveBayesModel:
     tf = write_once(text_terms(texts, *of_text), "labelled-terms")
     vocab = write_once(tf.groupBy("term").agg(F.sum("copies").alias("df")).crossJoin(stats)
                        .select("term", (F.log((1 + F.col("n")) / (1 + F.col("df"))) + 1).alias("idf")), "vocabulary")
-    raw = F.col("tf") * F.col("idf")
     # The vocabulary takes many times the room of its stored file, so it is never broadcast.
-    weighted = (tf.join(vocab.hint("merge"), "term").groupBy(*of_text)
-                .agg(F.collect_list(F.struct("term", raw.alias("raw"))).alias("terms"), F.sqrt(F.sum(raw * raw)).alias("norm"))
-                .select("category", "copies", "norm", F.inline("terms")))
+    n_terms = tf.count()
+    raw = dealt_by(tf, n_terms, "term").join(vocab.hint("merge"), "term").select(
+        *of_text, "term", (F.col("tf") * F.col("idf")).alias("raw"))
+    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("text")))
+    weighted = dealt_by(raw, n_terms, "text").withColumn("norm", norm)
     w_ct = write_once(weighted.groupBy("category", "term").agg(
         F.sum(F.col("copies") * F.col("raw") / F.col("norm")).alias("w_ct")), "class-terms")
     enough = stats.crossJoin(vocab.agg(F.count("*").alias("V"))).where(F.col("n") >= MIN_TRAINING_ROWS)
@@ -210,10 +212,10 @@ def best_classes(rows: DataFrame, model: NaiveBayesModel) -> DataFrame:
     spark = rows.sparkSession
     # One row per category of the user's taxonomy.
     classes = model.classes.select("*", F.lower("category").alias("lower")).orderBy("category").toPandas()
-    pairs = rows.select("description", "dismissed").distinct()
     result = "description string, dismissed string, guess string, probability double"
     if classes.empty:
         return spark.createDataFrame([], result)
+    pairs = write_once(rows.select("description", "dismissed").distinct(), "scored-texts")
     places = spark.createDataFrame([(c, i) for i, c in enumerate(classes["category"])], "category string, at int")
     of_term = write_once(
         model.likelihoods.join(F.broadcast(model.classes.join(places, "category")), "category").groupBy("term").agg(
