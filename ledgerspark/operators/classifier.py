@@ -232,13 +232,15 @@ def best_classes(rows: DataFrame, model: NaiveBayesModel) -> DataFrame:
              .withColumn("by_class", F.when(F.col("shared").isNull(), F.col("by_class"))))
 
     texts = pairs.select("description").where(F.col("description").isNotNull()).distinct()
+    n_terms = texts.agg(F.sum(F.size(terms_of(tokens_of(F.col("description")))))).first()[0] or 0
     raw = F.col("raw")
-    weights = (text_terms(texts, "description").join(terms.hint("merge"), "term").withColumn("raw", F.col("tf") * F.col("idf"))
-               .groupBy("description").agg(
-                   F.sum(raw).alias("sum"), F.sqrt(F.sum(raw * raw)).alias("norm"),
-                   F.collect_list(F.when(F.col("shared").isNotNull(), F.struct("shared", "raw"))).alias("s"),
-                   F.flatten(F.collect_list(F.transform("by_class", lambda c: F.struct(
-                       c["at"].alias("at"), (c["delta"] * raw).alias("value"))))).alias("o")))
+    known = (dealt_by(text_terms(texts, "description"), n_terms, "term").join(terms.hint("merge"), "term")
+             .withColumn("raw", F.col("tf") * F.col("idf")))
+    weights = dealt_by(known, n_terms, "description").groupBy("description").agg(
+        F.sum(raw).alias("sum"), F.sqrt(F.sum(raw * raw)).alias("norm"),
+        F.collect_list(F.when(F.col("shared").isNotNull(), F.struct("shared", "raw"))).alias("s"),
+        F.flatten(F.collect_list(F.transform("by_class", lambda c: F.struct(
+            c["at"].alias("at"), (c["delta"] * raw).alias("value"))))).alias("o"))
 
     def scaled(values: str) -> Column:
         return F.coalesce(F.transform(values, lambda v: v / F.col("norm")), F.array().cast("array<double>"))

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from ledgerspark import session
 from ledgerspark.operators import classifier as nb
 from tests.helpers import ledger_df
 
@@ -173,3 +174,19 @@ def test_tested_rows_are_not_joined_with_their_predictions(spark, ledger):
     assert not re.search(r"Join \[seq#", plan)
     kept = nb.classifier_predict(ledger, model, "txn_id", "description").collect()
     assert {(r["txn_id"], r["description"]) for r in kept} == {(f"t{i}", d) for i, (d, _) in enumerate(ROWS, start=1)}
+
+
+def test_rows_of_a_task_do_not_grow_with_the_terms(spark, ledger, monkeypatch):
+    def predicted():
+        return sorted(map(tuple, nb.classifier_predict(ledger, nb.classifier_train(ledger)).collect()))
+
+    usual = predicted()
+    monkeypatch.setattr(session, "TASK_ROWS", 2)
+    terms = spark.range(100)
+    assert session.dealt_by(terms, 100, "id").rdd.getNumPartitions() == 50
+    assert session.dealt_by(terms, 2, "id") is terms
+    dealt = []
+    monkeypatch.setattr(nb, "dealt_by", lambda df, rows, *keys: dealt.append((keys, rows)) or session.dealt_by(df, rows, *keys))
+    assert predicted() == usual
+    assert [keys for keys, _ in dealt] == [("term",), ("text",), ("term",), ("description",)]
+    assert min(rows for _, rows in dealt) > 16
