@@ -1,7 +1,9 @@
 """The nightly run: its laws, and going on after a stop."""
 
+import re
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerspark.plans import common, nightly
@@ -49,3 +51,20 @@ def test_run_goes_on_after_its_last_finished_stage(spark):
         pass
     assert stage("one").count() == stage("two").count() == stage("two").count() == 3
     assert built == ["one", "two", "two"]
+
+
+def test_alerts_read_the_written_months(spark):
+    class Found(Exception):
+        pass
+
+    class UntilAlerts(StagedRun):
+        def table(self, name, build):
+            if name == "alerts":
+                raise Found(build().inputFiles())
+            return super().table(name, build)
+
+    base = data_dir("sf0.001")
+    with pytest.raises(Found) as found:
+        nightly.publish(UntilAlerts(spark, tempfile.mkdtemp(prefix="night-")), base, common.ledger(spark, base))
+    read = {re.sub("-.*", "", file.split("/")[-2]) for file in found.value.args[0]}
+    assert {"months", "advice_rows"} <= read
